@@ -48,3 +48,12 @@ def rank_order(frequency: str = "frequency", token: str = "token") -> list[Colum
     bytewise order the rule asks for.
     """
     return [F.col(frequency).desc(), F.col(token).desc()]
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 UTC of a timestamp column.
+
+    Timestamps without a zone are read as UTC wall time (the package runs
+    with a UTC session time zone).
+    """
+    return F.unix_micros(ts.cast("timestamp"))

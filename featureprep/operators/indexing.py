@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from featureprep.session import checkpoint_dir
 
@@ -56,3 +57,60 @@ def with_row_index(df: DataFrame, order: Sequence[Column], *, group: Sequence[st
     return joined.select(
         *[tagged[c] for c in df.columns],
         (offsets["_fp_offset"] + local - offsets["_fp_first"]).alias(index_col))
+
+
+def _running_sum_fn(group: str | None, weight: str):
+    def run(batches):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        carry_key = object()
+        carry = 0
+        for rb in batches:
+            w = pc.fill_null(rb.column(weight).cast(pa.int64()), 0).to_numpy(zero_copy_only=False)
+            keys = rb.column(group).to_pylist() if group else [None] * rb.num_rows
+            before = []
+            for k, x in zip(keys, w):
+                if k != carry_key:
+                    carry_key, carry = k, 0
+                before.append(carry)
+                carry += int(x)
+            yield rb.append_column("_fp_local", pa.array(before, pa.int64()))
+    return run
+
+
+def with_running_total(df: DataFrame, order: Sequence[Column], weight: str, *,
+                       group: str | None = None, total_col: str = "before",
+                       num_partitions: int | None = None) -> DataFrame:
+    """Add ``total_col``: the sum of ``weight`` over all rows before this one.
+
+    Rows are range-partitioned and sorted as in :func:`with_row_index`; each
+    partition's running sum is taken in one Arrow pass and the partition sums
+    are turned into broadcast offsets.  With ``group`` the total restarts per
+    group value.
+    """
+    from featureprep.session import ensure_package
+
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    ensure_package(spark)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    groups = [group] if group else []
+    full_order = [F.col(g).asc_nulls_first() for g in groups] + list(order)
+    staged = (df.repartitionByRange(n, *full_order)
+              .sortWithinPartitions(*full_order)
+              .withColumn("_fp_pid", F.spark_partition_id().cast("bigint"))
+              .checkpoint(eager=True))
+    schema = T.StructType(staged.schema.fields + [T.StructField("_fp_local", T.LongType())])
+    local = staged.mapInArrow(_running_sum_fn(group, weight), schema)
+    sizes = staged.groupBy("_fp_pid", *groups).agg(
+        F.coalesce(F.sum(weight), F.lit(0)).cast("bigint").alias("_fp_n"))
+    before = Window.partitionBy(*groups).orderBy("_fp_pid").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = sizes.select("_fp_pid", *groups,
+                           F.coalesce(F.sum("_fp_n").over(before), F.lit(0)).alias("_fp_offset"))
+    cond = [local["_fp_pid"] == offsets["_fp_pid"]] + [
+        local[g].eqNullSafe(offsets[g]) for g in groups]
+    joined = local.join(F.broadcast(offsets), on=cond, how="inner")
+    return joined.select(*[local[c] for c in df.columns],
+                         (offsets["_fp_offset"] + local["_fp_local"]).alias(total_col))
