@@ -22,6 +22,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -231,8 +232,6 @@ def _encode_by_broadcast(df, vocabulary, columns, sizes, num_oov_buckets):
 
 
 def _oov_bucket_udf(num_oov_buckets: int):
-    import pandas as pd
-
     @F.pandas_udf(T.LongType())
     def bucket(tokens: pd.Series) -> pd.Series:
         cache: dict[str, int] = {}

@@ -78,3 +78,10 @@ def list_files(path: str) -> list[str]:
     fs, p = resolve(path)
     info = fs.get_file_info(pafs.FileSelector(p, allow_not_found=True))
     return sorted(i.path for i in info if i.type == pafs.FileType.File)
+
+
+def list_entries(path: str) -> list[str]:
+    """Names of everything directly under ``path``."""
+    fs, p = resolve(path)
+    info = fs.get_file_info(pafs.FileSelector(p, allow_not_found=True))
+    return sorted(i.base_name for i in info)

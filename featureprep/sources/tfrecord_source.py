@@ -140,6 +140,9 @@ class TFRecordWriter(DataSourceArrowWriter):
         temp = self._temp_dir()
         if files.exists(temp):
             files.delete_dir(temp)
+        parent = files.join(self.path, "_temporary")
+        if files.exists(parent) and not files.list_entries(parent):
+            files.delete_dir(parent)
 
 
 class TFRecordDataSource(DataSource):
