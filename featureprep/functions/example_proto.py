@@ -95,8 +95,8 @@ def decode(payload: bytes):
     return out
 
 
-def encode(features) -> bytes:
-    """Serialize ``[(name, kind, values)]``; map entries sorted by name."""
+def encode_with_messages(features) -> bytes:
+    """Serialize ``[(name, kind, values)]`` through the protobuf message classes."""
     example_cls = messages()[0]
     ex = example_cls()
     fmap = ex.features.feature
@@ -106,3 +106,47 @@ def encode(features) -> bytes:
         if values:
             lst.value.extend(values)
     return ex.SerializeToString(deterministic=True)
+
+
+def _varint(n: int) -> bytes:
+    n &= 0xFFFFFFFFFFFFFFFF
+    out = bytearray()
+    while n > 0x7F:
+        out.append((n & 0x7F) | 0x80)
+        n >>= 7
+    out.append(n)
+    return bytes(out)
+
+
+def _field(tag: bytes, body: bytes) -> bytes:
+    return tag + _varint(len(body)) + body
+
+
+def _feature_bytes(kind: str, values) -> bytes:
+    import struct
+
+    if kind == BYTES:
+        inner = b"".join(_field(b"\x0a", v) for v in values)
+        return _field(b"\x0a", inner)
+    if kind == FLOAT:
+        inner = _field(b"\x0a", struct.pack(f"<{len(values)}f", *values)) if values else b""
+        return _field(b"\x12", inner)
+    inner = _field(b"\x0a", b"".join(_varint(v) for v in values)) if values else b""
+    return _field(b"\x1a", inner)
+
+
+def encode(features) -> bytes:
+    """Serialize ``[(name, kind, values)]`` straight to the wire format.
+
+    Map entries are in ascending order of the names' UTF-8 bytes; an empty
+    list gives a present feature with no values.  The bytes equal the
+    protobuf serialization whenever no name is a prefix of another (where
+    the protobuf runtime orders entries differently), and no message objects
+    are built.  Bytes values must be ``bytes``.
+    """
+    entries = []
+    for name, kind, values in sorted(features, key=lambda f: f[0].encode("utf-8")):
+        key = _field(b"\x0a", name.encode("utf-8"))
+        entries.append(_field(b"\x0a", key + _field(b"\x12", _feature_bytes(kind, values))))
+    body = b"".join(entries)
+    return _field(b"\x0a", body) if body else b""

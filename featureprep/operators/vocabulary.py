@@ -93,7 +93,8 @@ def rank_vocabulary(counts: DataFrame, features: Sequence[str], *,
         counts = counts.filter(F.col("frequency") >= F.lit(frequency_threshold))
     order = rank_order()
     if top_k is not None and top_k <= TOP_K_MERGE_LIMIT:
-        checkpoint_dir(counts.sparkSession)
+        # The order is total and the counts exact, so recomputing this result
+        # after a lost executor gives the same rows; caching is enough.
         cached = counts.persist()
         try:
             best = [cached.filter(F.col("feature") == F.lit(f)).orderBy(*order).limit(top_k)
@@ -102,7 +103,9 @@ def rank_vocabulary(counts: DataFrame, features: Sequence[str], *,
             w = Window.partitionBy("feature").orderBy(*order)
             ranked = top.withColumn("id", F.row_number().over(w) - F.lit(1)).select(
                 "feature", "token", "frequency", F.col("id").cast("bigint").alias("id"))
-            return ranked.checkpoint(eager=True)
+            ranked = ranked.persist()
+            ranked.count()
+            return ranked
         finally:
             cached.unpersist()
     ranked = with_row_index(counts, order, group=["feature"], index_col="id")

@@ -19,6 +19,7 @@ from featureprep.operators.vocabulary import (
     rank_vocabulary,
     token_counts,
 )
+from featureprep.session import spread
 from featureprep.sources.tables import read_table
 
 # The four token features of the example tables and the preprocessing
@@ -201,8 +202,8 @@ def encode_heldout_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     ``doc_id mod 5 = 0`` are held out; the vocabulary (count at least 2, top
     1,000, one OOV id) is learned on the rest.
     """
-    docs = read_table(spark, data_dir, "documents").select(
-        "doc_id", F.split(F.col("text"), " ", -1).alias("tokens"))
+    docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"),
+                  "doc_id").select("doc_id", F.split(F.col("text"), " ", -1).alias("tokens"))
     held_out = F.pmod(F.col("doc_id"), F.lit(5)) == 0
     params = VocabularyParams(top_k=1_000, frequency_threshold=2, num_oov_buckets=1)
     vocab = fit_vocabularies(docs.filter(~held_out), ["tokens"], params)

@@ -111,3 +111,22 @@ def ensure_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, root))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def spread(df, *keys: str):
+    """Spread rows over the cluster before heavy per-row work.
+
+    A table stored as a few large files may arrive in fewer partitions than
+    the cluster has cores; then rows are hash-partitioned (on ``keys``, or on
+    a hash of the whole row) into ``defaultParallelism`` partitions, which is
+    deterministic under task retries.  Inputs already split at least that
+    wide pass through untouched, so large tables pay no extra shuffle.
+    """
+    from pyspark.sql import functions as F
+
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    if keys:
+        return df.repartition(target, *keys)
+    return df.repartition(target, F.xxhash64(*[F.col(c) for c in df.columns]))

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from featureprep.functions import example_proto
 from featureprep.functions.crc32c import crc32c_many, mask_array
-from featureprep.session import ensure_package
+from featureprep.session import ensure_package, spread
 
 OK, CHECKSUM, TRUNCATED = "ok", "checksum", "truncated"
 
@@ -197,7 +197,7 @@ def frame_record_files(files: DataFrame) -> DataFrame:
     ensure_package(files.sparkSession)
     cols = ["file_id", "path", "content"] + [c for c in ("split", "compression")
                                               if c in files.columns]
-    return files.select(*cols).mapInArrow(_frame_files, FRAMED_SCHEMA)
+    return spread(files.select(*cols)).mapInArrow(_frame_files, FRAMED_SCHEMA)
 
 
 def records_of(framed: DataFrame) -> DataFrame:
@@ -267,8 +267,8 @@ def decode_examples(records: DataFrame, spec: Sequence[tuple[str, str]],
     in_schema = records.select(*keep).schema
     fields = list(in_schema.fields) + [T.StructField(n, KIND_TYPES[k]) for n, k in spec]
     fields.append(T.StructField("reject_reason", T.StringType()))
-    return records.select(*keep, "payload").mapInArrow(_decode_typed(spec, keep),
-                                                       T.StructType(fields))
+    return spread(records.select(*keep, "payload")).mapInArrow(_decode_typed(spec, keep),
+                                                               T.StructType(fields))
 
 
 LONG_FORM_FIELDS = [
@@ -318,7 +318,7 @@ def example_features(records: DataFrame, keep: Sequence[str] = ("file_id", "reco
     ensure_package(records.sparkSession)
     in_schema = records.select(*keep).schema
     schema = T.StructType(list(in_schema.fields) + LONG_FORM_FIELDS)
-    return records.select(*keep, "payload").mapInArrow(_decode_long(keep), schema)
+    return spread(records.select(*keep, "payload")).mapInArrow(_decode_long(keep), schema)
 
 
 # --------------------------------------------------------------------------
@@ -336,18 +336,27 @@ def _feature_kind(dtype: T.DataType) -> str:
     return example_proto.INT
 
 
+def _prefix_free(names) -> bool:
+    raw = sorted(n.encode("utf-8") for n in names)
+    return not any(b.startswith(a) for a, b in zip(raw, raw[1:]))
+
+
 def _encode_rows(kinds, keep):
     def run(batches):
         import pyarrow as pa
 
-        ordered = sorted(kinds)
+        ordered = sorted(kinds, key=lambda k: k[0].encode("utf-8"))
+        # Both encoders give the same bytes unless a name prefixes another;
+        # the message-based one is faster.
+        encode = (example_proto.encode_with_messages if _prefix_free([n for n, _ in kinds])
+                  else example_proto.encode)
         for rb in batches:
             cols = {name: rb.column(name).to_pylist() for name, _ in kinds}
             out = []
             for i in range(rb.num_rows):
                 feats = [(name, kind, cols[name][i]) for name, kind in ordered
                          if cols[name][i] is not None]
-                out.append(example_proto.encode(feats))
+                out.append(encode(feats))
             arrays = [rb.column(k) for k in keep] + [pa.array(out, pa.binary())]
             yield pa.RecordBatch.from_arrays(arrays, names=list(keep) + ["payload"])
     return run
@@ -366,8 +375,8 @@ def encode_examples(df: DataFrame, features: Sequence[str] | None = None,
     features = list(features or df.columns)
     kinds = [(name, _feature_kind(df.schema[name].dataType)) for name in features]
     keep_names = [f"_keep_{k}" for k in keep]
-    staged = df.select(*[F.col(k).alias(n) for k, n in zip(keep, keep_names)],
-                       *[_feature_list(df, name) for name in features])
+    staged = spread(df.select(*[F.col(k).alias(n) for k, n in zip(keep, keep_names)],
+                              *[_feature_list(df, name) for name in features]))
     schema = T.StructType([staged.schema[k] for k in keep_names] +
                           [T.StructField("payload", T.BinaryType())])
     encoded = staged.mapInArrow(_encode_rows(kinds, keep_names), schema)
@@ -375,27 +384,26 @@ def encode_examples(df: DataFrame, features: Sequence[str] | None = None,
 
 
 def _feature_list(df: DataFrame, name: str):
-    """A column as the value list of its Example kind."""
+    """A column as the value list of its Example kind (plain casts where possible)."""
     from featureprep.functions.tokens import epoch_micros
 
     dtype = df.schema[name].dataType
     kind = _feature_kind(dtype)
     element = dtype.elementType if isinstance(dtype, T.ArrayType) else dtype
     col = F.col(name)
-
-    def conv(c):
-        if isinstance(element, (T.TimestampType, T.TimestampNTZType)):
+    target = {example_proto.INT: "bigint", example_proto.FLOAT: "float",
+              example_proto.BYTES: "binary"}[kind]
+    if isinstance(element, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+        def conv(c):
+            if isinstance(element, T.DateType):
+                return F.unix_date(c).cast("bigint")
             return epoch_micros(c)
-        if isinstance(element, T.DateType):
-            return F.unix_date(c).cast("bigint")
-        if kind == example_proto.INT:
-            return c.cast("bigint")
-        if kind == example_proto.FLOAT:
-            return c.cast("float")
-        return c.cast("binary")
+        if isinstance(dtype, T.ArrayType):
+            return F.transform(col, conv).alias(name)
+        return F.when(col.isNull(), F.lit(None)).otherwise(F.array(conv(col))).alias(name)
     if isinstance(dtype, T.ArrayType):
-        return F.transform(col, conv).alias(name)
-    return F.when(col.isNull(), F.lit(None)).otherwise(F.array(conv(col))).alias(name)
+        return col.cast(f"array<{target}>").alias(name)
+    return F.when(col.isNull(), F.lit(None)).otherwise(F.array(col.cast(target))).alias(name)
 
 
 def frame_payloads(payloads: list[bytes]) -> bytes:
