@@ -111,8 +111,17 @@ def _epoch_fn(bc, config: TrainConfig, epoch: int, width: int):
     return run
 
 
-def _weighted_mean_vector(parts: DataFrame) -> np.ndarray:
-    """Row-weighted mean of the shards' vectors, summed by Spark, not the driver."""
+# Up to this many shards, their weight vectors are fetched and averaged on
+# the driver; beyond it Spark sums them position by position.
+DIRECT_SHARDS = 16
+
+
+def _weighted_mean_vector(parts: DataFrame, n_shards: int) -> np.ndarray:
+    """Row-weighted mean of the shards' (already row-scaled) vectors."""
+    if n_shards <= DIRECT_SHARDS:
+        rows = parts.collect()
+        total = sum(r["n"] for r in rows)
+        return np.sum([np.asarray(r["vec"]) for r in rows], axis=0) / float(total)
     total = parts.agg(F.sum("n")).first()[0]
     sums = (parts.select(F.posexplode("vec").alias("pos", "v"))
             .groupBy("pos").agg(F.sum("v").alias("s")).collect())
@@ -136,11 +145,13 @@ def fit_minibatch(data: DataFrame, spec: dict, params: dict, config: TrainConfig
     ensure_package(spark)
     n = data.count()
     n_shards = max(1, math.ceil(n / config.rows_per_shard))
+    # Rows are placed by shard once and cached, so every epoch's grouped map
+    # reads its shard locally instead of shuffling the data again.
     staged = data.select(
         F.col(key).alias("_key"), F.col(features).cast("array<double>").alias("_x"),
         F.col(label).cast("double").alias("_y"),
         F.pmod(F.xxhash64(F.lit(config.seed), F.col(key)), F.lit(n_shards)).alias("_shard"),
-    ).persist()
+    ).repartition(n_shards, "_shard").persist()
     params = {k: np.asarray(v, dtype=np.float64).copy() for k, v in params.items()}
     state: dict = {}
     try:
@@ -154,7 +165,7 @@ def fit_minibatch(data: DataFrame, spec: dict, params: dict, config: TrainConfig
             bc = spark.sparkContext.broadcast(pickle.dumps((spec, params, state, layout)))
             parts = staged.groupBy("_shard").applyInPandas(
                 _epoch_fn(bc, config, epoch, width), "n long, vec array<double>")
-            params, state = _unflatten(layout, _weighted_mean_vector(parts))
+            params, state = _unflatten(layout, _weighted_mean_vector(parts, n_shards))
             bc.unpersist()
             if on_epoch is not None:
                 on_epoch(epoch, spec, params)

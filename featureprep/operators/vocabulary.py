@@ -315,8 +315,9 @@ class VocabularyModel:
     def save(self, path: str, output_schema: T.StructType | None = None) -> str:
         """Save under ``path`` as a new version and point ``path/LATEST`` at it.
 
-        Each feature gets a text file of its tokens in id order; the full table
-        is stored as Parquet partitioned by feature.  Nothing already under
+        Each feature gets a text file of its tokens in id order
+        (``vocab_files/feature=<name>/``); the full table is stored as Parquet
+        partitioned by feature.  Nothing already under
         ``path`` is touched except the ``LATEST`` pointer, so an input schema
         saved in ``path/metadata`` stays as it is.
         """
@@ -326,10 +327,12 @@ class VocabularyModel:
         vdir = files.join(path, "versions", version)
         (self.vocabulary.select("feature", "token", "frequency", "id")
          .write.partitionBy("feature").parquet(files.join(vdir, "vocabulary")))
-        for feature in self.features:
-            (self.vocabulary.filter(F.col("feature") == F.lit(feature))
-             .orderBy("id").select("token").coalesce(1)
-             .write.text(files.join(vdir, "vocab_files", feature)))
+        # One job writes every feature's token file: each feature's rows meet
+        # in one task, sorted by id, so the file lists tokens in id order.
+        (self.vocabulary.select("feature", "token", "id")
+         .repartition("feature").sortWithinPartitions("feature", "id")
+         .select("feature", "token")
+         .write.partitionBy("feature").text(files.join(vdir, "vocab_files")))
         meta = {"features": self.features, "params": self.params.to_json(),
                 "sizes": {f: self.size_of(f) for f in self.features}}
         if output_schema is not None:

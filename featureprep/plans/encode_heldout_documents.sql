@@ -19,5 +19,7 @@ held AS (
          CAST(sum(CASE WHEN v.id IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS n_oov
   FROM held h LEFT JOIN vocab v ON h.token = v.token GROUP BY h.doc_id
 )
-SELECT doc_id, ids, CAST(len(ids) AS BIGINT) AS n_tokens, n_oov
-FROM ids
+SELECT d.doc_id, i.ids, CAST(coalesce(len(i.ids), 0) AS BIGINT) AS n_tokens,
+       coalesce(i.n_oov, 0) AS n_oov
+FROM docs d LEFT JOIN ids i ON d.doc_id = i.doc_id
+WHERE d.doc_id % 5 = 0

@@ -210,7 +210,9 @@ def encode_heldout_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     model = model_from_table(vocab, ["tokens"], params)
     size = model.size_of("tokens")
     encoded = model.transform(docs.filter(held_out))
+    # A document without text keeps its row: no ids and no tokens.
     return encoded.select(
         "doc_id", F.col("tokens").alias("ids"),
-        F.size("tokens").cast("bigint").alias("n_tokens"),
-        F.size(F.filter("tokens", lambda x: x == F.lit(size))).cast("bigint").alias("n_oov"))
+        F.coalesce(F.size("tokens"), F.lit(0)).cast("bigint").alias("n_tokens"),
+        F.coalesce(F.size(F.filter("tokens", lambda x: x == F.lit(size))), F.lit(0))
+        .cast("bigint").alias("n_oov"))
