@@ -27,6 +27,8 @@ def _norm(v, digits):
         if math.isnan(v):
             return "NaN"
         return round(v, digits)
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
