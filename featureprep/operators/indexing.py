@@ -114,3 +114,54 @@ def with_running_total(df: DataFrame, order: Sequence[Column], weight: str, *,
     joined = local.join(F.broadcast(offsets), on=cond, how="inner")
     return joined.select(*[local[c] for c in df.columns],
                          (offsets["_fp_offset"] + local["_fp_local"]).alias(total_col))
+
+
+def _running_max_fn(value: str):
+    def run(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        best = None
+        for rb in batches:
+            col = rb.column(value)
+            raw = col.cast(pa.int64()).to_numpy(zero_copy_only=False).astype("float64")
+            valid = ~np.isnan(raw) if col.null_count else np.ones(len(raw), bool)
+            filled = np.where(valid, raw, -np.inf)
+            upto = np.maximum.accumulate(filled) if len(filled) else filled
+            before = np.concatenate([[-np.inf], upto[:-1]]) if len(upto) else upto
+            if best is not None:
+                before = np.maximum(before, best)
+            if len(upto):
+                best = upto[-1] if best is None else max(best, upto[-1])
+            out = pa.array(before, pa.float64(), mask=np.isinf(before))
+            yield rb.append_column("_fp_local", out)
+    return run
+
+
+def with_running_max(df: DataFrame, order: Sequence[Column], value: str, *,
+                     max_col: str = "max_before", num_partitions: int | None = None
+                     ) -> DataFrame:
+    """Add ``max_col``: the largest ``value`` (a bigint) over all earlier rows.
+
+    Same plan as :func:`with_running_total`: range partitions in ``order``,
+    an Arrow pass per partition for the in-partition maximum, and broadcast
+    per-partition maxima for the rows of earlier partitions.  Null when no
+    earlier row has a value.
+    """
+    from featureprep.session import ensure_package
+
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    ensure_package(spark)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    staged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumn("_fp_pid", F.spark_partition_id().cast("bigint"))
+              .checkpoint(eager=True))
+    schema = T.StructType(staged.schema.fields + [T.StructField("_fp_local", T.DoubleType())])
+    local = staged.mapInArrow(_running_max_fn(value), schema)
+    part_max = staged.groupBy("_fp_pid").agg(F.max(value).alias("_fp_m"))
+    earlier = Window.orderBy("_fp_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = part_max.select("_fp_pid", F.max("_fp_m").over(earlier).alias("_fp_prev"))
+    joined = local.join(F.broadcast(offsets), "_fp_pid")
+    best = F.greatest(F.col("_fp_local").cast("bigint"), F.col("_fp_prev"))
+    return joined.select(*df.columns, best.alias(max_col))

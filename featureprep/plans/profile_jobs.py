@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featureprep.functions.tokens import epoch_micros
@@ -189,14 +189,14 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per example id: its latest delivery.
 
-    ``max_by`` is a partial aggregate, so re-deliveries collapse inside each
-    map task before the shuffle.
+    A ``row_number`` window partitioned by example id needs one shuffle and
+    one sort; each group holds an example's few deliveries, so no group can
+    grow with the data.
     """
     train = _train(spark, data_dir)
-    cols = train.columns
-    latest = train.groupBy("example_id").agg(
-        F.max_by(F.struct(*cols), F.col("ingested_at")).alias("_row"))
-    return latest.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+    latest = Window.partitionBy("example_id").orderBy(F.col("ingested_at").desc())
+    return (train.withColumn("_fp_rank", F.row_number().over(latest))
+            .filter(F.col("_fp_rank") == 1).drop("_fp_rank"))
 
 
 def split_label_weight(spark: SparkSession, data_dir: str) -> DataFrame:

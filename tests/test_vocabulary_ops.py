@@ -73,3 +73,18 @@ def test_running_total_matches_prefix_sums(spark):
     for r in got:
         expected = sum(c for v, c in totals[r["feature"]].items() if v < r["value"])
         assert r["before"] == expected
+
+
+def test_running_max_matches_prefix_maxima(spark):
+    rnd = random.Random(9)
+    rows = [(i, rnd.choice([None, rnd.randint(-50, 10_000)])) for i in range(400)]
+    df = spark.createDataFrame(rows, "pos long, v long")
+    from featureprep.operators.indexing import with_running_max
+
+    got = {r["pos"]: r["max_before"]
+           for r in with_running_max(df, [F.col("pos").asc()], "v", num_partitions=6).collect()}
+    best = None
+    for pos, v in rows:
+        assert got[pos] == best
+        if v is not None:
+            best = v if best is None else max(best, v)
