@@ -100,11 +100,24 @@ def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted state: one row per feature and kept token.
 
-    The transformed training rows are available from
-    :func:`fit_and_transform_training`.
+    The vocabularies are fitted as a ``pyspark.ml`` pipeline stage on the
+    training split only; the transformed training rows are written beside
+    the run (``<work>/train_transformed``) and the fitted vocabularies are
+    returned.
     """
-    model, _ = fit_and_transform_training(spark, data_dir)
-    return model.vocabulary.select("feature", "token", "frequency", "id")
+    from pyspark.ml import Pipeline
+
+    from featureprep.operators.ml import TokenVocabulary
+    from featureprep.session import work_dir
+
+    train = read_table(spark, data_dir, "train_examples")
+    p = PREPROCESSING_PARAMS
+    stage = TokenVocabulary(features=TOKEN_FEATURES, topK=p.top_k,
+                            frequencyThreshold=p.frequency_threshold,
+                            numOovBuckets=p.num_oov_buckets)
+    fitted = Pipeline(stages=[stage]).fit(train)
+    fitted.transform(train).write.parquet(work_dir(spark, "fit_transform") + "/train_transformed")
+    return fitted.stages[0].vocabulary.select("feature", "token", "frequency", "id")
 
 
 def fit_and_transform_training(spark: SparkSession, data_dir: str
