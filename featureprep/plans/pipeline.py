@@ -130,9 +130,9 @@ def run_preprocessing(train: DataFrame, evals: DataFrame, output_dir: str, *,
     model = VocabularyEncoder(features, params).fit(train)
     outputs = []
     for split, df in (("train", train), ("eval", evals)):
-        encoded = model.transform(df).persist()
-        write_split(encoded, files.join(output_dir, split), num_shards)
-        outputs.append(encoding_counts(encoded, model, split))
+        write_split(model.transform(df), files.join(output_dir, split), num_shards)
+        # Counting rereads only the token columns instead of caching the split.
+        outputs.append(encoding_counts(model.transform(df.select(*features)), model, split))
     model.save(transform_path(output_dir))
     result = outputs[0].unionByName(outputs[1])
     return result
@@ -155,13 +155,18 @@ def parse_record_files(files_df: DataFrame, schema_rows: Sequence[dict]) -> tupl
     feature (bytes as ``array<string>``, bytes kept).
     """
     spec = [(r["feature"], r["kind"]) for r in schema_rows]
-    framed = rec.frame_record_files(rec.distinct_files(files_df)).persist()
-    failed = rec.file_status_of(framed).filter(F.col("status") != rec.OK)
-    decoded = rec.decode_examples(rec.records_of(framed), spec,
-                                  keep=("split", "file_id", "record_index")).persist()
-    rejected = decoded.filter(F.col("reject_reason").isNotNull()).select(
+    framed = rec.frame_record_files(rec.distinct_files(files_df))
+    # One pass frames and decodes; file status rows ride along (no payload),
+    # and only the typed result is cached for the quarantine, fit and encode.
+    decoded = rec.decode_examples(
+        framed, spec, keep=("split", "file_id", "path", "record_index", "is_record", "status",
+                            "n_records", "bad_offset")).persist()
+    failed = decoded.filter(~F.col("is_record") & (F.col("status") != rec.OK)).select(
+        "file_id", "path", "split", "status", "n_records", "bad_offset")
+    records = decoded.filter(F.col("is_record"))
+    rejected = records.filter(F.col("reject_reason").isNotNull()).select(
         "split", "file_id", "record_index", "reject_reason")
-    accepted = decoded.filter(F.col("reject_reason").isNull()).select(
+    accepted = records.filter(F.col("reject_reason").isNull()).select(
         "split", "file_id", "record_index",
         *[(F.col(n).cast("array<string>") if k == example_proto.BYTES else F.col(n)).alias(n)
           for n, k in spec])
@@ -184,7 +189,6 @@ def vocab_transform_job(files_df: DataFrame, output_dir: str, *,
     quarantine = files.join(output_dir, "quarantine")
     failed.write.mode("append").parquet(files.join(quarantine, "files"))
     rejected.write.mode("append").parquet(files.join(quarantine, "records"))
-    accepted = accepted.persist()
     train = accepted.filter(F.col("split") == "train")
     model = VocabularyEncoder(list(features), params).fit(train)
     for split in ("train", "eval"):
