@@ -423,3 +423,74 @@ def frame_payloads(payloads: list[bytes]) -> bytes:
         out += p
         out += struct.pack("<I", int(body_crc[i]))
     return bytes(out)
+
+
+def stream_records(stream, batch_records: int = 4096):
+    """Frame records from a readable binary stream without loading the file.
+
+    Yields ``("records", first_index, payloads)`` batches, then one final
+    ``("status", status, bad_offset, n_records)``.  Each length checksum is
+    checked before its length is used; payload checksums are verified for a
+    whole batch at once, and nothing after the first failure is yielded.
+    """
+    from featureprep.functions.crc32c import crc32c, mask
+
+    pos = 0
+    index = 0
+    pending: list[bytes] = []
+    stored: list[int] = []
+    offsets: list[int] = []
+
+    def verify():
+        if not pending:
+            return None
+        lengths = np.asarray([len(p) for p in pending], dtype=np.int64)
+        got = mask_array(crc32c_many(b"".join(pending), np.cumsum(lengths) - lengths, lengths))
+        bad = np.nonzero(got != np.asarray(stored, dtype=np.uint32))[0]
+        return int(bad[0]) if len(bad) else None
+
+    status, bad_offset = OK, None
+    while True:
+        try:
+            head = stream.read(12)
+        except (EOFError, OSError, zlib.error):
+            head = b""
+            status, bad_offset = TRUNCATED, pos
+        if status != OK or not head:
+            break
+        if len(head) < 12:
+            status, bad_offset = TRUNCATED, pos
+            break
+        length = struct.unpack_from("<Q", head, 0)[0]
+        if mask(crc32c(head[:8])) != struct.unpack_from("<I", head, 8)[0]:
+            status, bad_offset = CHECKSUM, pos
+            break
+        try:
+            body = stream.read(length + 4)
+        except (EOFError, OSError, zlib.error):
+            body = b""
+        if len(body) < length + 4:
+            status, bad_offset = TRUNCATED, pos
+            break
+        pending.append(body[:length])
+        stored.append(struct.unpack_from("<I", body, length)[0])
+        offsets.append(pos)
+        pos += 16 + length
+        if len(pending) >= batch_records:
+            bad = verify()
+            if bad is not None:
+                yield ("records", index, pending[:bad])
+                yield ("status", CHECKSUM, offsets[bad], index + bad)
+                return
+            yield ("records", index, pending)
+            index += len(pending)
+            pending, stored, offsets = [], [], []
+    bad = verify()
+    if bad is not None:
+        yield ("records", index, pending[:bad])
+        yield ("status", CHECKSUM, offsets[bad], index + bad)
+        return
+    if pending:
+        yield ("records", index, pending)
+        index += len(pending)
+    yield ("status", status, bad_offset, index)

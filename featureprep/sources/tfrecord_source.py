@@ -1,8 +1,8 @@
 """``spark.read.format("tfrecord")`` and ``df.write.format("tfrecord")``.
 
-Reading: one partition per file (``.gz`` files are decompressed); each task
-streams its file and yields Arrow batches of ``(path, record_index,
-payload)``.  Record files have no sync markers, so parallelism comes from the
+Reading: one partition per file (``.gz`` files are decompressed on the fly);
+each task streams its file record by record, never holding the whole file,
+and yields Arrow batches of ``(path, record_index, payload)``.  Record files have no sync markers, so parallelism comes from the
 number of files.  A corrupt or truncated file fails the read unless the option
 ``on_corrupt`` is ``stop``, which keeps the records before the failure.
 
@@ -70,26 +70,27 @@ class TFRecordReader(DataSourceReader):
         return [_FilePartition(p) for p in sorted(set(paths))]
 
     def read(self, partition):
+        import gzip
+
         import numpy as np
         import pyarrow as pa
 
-        from featureprep.sources.records import OK, decompress, frame
-
-        raw = files.read_bytes(partition.path)
-        comp = "gzip" if partition.path.endswith(".gz") else None
-        content = decompress(raw, comp)
-        starts, lengths, status, bad = frame(content)
-        if status != OK and self.options.get("on_corrupt", "error") != "stop":
-            raise OSError(f"{partition.path}: {status} record at byte {bad}")
-        step = 4096
-        for lo in range(0, len(starts), step):
-            s = starts[lo:lo + step].tolist()
-            ln = lengths[lo:lo + step].tolist()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([partition.path] * len(s), pa.string()),
-                 pa.array(np.arange(lo, lo + len(s), dtype=np.int64)),
-                 pa.array([content[a:a + b] for a, b in zip(s, ln)], pa.binary())],
-                names=["path", "record_index", "payload"])
+        from featureprep.sources.records import OK, stream_records
+
+        fs, p = files.resolve(partition.path)
+        with fs.open_input_stream(p) as raw:
+            stream = gzip.GzipFile(fileobj=raw) if partition.path.endswith(".gz") else raw
+            for item in stream_records(stream):
+                if item[0] == "records":
+                    _, first, payloads = item
+                    if payloads:
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([partition.path] * len(payloads), pa.string()),
+                             pa.array(np.arange(first, first + len(payloads), dtype=np.int64)),
+                             pa.array(payloads, pa.binary())],
+                            names=["path", "record_index", "payload"])
+                elif item[1] != OK and self.options.get("on_corrupt", "error") != "stop":
+                    raise OSError(f"{partition.path}: {item[1]} record at byte {item[2]}")
 
 
 @dataclass

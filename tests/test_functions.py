@@ -124,3 +124,27 @@ def test_gradients_match_finite_differences(make):
             down[name].reshape(-1)[i] -= 1e-6
             numeric = (loss(up) - loss(down)) / 2e-6
             assert g.reshape(-1)[i] == pytest.approx(numeric, abs=1e-6)
+
+
+def test_streamed_framing_agrees_with_whole_file_framing():
+    import io
+
+    from featureprep.sources.records import stream_records
+
+    good = frame_payloads([bytes([i]) * i for i in range(40)])
+    cases = [good, good[:-7], good[:3], b""]
+    flipped = bytearray(good)
+    flipped[len(frame_payloads([b""] + [bytes([1])])) + 13] ^= 0x20  # corrupt a payload byte
+    cases.append(bytes(flipped))
+    for data in cases:
+        starts, lengths, status, bad = frame(data)
+        whole = [data[s:s + n] for s, n in zip(starts.tolist(), lengths.tolist())]
+        streamed, final = [], None
+        for item in stream_records(io.BytesIO(data), batch_records=7):
+            if item[0] == "records":
+                assert item[1] == len(streamed)
+                streamed.extend(item[2])
+            else:
+                final = item
+        assert streamed == whole
+        assert final == ("status", status, bad, len(whole))
