@@ -60,21 +60,39 @@ def with_row_index(df: DataFrame, order: Sequence[Column], *, group: Sequence[st
 
 
 def _running_sum_fn(group: str | None, weight: str):
+    """Arrow kernel: sum of ``weight`` over earlier rows of the same group.
+
+    Rows arrive sorted, so a group is a run of equal keys; a run may continue
+    from the previous batch, whose running sum is carried over.
+    """
     def run(batches):
+        import numpy as np
         import pyarrow as pa
         import pyarrow.compute as pc
 
-        carry_key = object()
-        carry = 0
+        carry, carry_key, started = 0, None, False
         for rb in batches:
-            w = pc.fill_null(rb.column(weight).cast(pa.int64()), 0).to_numpy(zero_copy_only=False)
-            keys = rb.column(group).to_pylist() if group else [None] * rb.num_rows
-            before = []
-            for k, x in zip(keys, w):
-                if k != carry_key:
-                    carry_key, carry = k, 0
-                before.append(carry)
-                carry += int(x)
+            w = pc.fill_null(rb.column(weight).cast(pa.int64()), 0).to_numpy(
+                zero_copy_only=False).astype(np.int64)
+            n = len(w)
+            if n == 0:
+                yield rb.append_column("_fp_local", pa.array([], pa.int64()))
+                continue
+            new = np.zeros(n, dtype=bool)
+            if group:
+                keys = rb.column(group).to_pandas().to_numpy(dtype=object)
+                new[1:] = keys[1:] != keys[:-1]
+                new[0] = not started or keys[0] != carry_key
+                carry_key = keys[-1]
+            else:
+                new[0] = not started
+            excl = np.cumsum(w) - w
+            starts = np.nonzero(new)[0]
+            # Segment 0 is the run carried in from the previous batch.
+            base = np.concatenate([[-carry], excl[starts]])
+            before = excl - base[np.cumsum(new)]
+            carry = int(before[-1] + w[-1])
+            started = True
             yield rb.append_column("_fp_local", pa.array(before, pa.int64()))
     return run
 

@@ -88,3 +88,29 @@ def test_running_max_matches_prefix_maxima(spark):
         assert got[pos] == best
         if v is not None:
             best = v if best is None else max(best, v)
+
+
+def test_running_sum_kernel_carries_across_batches():
+    import pyarrow as pa
+
+    from featureprep.operators.indexing import _running_sum_fn
+
+    rnd = random.Random(4)
+    keys = sorted(rnd.choice("abcd") for _ in range(200))
+    weights = [rnd.choice([None, 1, 2, 5]) for _ in keys]
+    for group in ("g", None):
+        batches, lo = [], 0
+        while lo < len(keys):
+            size = rnd.randint(1, 17)
+            batches.append(pa.record_batch({"g": keys[lo:lo + size], "w": weights[lo:lo + size]}))
+            lo += size
+        got = [v for rb in _running_sum_fn(group, "w")(iter(batches))
+               for v in rb.column("_fp_local").to_pylist()]
+        expected, run, prev = [], 0, object()
+        for k, w in zip(keys, weights):
+            if group and k != prev:
+                run = 0
+            prev = k
+            expected.append(run)
+            run += w or 0
+        assert got == expected
