@@ -115,29 +115,37 @@ def invalid_utf8_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_split_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-feature statistics of the training record files.
 
-    One row per feature and kind: records holding it, its share of all
-    readable records, values per record, and for byte strings the empty,
-    invalid-UTF-8 and approximate distinct values.
+    One row per feature and kind seen: records holding it, its share of all
+    readable records, values per record; for numbers the mean, population
+    deviation, zeros, NaNs, minimum and maximum; for byte strings the empty,
+    invalid-UTF-8 and approximate distinct values and the mean byte length.
+    Every aggregate is partial, so the shuffle carries a few rows per task.
     """
     records = rec.records_of(framed_files(spark, data_dir, "train")).persist()
     total = records.count()
-    long = rec.example_features(records)
-    values = F.explode_outer("bytes_values")
-    per = long.select("feature", "kind", "n_values", "record_index", "file_id",
-                      values.alias("v"))
+    long = rec.example_features(records).persist()
     stats = long.groupBy("feature", "kind").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.sum("n_values").cast("bigint").alias("n_values"),
         F.min("n_values").alias("min_count"),
         F.max("n_values").alias("max_count"),
         F.avg("n_values").alias("mean_count"))
-    strings = per.filter(F.col("v").isNotNull()).groupBy("feature", "kind").agg(
+    nums = long.select("feature", "kind", F.explode("num_values").alias("x"))
+    clean = F.when(~F.isnan("x"), F.col("x"))
+    numeric = nums.groupBy("feature", "kind").agg(
+        F.avg(clean).alias("mean"), F.stddev_pop(clean).alias("std"),
+        F.count(F.when(F.col("x") == 0, F.lit(1))).alias("n_zeros"),
+        F.count(F.when(F.isnan("x"), F.lit(1))).alias("n_nan"),
+        F.min(clean).alias("min"), F.max(clean).alias("max"))
+    values = long.select("feature", "kind", F.explode("bytes_values").alias("v"))
+    strings = values.groupBy("feature", "kind").agg(
         F.count(F.when(F.octet_length("v") == 0, F.lit(1))).alias("n_empty"),
         F.count(F.when(~F.is_valid_utf8(F.col("v").cast("string")), F.lit(1)))
         .alias("n_invalid_utf8"),
         F.approx_count_distinct("v", rsd=0.01).alias("approx_distinct"),
         F.avg(F.octet_length("v")).alias("mean_bytes"))
-    return (stats.join(strings, ["feature", "kind"], "left")
+    return (stats.join(numeric, ["feature", "kind"], "left")
+            .join(strings, ["feature", "kind"], "left")
             .withColumn("presence_fraction", F.col("n_records") / F.lit(float(max(total, 1)))))
 
 

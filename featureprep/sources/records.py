@@ -276,6 +276,7 @@ LONG_FORM_FIELDS = [
     T.StructField("kind", T.StringType()),
     T.StructField("n_values", T.LongType()),
     T.StructField("bytes_values", T.ArrayType(T.BinaryType())),
+    T.StructField("num_values", T.ArrayType(T.DoubleType())),
 ]
 
 
@@ -287,7 +288,7 @@ def _decode_long(keep: Sequence[str]):
         for rb in batches:
             keep_cols = [rb.column(k).to_pylist() for k in keep]
             out_keep = [[] for _ in keep]
-            feature, kind, nvals, bvals = [], [], [], []
+            feature, kind, nvals, bvals, fvals = [], [], [], [], []
             for i, payload in enumerate(rb.column("payload").to_pylist()):
                 try:
                     parsed = example_proto.decode(payload or b"")
@@ -300,11 +301,15 @@ def _decode_long(keep: Sequence[str]):
                     kind.append(k)
                     nvals.append(len(vals))
                     bvals.append(vals if k == example_proto.BYTES else None)
+                    fvals.append([float(v) for v in vals]
+                                 if k in (example_proto.INT, example_proto.FLOAT) else None)
             arrays = [pa.array(v, rb.schema.field(k).type) for v, k in zip(out_keep, keep)]
             arrays += [pa.array(feature, pa.string()), pa.array(kind, pa.string()),
-                       pa.array(nvals, pa.int64()), pa.array(bvals, pa.list_(pa.binary()))]
+                       pa.array(nvals, pa.int64()), pa.array(bvals, pa.list_(pa.binary())),
+                       pa.array(fvals, pa.list_(pa.float64()))]
             yield pa.RecordBatch.from_arrays(
-                arrays, names=list(keep) + ["feature", "kind", "n_values", "bytes_values"])
+                arrays, names=list(keep) + ["feature", "kind", "n_values", "bytes_values",
+                                            "num_values"])
     return run
 
 
