@@ -72,15 +72,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can open the path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 _SHIPPED: set[str] = set()
 
 

@@ -1,7 +1,5 @@
-import os
 
 import duckdb
-import pytest
 
 from featureprep.plans import batch_jobs, profile_jobs
 
