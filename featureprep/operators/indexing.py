@@ -59,41 +59,50 @@ def with_row_index(df: DataFrame, order: Sequence[Column], *, group: Sequence[st
         (offsets["_fp_offset"] + local - offsets["_fp_first"]).alias(index_col))
 
 
-def _running_sum_fn(group: str | None, weight: str):
-    """Arrow kernel: sum of ``weight`` over earlier rows of the same group.
+class _RunningSum:
+    """Sum of ``weight`` over earlier rows of the same group, batch by batch.
 
     Rows arrive sorted, so a group is a run of equal keys; a run may continue
     from the previous batch, whose running sum is carried over.
     """
-    def run(batches):
+
+    def __init__(self, group: str | None, weight: str):
+        self.group, self.weight = group, weight
+        self.carry, self.carry_key, self.started = 0, None, False
+
+    def step(self, rb):
         import numpy as np
         import pyarrow as pa
         import pyarrow.compute as pc
 
-        carry, carry_key, started = 0, None, False
+        w = pc.fill_null(rb.column(self.weight).cast(pa.int64()), 0).to_numpy(
+            zero_copy_only=False).astype(np.int64)
+        n = len(w)
+        if n == 0:
+            return pa.array([], pa.int64())
+        new = np.zeros(n, dtype=bool)
+        if self.group:
+            keys = rb.column(self.group).to_pandas().to_numpy(dtype=object)
+            new[1:] = keys[1:] != keys[:-1]
+            new[0] = not self.started or keys[0] != self.carry_key
+            self.carry_key = keys[-1]
+        else:
+            new[0] = not self.started
+        excl = np.cumsum(w) - w
+        starts = np.nonzero(new)[0]
+        # Segment 0 is the run carried in from the previous batch.
+        base = np.concatenate([[-self.carry], excl[starts]])
+        before = excl - base[np.cumsum(new)]
+        self.carry = int(before[-1] + w[-1])
+        self.started = True
+        return pa.array(before, pa.int64())
+
+
+def _running_sum_fn(group: str | None, weight: str):
+    def run(batches):
+        kernel = _RunningSum(group, weight)
         for rb in batches:
-            w = pc.fill_null(rb.column(weight).cast(pa.int64()), 0).to_numpy(
-                zero_copy_only=False).astype(np.int64)
-            n = len(w)
-            if n == 0:
-                yield rb.append_column("_fp_local", pa.array([], pa.int64()))
-                continue
-            new = np.zeros(n, dtype=bool)
-            if group:
-                keys = rb.column(group).to_pandas().to_numpy(dtype=object)
-                new[1:] = keys[1:] != keys[:-1]
-                new[0] = not started or keys[0] != carry_key
-                carry_key = keys[-1]
-            else:
-                new[0] = not started
-            excl = np.cumsum(w) - w
-            starts = np.nonzero(new)[0]
-            # Segment 0 is the run carried in from the previous batch.
-            base = np.concatenate([[-carry], excl[starts]])
-            before = excl - base[np.cumsum(new)]
-            carry = int(before[-1] + w[-1])
-            started = True
-            yield rb.append_column("_fp_local", pa.array(before, pa.int64()))
+            yield rb.append_column("_fp_local", kernel.step(rb))
     return run
 
 
@@ -107,6 +116,27 @@ def with_running_total(df: DataFrame, order: Sequence[Column], weight: str, *,
     are turned into broadcast offsets.  With ``group`` the total restarts per
     group value.
     """
+    return with_running_totals(df, order, {total_col: weight}, group=group,
+                               num_partitions=num_partitions)
+
+
+def _running_sums_fn(group: str | None, weights: dict[str, str]):
+    def run(batches):
+        import pyarrow as pa
+
+        kernels = {out: _RunningSum(group, w) for out, w in weights.items()}
+        for rb in batches:
+            yield pa.RecordBatch.from_arrays(
+                rb.columns + [kernels[o].step(rb) for o in weights],
+                names=rb.schema.names + [f"_fp_local_{o}" for o in weights])
+    return run
+
+
+def with_running_totals(df: DataFrame, order: Sequence[Column], weights: dict[str, str], *,
+                        group: str | None = None,
+                        num_partitions: int | None = None) -> DataFrame:
+    """Running totals of several weights (``{output column: weight column}``)
+    in one sort; see :func:`with_running_total`."""
     from featureprep.session import ensure_package
 
     spark = df.sparkSession
@@ -119,19 +149,22 @@ def with_running_total(df: DataFrame, order: Sequence[Column], weight: str, *,
               .sortWithinPartitions(*full_order)
               .withColumn("_fp_pid", F.spark_partition_id().cast("bigint"))
               .checkpoint(eager=True))
-    schema = T.StructType(staged.schema.fields + [T.StructField("_fp_local", T.LongType())])
-    local = staged.mapInArrow(_running_sum_fn(group, weight), schema)
-    sizes = staged.groupBy("_fp_pid", *groups).agg(
-        F.coalesce(F.sum(weight), F.lit(0)).cast("bigint").alias("_fp_n"))
+    schema = T.StructType(staged.schema.fields + [
+        T.StructField(f"_fp_local_{o}", T.LongType()) for o in weights])
+    local = staged.mapInArrow(_running_sums_fn(group, dict(weights)), schema)
+    sizes = staged.groupBy("_fp_pid", *groups).agg(*[
+        F.coalesce(F.sum(w), F.lit(0)).cast("bigint").alias(f"_fp_n_{o}")
+        for o, w in weights.items()])
     before = Window.partitionBy(*groups).orderBy("_fp_pid").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = sizes.select("_fp_pid", *groups,
-                           F.coalesce(F.sum("_fp_n").over(before), F.lit(0)).alias("_fp_offset"))
+    offsets = sizes.select("_fp_pid", *groups, *[
+        F.coalesce(F.sum(f"_fp_n_{o}").over(before), F.lit(0)).alias(f"_fp_off_{o}")
+        for o in weights])
     cond = [local["_fp_pid"] == offsets["_fp_pid"]] + [
         local[g].eqNullSafe(offsets[g]) for g in groups]
     joined = local.join(F.broadcast(offsets), on=cond, how="inner")
-    return joined.select(*[local[c] for c in df.columns],
-                         (offsets["_fp_offset"] + local["_fp_local"]).alias(total_col))
+    return joined.select(*[local[c] for c in df.columns], *[
+        (offsets[f"_fp_off_{o}"] + local[f"_fp_local_{o}"]).alias(o) for o in weights])
 
 
 def _running_max_fn(value: str):

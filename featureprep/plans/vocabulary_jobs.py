@@ -229,3 +229,38 @@ def encode_heldout_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.size("tokens"), F.lit(0)).cast("bigint").alias("n_tokens"),
         F.coalesce(F.size(F.filter("tokens", lambda x: x == F.lit(size))), F.lit(0))
         .cast("bigint").alias("n_oov"))
+
+
+# Vocabulary sizes at which coverage is reported.
+COVERAGE_LADDER = [10, 100, 1_000, 10_000, 100_000]
+
+
+def vocab_coverage_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of training token occurrences the top k tokens cover, per feature.
+
+    Helps choose ``top_k``: for each token feature and each k of the ladder,
+    the tokens kept, the occurrences they cover, all valid occurrences and
+    the covered share.  Ranks and cumulative counts come from one distributed
+    sort of the counted tokens.
+    """
+    from featureprep.functions.tokens import rank_order
+    from featureprep.operators.indexing import with_running_totals
+
+    train = read_table(spark, data_dir, "train_examples")
+    counts = token_counts(train, TOKEN_FEATURES).withColumn("_one", F.lit(1))
+    ranked = with_running_totals(counts, rank_order(),
+                                 {"position": "_one", "covered_before": "frequency"},
+                                 group="feature")
+    hits = ranked.filter(F.col("position").isin([k - 1 for k in COVERAGE_LADDER])).select(
+        "feature", (F.col("position") + 1).alias("k"),
+        (F.col("covered_before") + F.col("frequency")).alias("covered"))
+    totals = counts.groupBy("feature").agg(F.sum("frequency").alias("total"),
+                                           F.count(F.lit(1)).alias("size"))
+    grid = totals.select("feature", "total", "size", F.explode(
+        F.array(*[F.lit(k).cast("bigint") for k in COVERAGE_LADDER])).alias("k"))
+    out = grid.join(hits, ["feature", "k"], "left")
+    covered = F.coalesce(F.col("covered"), F.col("total"))
+    return out.select("feature", "k", F.least(F.col("k"), F.col("size")).alias("kept"),
+                      covered.cast("bigint").alias("covered"),
+                      F.col("total").cast("bigint").alias("total"),
+                      (covered / F.col("total")).alias("coverage"))

@@ -63,11 +63,6 @@ def move(src: str, dst: str) -> None:
     fs.move(s, d)
 
 
-def delete_file(path: str) -> None:
-    fs, p = resolve(path)
-    fs.delete_file(p)
-
-
 def delete_dir(path: str) -> None:
     fs, p = resolve(path)
     fs.delete_dir(p)
