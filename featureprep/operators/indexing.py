@@ -22,6 +22,15 @@ from featureprep.session import checkpoint_dir
 _LOW_BITS = (1 << 33) - 1
 
 
+def _range_partitions(df: DataFrame, requested: int | None) -> int:
+    """Range partitions for a sort: as many as the input has, at least the
+    session's shuffle partitions, so a partition never grows with the data."""
+    if requested:
+        return requested
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, df.rdd.getNumPartitions())
+
+
 def with_row_index(df: DataFrame, order: Sequence[Column], *, group: Sequence[str] = (),
                    index_col: str = "position",
                    num_partitions: int | None = None) -> DataFrame:
@@ -35,7 +44,7 @@ def with_row_index(df: DataFrame, order: Sequence[Column], *, group: Sequence[st
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = _range_partitions(df, num_partitions)
     full_order = [F.col(g).asc_nulls_first() for g in group] + list(order)
     staged = (df.repartitionByRange(n, *full_order)
               .sortWithinPartitions(*full_order)
@@ -142,7 +151,7 @@ def with_running_totals(df: DataFrame, order: Sequence[Column], weights: dict[st
     spark = df.sparkSession
     checkpoint_dir(spark)
     ensure_package(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = _range_partitions(df, num_partitions)
     groups = [group] if group else []
     full_order = [F.col(g).asc_nulls_first() for g in groups] + list(order)
     staged = (df.repartitionByRange(n, *full_order)
@@ -204,7 +213,7 @@ def with_running_max(df: DataFrame, order: Sequence[Column], value: str, *,
     spark = df.sparkSession
     checkpoint_dir(spark)
     ensure_package(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = _range_partitions(df, num_partitions)
     staged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_fp_pid", F.spark_partition_id().cast("bigint"))
               .checkpoint(eager=True))
