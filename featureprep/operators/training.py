@@ -1,6 +1,6 @@
 """Training classifiers as Spark jobs.
 
-Two strategies, both keeping only weight-sized data on the driver:
+Two strategies, both keeping only weight-sized data on the Spark driver:
 
 * :func:`fit_minibatch` - data-parallel mini-batch Adam.  Rows are assigned to
   shards by a seeded hash of their key, with at most about ``rows_per_shard``
@@ -10,7 +10,7 @@ Two strategies, both keeping only weight-sized data on the driver:
   averaged, weighted by rows, in a Spark aggregate (Zinkevich et al. 2010).
   With one shard this is exactly sequential mini-batch training.
 * :func:`full_batch_steps` - exact full-batch gradient steps: every task sums
-  the gradient of its rows, Spark adds the partial sums, the driver applies
+  the gradient of its rows, Spark adds the partial sums, the Spark driver applies
   Adam to the weight vector.
 
 Seeds depend only on the configured seed, the epoch and the shard, so a
@@ -112,7 +112,7 @@ def _epoch_fn(bc, config: TrainConfig, epoch: int, width: int):
 
 
 # Up to this many shards, their weight vectors are fetched and averaged on
-# the driver; beyond it Spark sums them position by position.
+# the Spark driver; beyond it Spark sums them position by position.
 DIRECT_SHARDS = 16
 
 
