@@ -94,26 +94,47 @@ def rank_vocabulary(counts: DataFrame, features: Sequence[str], *,
     order = rank_order()
     if top_k is not None and top_k <= TOP_K_MERGE_LIMIT:
         # The order is total and the counts exact, so recomputing this result
-        # after a lost executor gives the same rows; caching is enough.
-        cached = counts.persist()
-        try:
-            best = [cached.filter(F.col("feature") == F.lit(f)).orderBy(*order).limit(top_k)
-                    for f in features]
-            top = reduce(DataFrame.unionByName, best)
-            w = Window.partitionBy("feature").orderBy(*order)
-            ranked = top.withColumn("id", F.row_number().over(w) - F.lit(1)).select(
-                "feature", "token", "frequency", F.col("id").cast("bigint").alias("id"))
-            ranked = ranked.persist()
-            ranked.count()
-            return ranked
-        finally:
-            cached.unpersist()
+        # after a lost executor gives the same rows; no checkpoint is needed.
+        best = [counts.filter(F.col("feature") == F.lit(f)).orderBy(*order).limit(top_k)
+                for f in features]
+        top = reduce(DataFrame.unionByName, best)
+        w = Window.partitionBy("feature").orderBy(*order)
+        return top.withColumn("id", F.row_number().over(w) - F.lit(1)).select(
+            "feature", "token", "frequency", F.col("id").cast("bigint").alias("id"))
     ranked = with_row_index(counts, order, group=["feature"], index_col="id")
     if top_k is not None:
         ranked = ranked.filter(F.col("id") < F.lit(top_k))
     return ranked.select("feature", "token", "frequency", "id")
 
 
+VOCAB_SCHEMA = T.StructType([
+    T.StructField("feature", T.StringType()), T.StructField("token", T.StringType()),
+    T.StructField("frequency", T.LongType()), T.StructField("id", T.LongType())])
+
+
+def _small_cut(params: VocabularyParams, features: Sequence[str]) -> bool:
+    """True when the kept vocabularies are bounded small enough to broadcast."""
+    return (params.top_k is not None and params.top_k <= TOP_K_MERGE_LIMIT
+            and params.top_k * len(features) <= BROADCAST_VOCAB_LIMIT)
+
+
+def collect_top_k(counts: DataFrame, features: Sequence[str], top_k: int,
+                  frequency_threshold: int | None = None) -> list:
+    """Ranked rows of every feature's top ``top_k`` tokens, fetched once.
+
+    The result is bounded by ``top_k`` per feature; it feeds the model's
+    sizes, its broadcast lookup and its small vocabulary table.
+    """
+    # Several features read the counts once each; cache them for the fetch.
+    cached = counts.persist() if len(features) > 1 else counts
+    try:
+        return rank_vocabulary(cached, features, top_k=top_k,
+                               frequency_threshold=frequency_threshold).collect()
+    finally:
+        if cached is not counts:
+            cached.unpersist()
+
+
 def fit_vocabularies(df: DataFrame, features: Sequence[str],
                      params: VocabularyParams) -> DataFrame:
     """Count and rank every feature's tokens; see :func:`rank_vocabulary`."""
@@ -191,7 +212,8 @@ def _token_list(df: DataFrame, name: str) -> tuple[Column, bool]:
 
 
 def encode_lists(df: DataFrame, vocabulary: DataFrame, columns: Mapping[str, str],
-                 sizes: Mapping[str, int], num_oov_buckets: int) -> DataFrame:
+                 sizes: Mapping[str, int], num_oov_buckets: int, rows: list | None = None
+                 ) -> DataFrame:
     """Replace each column in ``columns`` (column -> vocabulary feature) by ids.
 
     ``vocabulary`` is ``(feature, token, id)``; ``sizes`` the token count of
@@ -199,19 +221,22 @@ def encode_lists(df: DataFrame, vocabulary: DataFrame, columns: Mapping[str, str
     """
     total = sum(sizes.get(f, 0) for f in set(columns.values()))
     if total <= BROADCAST_VOCAB_LIMIT:
-        return _encode_by_broadcast(df, vocabulary, columns, sizes, num_oov_buckets)
+        return _encode_by_broadcast(df, vocabulary, columns, sizes, num_oov_buckets, rows)
     return _encode_by_join(df, vocabulary, columns, sizes, num_oov_buckets)
 
 
-def _encode_by_broadcast(df, vocabulary, columns, sizes, num_oov_buckets):
+def _encode_by_broadcast(df, vocabulary, columns, sizes, num_oov_buckets, rows=None):
     spark = df.sparkSession
     ensure_package(spark)
     wanted = sorted(set(columns.values()))
-    rows = (vocabulary.filter(F.col("feature").isin(wanted))
-            .select("feature", "token", "id").collect())
+    if rows is None:
+        rows = (vocabulary.filter(F.col("feature").isin(wanted))
+                .select("feature", "token", "id").collect())
     lookup: dict[str, tuple[list, list, int]] = {f: ([], [], int(sizes.get(f, 0)))
                                                   for f in wanted}
     for r in rows:
+        if r["feature"] not in lookup:
+            continue
         toks, idv, _ = lookup[r["feature"]]
         toks.append(r["token"])
         idv.append(int(r["id"]))
@@ -297,6 +322,8 @@ class VocabularyModel:
     features: list[str]
     params: VocabularyParams
     sizes: dict[str, int] = field(default_factory=dict)
+    # The ranked rows themselves when they were small enough to fetch.
+    rows: list | None = None
 
     def size_of(self, feature: str) -> int:
         return int(self.sizes.get(feature, 0))
@@ -304,7 +331,8 @@ class VocabularyModel:
     def transform(self, df: DataFrame, columns: Mapping[str, str] | None = None) -> DataFrame:
         """Encode the model's features of ``df`` in place; other columns pass."""
         cols = dict(columns) if columns is not None else {f: f for f in self.features}
-        return encode_lists(df, self.vocabulary, cols, self.sizes, self.params.num_oov_buckets)
+        return encode_lists(df, self.vocabulary, cols, self.sizes, self.params.num_oov_buckets,
+                            self.rows)
 
     def vocabulary_of(self, feature: str) -> DataFrame:
         return (self.vocabulary.filter(F.col("feature") == F.lit(feature))
@@ -373,8 +401,25 @@ class VocabularyEncoder:
     params: VocabularyParams = field(default_factory=VocabularyParams)
 
     def fit(self, df: DataFrame) -> VocabularyModel:
-        vocab = fit_vocabularies(df, self.features, self.params)
-        return model_from_table(vocab, self.features, self.params)
+        p = self.params
+        if _small_cut(p, self.features):
+            counts = token_counts(df, self.features)
+            rows = collect_top_k(counts, self.features, p.top_k, p.frequency_threshold)
+            return model_from_rows(df.sparkSession, rows, self.features, p)
+        vocab = fit_vocabularies(df, self.features, p)
+        return model_from_table(vocab, self.features, p)
+
+
+def model_from_rows(spark: SparkSession, rows: list, features: Sequence[str],
+                    params: VocabularyParams) -> VocabularyModel:
+    """A model from fetched ``(feature, token, frequency, id)`` rows."""
+    data = [(r["feature"], r["token"], r["frequency"], r["id"]) for r in rows]
+    sizes = {f: 0 for f in features}
+    for feature, *_ in data:
+        sizes[feature] = sizes.get(feature, 0) + 1
+    table = spark.createDataFrame(data, VOCAB_SCHEMA)
+    return VocabularyModel(vocabulary=table, features=list(features), params=params,
+                           sizes=sizes, rows=rows)
 
 
 def model_from_table(vocabulary: DataFrame, features: Sequence[str],

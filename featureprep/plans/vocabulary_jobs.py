@@ -14,7 +14,6 @@ from featureprep.operators.vocabulary import (
     VocabularyEncoder,
     VocabularyModel,
     VocabularyParams,
-    fit_vocabularies,
     model_from_table,
     rank_vocabulary,
     token_counts,
@@ -219,8 +218,7 @@ def encode_heldout_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                   "doc_id").select("doc_id", F.split(F.col("text"), " ", -1).alias("tokens"))
     held_out = F.pmod(F.col("doc_id"), F.lit(5)) == 0
     params = VocabularyParams(top_k=1_000, frequency_threshold=2, num_oov_buckets=1)
-    vocab = fit_vocabularies(docs.filter(~held_out), ["tokens"], params)
-    model = model_from_table(vocab, ["tokens"], params)
+    model = VocabularyEncoder(["tokens"], params).fit(docs.filter(~held_out))
     size = model.size_of("tokens")
     encoded = model.transform(docs.filter(held_out))
     # A document without text keeps its row: no ids and no tokens.
