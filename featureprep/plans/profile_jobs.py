@@ -161,17 +161,19 @@ def approx_top_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_category_share_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per user: rows and approximate distinct categories (1% relative error).
+    """Per user: rows and approximate distinct categories.
 
     One pass: ``posexplode_outer`` keeps every row once at position 0 (or
     null for empty lists), so rows and category sketches share one
-    aggregation, combined map-side even for the hot user.
+    aggregation, combined map-side even for the hot user.  The sketch has
+    4,096 registers (about 3 KB per user, 2% standard error); for the small
+    counts a user has, its small-range correction is nearly exact.
     """
     train = _train(spark, data_dir)
     exploded = train.select("user_id", F.posexplode_outer("category").alias("pos", "value"))
     return exploded.groupBy("user_id").agg(
         F.count(F.when(F.col("pos").isNull() | (F.col("pos") == 0), F.lit(1))).alias("n_rows"),
-        F.approx_count_distinct("value", rsd=0.01).alias("approx_categories"))
+        F.approx_count_distinct("value", rsd=0.02).alias("approx_categories"))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,3 +85,20 @@ def test_padded_batches_are_rectangular(spark, sf_dir):
         widths = {len(ids) for ids in b["ids"]}
         assert len(widths) == 1
         assert all(w is not None for w in b["weights"])
+
+
+def test_approx_categories_per_user_within_bound(spark, sf_dir):
+    rows = _duck(sf_dir, """
+        WITH t AS (SELECT user_id, category FROM '{dir}/train_examples.parquet'),
+        n AS (SELECT user_id, count(*) AS n_rows FROM t GROUP BY user_id),
+        c AS (SELECT user_id, count(DISTINCT v) AS k FROM (SELECT user_id, unnest(category) AS v FROM t)
+              GROUP BY user_id)
+        SELECT n.user_id, n.n_rows, coalesce(c.k, 0) FROM n LEFT JOIN c
+        ON n.user_id IS NOT DISTINCT FROM c.user_id""")
+    exact = {r[0]: (r[1], r[2]) for r in rows}
+    got = profile_jobs.approx_category_share_by_user(spark, sf_dir).collect()
+    assert len(got) == len(exact)
+    for r in got:
+        n_rows, k = exact[r["user_id"]]
+        assert r["n_rows"] == n_rows
+        assert abs(r["approx_categories"] - k) <= 0.05 * k
