@@ -18,6 +18,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoints cut lineage for row indexes; let Spark delete them once
+    # nothing refers to them, so long-running streams do not pile them up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
