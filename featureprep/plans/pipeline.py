@@ -116,15 +116,20 @@ def _oov_test(size: int, buckets: int):
     return test
 
 
-def write_split(encoded: DataFrame, path: str, num_shards: int) -> None:
-    """Encode rows as Examples and write them as ``num_shards`` record shards."""
+def write_split(encoded: DataFrame, path: str, num_shards: int | None = None) -> None:
+    """Encode rows as Examples and write them as record shards.
+
+    By default every partition becomes one shard, with no shuffle; the count
+    is fixed by the input, so a rerun over the same input replaces every
+    shard by name.  ``num_shards`` deals rows into exactly that many shards.
+    """
     write_tfrecords(rec.encode_examples(encoded), path, num_shards=num_shards)
 
 
 def run_preprocessing(train: DataFrame, evals: DataFrame, output_dir: str, *,
                       features: Sequence[str], params: VocabularyParams,
                       explicit_schema: Sequence[dict] | None = None,
-                      num_shards: int = 4) -> DataFrame:
+                      num_shards: int | None = None) -> DataFrame:
     """The whole preprocessing on parsed splits; returns per-split encoding counts."""
     resolve_schema(output_dir, explicit_schema, train, None)
     model = VocabularyEncoder(features, params).fit(train)
@@ -177,7 +182,7 @@ def vocab_transform_job(files_df: DataFrame, output_dir: str, *,
                         explicit_schema: Sequence[dict] | None,
                         params: VocabularyParams,
                         features: Sequence[str] = VOCAB_FEATURES,
-                        num_shards: int = 4) -> DataFrame:
+                        num_shards: int | None = None) -> DataFrame:
     """Fit vocabularies on the training files and write both splits encoded.
 
     Files and records that cannot be used are written to ``quarantine/``

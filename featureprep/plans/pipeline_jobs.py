@@ -21,7 +21,6 @@ from featureprep.session import work_dir
 from featureprep.sources import files
 from featureprep.sources.tables import read_table
 
-NUM_SHARDS = 4
 
 
 def save_transform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +69,7 @@ def run_preprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.run_preprocessing(
         read_table(spark, data_dir, "train_examples"), read_table(spark, data_dir, "eval_examples"),
         out, features=TOKEN_FEATURES, params=PREPROCESSING_PARAMS,
-        explicit_schema=read_schema_rows(spark, data_dir), num_shards=NUM_SHARDS)
+        explicit_schema=read_schema_rows(spark, data_dir))
 
 
 def vocab_transform_output(spark: SparkSession, data_dir: str, output_dir: str,
@@ -78,8 +77,7 @@ def vocab_transform_output(spark: SparkSession, data_dir: str, output_dir: str,
     """Run the record-file transform into ``output_dir`` and read its shards back."""
     rows = read_schema_rows(spark, data_dir) if explicit else None
     pipeline.vocab_transform_job(read_table(spark, data_dir, "record_files"), output_dir,
-                                 explicit_schema=rows, params=PREPROCESSING_PARAMS,
-                                 num_shards=NUM_SHARDS)
+                                 explicit_schema=rows, params=PREPROCESSING_PARAMS)
     schema_rows = pipeline.load_schema(output_dir)
     back = pipeline.read_encoded_splits(spark, output_dir, schema_rows)
     return back.select(
@@ -103,6 +101,5 @@ def apply_saved_transform_job(spark: SparkSession, data_dir: str) -> DataFrame:
     evals = read_table(spark, data_dir, "eval_examples").select(
         "example_id", "ingested_at", *TOKEN_FEATURES)
     encoded = model.transform(evals)
-    pipeline.write_split(encoded, files.join(work_dir(spark, "apply_saved_transform_job"), "eval"),
-                         NUM_SHARDS)
+    pipeline.write_split(encoded, files.join(work_dir(spark, "apply_saved_transform_job"), "eval"))
     return encoded

@@ -186,23 +186,20 @@ EXAMPLE_SPEC = [("example_id", example_proto.INT), ("user_id", example_proto.INT
                 ("weight", example_proto.FLOAT)]
 
 
-def _write_and_read_back(df: DataFrame, name: str, spec, num_shards: int) -> DataFrame:
+def _write_and_read_back(df: DataFrame, name: str, spec) -> DataFrame:
     spark = df.sparkSession
     out = work_dir(spark, name)
-    write_tfrecords(rec.encode_examples(df), out, num_shards=num_shards)
+    # One shard per partition: no shuffle before the write.
+    write_tfrecords(rec.encode_examples(df), out)
     back = read_tfrecords(spark, out)
     decoded = rec.decode_examples(back, spec, keep=("path", "record_index"))
     return decoded.filter(F.col("reject_reason").isNull())
 
 
-def _shards_for(df: DataFrame) -> int:
-    return max(1, df.rdd.getNumPartitions())
-
-
 def write_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labeled vectors written as record shards, returned as read back."""
     vectors = read_table(spark, data_dir, "labeled_vectors")
-    back = _write_and_read_back(vectors, "write_examples", VECTOR_SPEC, _shards_for(vectors))
+    back = _write_and_read_back(vectors, "write_examples", VECTOR_SPEC)
     return back.select(
         F.get(F.col("row_id"), 0).alias("row_id"), "features",
         F.get(F.col("label"), 0).alias("label"), F.get(F.col("weight"), 0).alias("weight"),
@@ -212,8 +209,7 @@ def write_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_examples_tfrecords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training examples written as record shards, returned as read back."""
     train = read_table(spark, data_dir, "train_examples")
-    back = _write_and_read_back(train, "export_examples_tfrecords", EXAMPLE_SPEC,
-                                _shards_for(train))
+    back = _write_and_read_back(train, "export_examples_tfrecords", EXAMPLE_SPEC)
     scalar = ["example_id", "user_id", "logged_at", "ingested_at", "label", "weight"]
     out = []
     for name, kind in EXAMPLE_SPEC:
