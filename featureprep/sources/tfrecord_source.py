@@ -104,6 +104,9 @@ class TFRecordWriter(DataSourceArrowWriter):
     def __init__(self, options):
         self.path = options["path"]
         self.job = options.get("job_id") or uuid.uuid4().hex
+        # Created on the driver before any task runs: remember whether this job
+        # makes the temporary parent folder, so only then may it remove it.
+        self.owns_parent = not files.exists(files.join(self.path, "_temporary"))
 
     def _temp_dir(self) -> str:
         return files.join(self.path, "_temporary", self.job)
@@ -142,7 +145,7 @@ class TFRecordWriter(DataSourceArrowWriter):
         if files.exists(temp):
             files.delete_dir(temp)
         parent = files.join(self.path, "_temporary")
-        if files.exists(parent) and not files.list_entries(parent):
+        if self.owns_parent and files.exists(parent) and not files.list_entries(parent):
             files.delete_dir(parent)
 
 
