@@ -50,10 +50,14 @@ def rank_order(frequency: str = "frequency", token: str = "token") -> list[Colum
     return [F.col(frequency).desc(), F.col(token).desc()]
 
 
-def epoch_micros(ts: Column) -> Column:
+def epoch_micros(ts: Column, dtype: T.DataType | None = None) -> Column:
     """Microseconds since 1970-01-01 UTC of a timestamp column.
 
-    Timestamps without a zone are read as UTC wall time (the package runs
-    with a UTC session time zone).
+    A timestamp without a zone (``dtype`` ``TimestampNTZType``, the default)
+    is read as UTC wall time with ``timestamp_diff``, which does not depend on
+    the session time zone; a zoned timestamp is an instant already.
     """
-    return F.unix_micros(ts.cast("timestamp"))
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(ts)
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+                           ts.cast("timestamp_ntz") if dtype is None else ts)

@@ -54,8 +54,8 @@ def numeric_values(col: Column, dtype: T.DataType) -> Column:
     element = dtype.elementType if isinstance(dtype, T.ArrayType) else dtype
     if isinstance(element, (T.TimestampType, T.TimestampNTZType)):
         if isinstance(dtype, T.ArrayType):
-            return F.transform(col, lambda t: epoch_micros(t).cast("double"))
-        col, dtype = epoch_micros(col), T.LongType()
+            return F.transform(col, lambda t: epoch_micros(t, element).cast("double"))
+        col, dtype = epoch_micros(col, element), T.LongType()
     return as_list(col, dtype).cast("array<double>")
 
 
@@ -238,7 +238,7 @@ def validation_counts(df: DataFrame, schema_rows: Sequence[Mapping]) -> DataFram
         dtype = df.schema[name].dataType
         col = F.col(name)
         if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-            col, dtype = epoch_micros(col), T.LongType()
+            col, dtype = epoch_micros(col, dtype), T.LongType()
         n = value_count(col, dtype)
         bad_count = F.lit(False)
         if spec.get("min_count") is not None:

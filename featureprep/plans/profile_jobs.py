@@ -179,7 +179,9 @@ def approx_category_share_by_user(spark: SparkSession, data_dir: str) -> DataFra
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrival day: rows, late rows (over an hour), worst delay, over a day."""
     train = _train(spark, data_dir).filter(F.col("logged_at").isNotNull())
-    delay = (epoch_micros(F.col("ingested_at")) - epoch_micros(F.col("logged_at"))) / F.lit(1e6)
+    types = dict((f.name, f.dataType) for f in train.schema.fields)
+    delay = (epoch_micros(F.col("ingested_at"), types["ingested_at"])
+             - epoch_micros(F.col("logged_at"), types["logged_at"])) / F.lit(1e6)
     return train.select(F.to_date("ingested_at").alias("day"), delay.alias("delay")).groupBy(
         "day").agg(
         F.count(F.lit(1)).alias("n_rows"),

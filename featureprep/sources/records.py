@@ -402,7 +402,7 @@ def _feature_list(df: DataFrame, name: str):
         def conv(c):
             if isinstance(element, T.DateType):
                 return F.unix_date(c).cast("bigint")
-            return epoch_micros(c)
+            return epoch_micros(c, element)
         if isinstance(dtype, T.ArrayType):
             return F.transform(col, conv).alias(name)
         return F.when(col.isNull(), F.lit(None)).otherwise(F.array(conv(col))).alias(name)
