@@ -109,7 +109,8 @@ def lower_median(values: DataFrame) -> DataFrame:
     """
     counts = values.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("cnt"))
     ranked = with_running_total(counts, [F.col("value").asc()], "cnt", group="feature")
-    totals = counts.groupBy("feature").agg(F.sum("cnt").alias("total"))
+    # Totals come from the ranked rows, which read the checkpointed counts.
+    totals = ranked.groupBy("feature").agg(F.sum("cnt").alias("total"))
     target = F.ceil(F.col("total") / F.lit(2.0))
     hit = ranked.join(F.broadcast(totals), "feature").filter(
         (F.col("before") < target) & (F.col("before") + F.col("cnt") >= target))
