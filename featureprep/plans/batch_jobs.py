@@ -63,3 +63,22 @@ def padded_label_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     lists = batch_lists(padded, ["ids", "label", "weight"])
     return lists.select("batch_id", "ids", F.col("label").alias("labels"),
                         F.col("weight").alias("weights"))
+
+
+def dedupe_then_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usual input of a training epoch: the latest delivery of each
+    example, in arrival order, in batches of 32.
+
+    Deduplication is a ``row_number`` window per example id (groups are an
+    example's few deliveries); batches come from the distributed row index.
+    """
+    from pyspark.sql import Window
+
+    train = read_table(spark, data_dir, "train_examples")
+    latest = Window.partitionBy("example_id").orderBy(F.col("ingested_at").desc())
+    deduped = (train.withColumn("_fp_rank", F.row_number().over(latest))
+               .filter(F.col("_fp_rank") == 1).drop("_fp_rank"))
+    batched = with_batches(deduped, arrival_order(deduped, ["ingested_at", "example_id"]),
+                           BATCH_SIZE)
+    lists = batch_lists(batched, ["example_id"])
+    return lists.select("batch_id", "n_rows", F.col("example_id").alias("example_ids"))
