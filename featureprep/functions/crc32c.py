@@ -51,9 +51,9 @@ def mask_array(crc: np.ndarray) -> np.ndarray:
 
 
 def _slice_tables() -> np.ndarray:
-    tables = np.zeros((4, 256), dtype=np.uint32)
+    tables = np.zeros((8, 256), dtype=np.uint32)
     tables[0] = TABLE
-    for k in range(1, 4):
+    for k in range(1, 8):
         prev = tables[k - 1]
         tables[k] = (prev >> np.uint32(8)) ^ TABLE[prev & np.uint32(0xFF)]
     return tables
@@ -84,21 +84,24 @@ def _crc_block(buf: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.n
     longest = int(lengths.max()) if n else 0
     if longest == 0:
         return np.zeros(n, dtype=np.uint32)
-    width = (longest + 3) // 4 * 4
+    width = (longest + 7) // 8 * 8
     mat = np.zeros((n, width), dtype=np.uint8)
     total = int(lengths.sum())
     row = np.repeat(np.arange(n, dtype=np.int64), lengths)
     first = np.cumsum(lengths) - lengths
     within = np.arange(total, dtype=np.int64) - np.repeat(first, lengths)
     mat[row, np.repeat(width - lengths, lengths) + within] = buf[np.repeat(starts, lengths) + within]
+    # Slicing-by-8: eight bytes per step, as two little-endian 32-bit words.
     words = np.ascontiguousarray(mat.view("<u4").T)
-    t0, t1, t2, t3 = SLICES
+    t0, t1, t2, t3, t4, t5, t6, t7 = SLICES
     ff = np.uint32(0xFF)
+    s8, s16, s24 = np.uint32(8), np.uint32(16), np.uint32(24)
     reg = np.zeros(n, dtype=np.uint32)
-    for j in range(width // 4):
-        reg ^= words[j]
-        reg = (t3[reg & ff] ^ t2[(reg >> np.uint32(8)) & ff]
-               ^ t1[(reg >> np.uint32(16)) & ff] ^ t0[reg >> np.uint32(24)])
+    for j in range(0, width // 4, 2):
+        lo = reg ^ words[j]
+        hi = words[j + 1]
+        reg = (t7[lo & ff] ^ t6[(lo >> s8) & ff] ^ t5[(lo >> s16) & ff] ^ t4[lo >> s24]
+               ^ t3[hi & ff] ^ t2[(hi >> s8) & ff] ^ t1[(hi >> s16) & ff] ^ t0[hi >> s24])
     effect = _seed_effect(longest)[lengths]
     return reg ^ effect ^ np.uint32(0xFFFFFFFF)
 
