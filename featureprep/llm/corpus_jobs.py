@@ -8,13 +8,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureprep.llm import (
     byte_tokens,
     embedding_dedup,
     exact_dedup,
+    language_id,
+    passage_dedup,
     simhash_dedup,
     token_counts,
 )
@@ -28,6 +30,9 @@ TOKEN_LIMIT = 1024
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 
+# Passages of this many bytes that occur twice in the corpus are removed.
+PASSAGE_BYTES = 200
+
 
 def tokenizer_file(name: str) -> str:
     return files.join(os.environ["TOKENIZER_DIR"], name)
@@ -69,3 +74,29 @@ def near_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups among embeddings of the same label that are nearly parallel."""
     return embedding_dedup.link_embeddings(read_table(spark, data_dir, "embeddings"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the
+    labelled ones; the rest is held out to measure the accuracy."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out("doc_id"))
+    model = language_id.train(docs.where("not held_out"),
+                              language_id.read_pieces(tokenizer_file("piece_bpe_32k.model")))
+    return language_id.identify(docs.select("doc_id", "held_out", "text"), model).select(
+        "doc_id", "held_out", "lang_pred", "score")
+
+
+def held_out(id_col: str) -> Column:
+    """Whether a document is kept out of model fitting: a quarter, by its id."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is text of 200 bytes or more that also stands
+    elsewhere, and a digest of what remains without it."""
+    cleaned = passage_dedup.remove_repeated_passages(
+        read_table(spark, data_dir, "documents"), length=PASSAGE_BYTES)
+    return cleaned.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("rest")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("rest", 256).alias("kept_sha256"))
