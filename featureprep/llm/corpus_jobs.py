@@ -16,10 +16,13 @@ from featureprep.llm import (
     embedding_dedup,
     exact_dedup,
     language_id,
+    packing,
     passage_dedup,
     simhash_dedup,
     token_counts,
+    token_files,
 )
+from featureprep.session import work_dir
 from featureprep.sources import files
 from featureprep.sources.tables import read_table
 
@@ -33,6 +36,12 @@ MAX_BITS = 2
 # Passages of this many bytes that occur twice in the corpus are removed.
 PASSAGE_BYTES = 200
 
+# Training sequences: their capacity, and the ids that end a document when packed
+# into sequences and when stored in files.
+SEQUENCE_TOKENS = 2048
+PACKED_END = 0
+STORED_END = 1
+
 
 def tokenizer_file(name: str) -> str:
     return files.join(os.environ["TOKENIZER_DIR"], name)
@@ -100,3 +109,23 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("rest")).alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("rest", 256).alias("kept_sha256"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document goes when the corpus is packed into as
+    few training sequences as possible."""
+    pieces = packing.token_pieces(
+        read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"),
+        SEQUENCE_TOKENS, PACKED_END)
+    return packing.pack_pieces(pieces, SEQUENCE_TOKENS)
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as compressed token files, read them back and give each
+    document's place and a checksum of its ids."""
+    path = work_dir(spark, "token-files") + "/ids"
+    token_files.write_token_files(read_table(spark, data_dir, "documents"), path,
+                                  tokenizer_file("word_bpe_49k.json"), STORED_END)
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))

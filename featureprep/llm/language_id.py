@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import chain
 
 import pandas as pd
 import regex
@@ -30,6 +32,7 @@ ROWS_PER_LANGUAGE = 1000
 STEPS = 3
 # Longer words are scored in parts of this many characters.
 WORD_LENGTH = 40
+_LONGEST = 64  # a found piece is reported as its number times this, plus its length
 _WORD_START = "▁"  # the vocabulary marks the start of a word with this sign
 _WORDS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 
@@ -59,45 +62,42 @@ class Lattice:
     is that of the pieces.
     """
 
-    def __init__(self, words: list[str], prefixes: dict[str, int], unknown: int):
+    def __init__(self, words: list[str], finder, unknown: int):
         import numpy as np
 
-        starts, ends, pieces, base = [], [], [], 0
-        find = prefixes.get
-        for word in words:
-            n = len(word)
-            for start in range(n):
-                end, covered = start + 1, False
-                while end <= n and (piece := find(word[start:end])) is not None:
-                    if piece >= 0:
-                        starts.append(base + start)
-                        ends.append(base + end)
-                        pieces.append(piece)
-                        covered |= end == start + 1
-                    end += 1
-                if not covered:
-                    starts.append(base + start)
-                    ends.append(base + start + 1)
-                    pieces.append(unknown)
-            base += n + 1
-        self.starts, self.ends = np.array(starts, np.int64), np.array(ends, np.int64)
-        self.pieces, self.size = np.array(pieces, np.int64), base
-        sizes = np.array([len(w) + 1 for w in words], np.int64)
-        self.firsts = np.cumsum(sizes) - sizes
-        self.lasts = self.firsts + sizes - 1
-        self._offset = np.repeat(self.firsts, sizes)
+        # The finder reports every piece at every place, in the order of its end.
+        found = finder.iter("\n".join(words) + "\n") if words else ()
+        found = np.fromiter(chain.from_iterable(found), np.int64).reshape(-1, 2)
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        self.size = int(sizes.sum())
+        self.lasts = np.cumsum(sizes) - 1
+        self.firsts = self.lasts - sizes + 1
+        ends = found[:, 0] + 1
+        lengths, pieces = found[:, 1] % _LONGEST, found[:, 1] // _LONGEST
+        bare = np.ones(self.size, bool)
+        bare[ends[lengths == 1] - 1] = bare[self.lasts] = False
+        bare = np.flatnonzero(bare)
+        if len(bare):
+            ends = np.concatenate([ends, bare + 1])
+            by = np.argsort(ends, kind="stable")
+            ends = ends[by]
+            lengths = np.concatenate([lengths, np.ones_like(bare)])[by]
+            pieces = np.concatenate([pieces, np.full_like(bare, unknown)])[by]
+        self.starts, self.ends, self.pieces = ends - lengths, ends, pieces
+        self._depth = (np.arange(self.size) - np.repeat(self.firsts, sizes)).astype(np.uint8)
 
     def _pass(self, weights, source, target, begin, backwards: bool):
         import numpy as np
 
         sums = np.zeros((self.size, weights.shape[1]))
         sums[begin] = 1
-        depth = target - self._offset[target]
-        order = np.lexsort((target, -depth if backwards else depth))
-        rank = depth[order]
+        by = np.argsort(target, kind="stable") if backwards else slice(None)
+        source, target, weights = source[by], target[by], weights[by]
+        depth = self._depth[target]
+        order = np.argsort(depth, kind="stable")
+        groups = np.split(order, np.flatnonzero(np.diff(depth[order])) + 1)
         # All uses that reach the same character position of any word are summed together.
-        cuts = np.flatnonzero(np.diff(rank)) + 1
-        for group in np.split(order, cuts):
+        for group in groups[::-1] if backwards else groups:
             if len(group):
                 reached = target[group]
                 heads = np.flatnonzero(np.diff(reached, prepend=-1))
@@ -114,14 +114,16 @@ class Lattice:
         return self._pass(weights, self.ends, self.starts, self.lasts, True)
 
 
-def _prefixes(pieces: list[str]) -> dict[str, int]:
-    """Every beginning of a piece, with the piece's number or -1."""
-    out: dict[str, int] = {}
+def _finder(pieces: list[str]):
+    """An automaton that finds all pieces in a string in one pass."""
+    from ahocorasick import Automaton
+
+    finder = Automaton()
     for i, piece in enumerate(pieces):
-        for end in range(1, len(piece)):
-            out.setdefault(piece[:end], -1)
-        out[piece] = i
-    return out
+        if len(piece) <= WORD_LENGTH:
+            finder.add_word(piece, i * _LONGEST + len(piece))
+    finder.make_automaton()
+    return finder
 
 
 @dataclass
@@ -144,12 +146,12 @@ def _expected_uses(counts: DataFrame, model: LanguageModel):
         import numpy as np
         import pyarrow as pa
 
-        prefixes = _prefixes(model.pieces)
+        finder = _finder(model.pieces)
         total = np.zeros((unknown + 1) * n_languages)
         for batch in batches:
             for at in range(0, batch.num_rows, 5000):
                 part = batch.slice(at, 5000)
-                lattice = Lattice(part.column("word").to_pylist(), prefixes, unknown)
+                lattice = Lattice(part.column("word").to_pylist(), finder, unknown)
                 language = part.column("language").to_numpy()
                 sizes = lattice.lasts - lattice.firsts + 1
                 of_use = np.repeat(np.arange(len(language)), sizes)[lattice.starts]
@@ -226,7 +228,7 @@ class _Scorer:
     def __init__(self, model: LanguageModel, limit: int = 2_000_000):
         import numpy as np
 
-        self.model, self._prefixes = model, _prefixes(model.pieces)
+        self.model, self._finder = model, _finder(model.pieces)
         self._limit = max(10_000, limit // (len(model.languages) + 1))
         self._rows: dict[str, int] = {}
         # Per part: its log-probability by language, and its number of words.
@@ -245,7 +247,7 @@ class _Scorer:
             self._table = grown
         self._table[first:needed] = 0
         if distinct:
-            lattice = Lattice(distinct, self._prefixes, len(self.model.pieces))
+            lattice = Lattice(distinct, self._finder, len(self.model.pieces))
             logs = np.log(lattice.forward(self.model.probabilities[lattice.pieces])[lattice.lasts])
             part = np.repeat(np.arange(first, needed), [len(ws) for ws in words])
             uses = np.array([at[w] for ws in words for w in ws], np.int64)
@@ -277,6 +279,11 @@ class _Scorer:
         return self.model.languages[best], float(chances[best] / chances.sum())
 
 
+@lru_cache(maxsize=1)
+def _scorer(shared) -> _Scorer:
+    return _Scorer(shared.value)
+
+
 def identify(docs: DataFrame, model: LanguageModel, *, text_col: str = "text",
              language_col: str = "lang_pred", score_col: str = "score") -> DataFrame:
     """Add the predicted language of each whole text and its probability.
@@ -290,7 +297,7 @@ def identify(docs: DataFrame, model: LanguageModel, *, text_col: str = "text",
     shared = spark.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        scorer = _Scorer(shared.value)
+        scorer = _scorer(shared)
         for texts in batches:
             yield pd.DataFrame([scorer.score(t or "") for t in texts],
                                columns=["language", "score"])

@@ -23,7 +23,7 @@ from featureprep.session import ensure_package, work_dir
 
 GROUP = 32            # bytes per hashed group
 LONGEST_RUN = 1000    # starts per run, at most
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 19
 # With more different runs than this, a key would make a shard too large. Its
 # starts are then matched one by one, by 128-bit hashes of their strings.
 CROWDED = 5000
