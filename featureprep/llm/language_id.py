@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureprep.llm.texts import map_texts
+from featureprep.llm.texts import SLICE_ROWS, map_texts
 from featureprep.session import checkpoint_dir, ensure_package
 from featureprep.sources import files
 
@@ -257,20 +257,21 @@ class _Scorer:
             self._table[first:needed, -1] = [len(ws) for ws in words]
         self._rows.update(zip(parts, range(first, needed)))
 
-    def score(self, text: str) -> tuple[str, float]:
+    def score_all(self, texts: list[str]) -> list[tuple[str, float]]:
+        """Language and probability of each text; new parts are learned together."""
+        split = [t.split() for t in texts]
+        if len(self._rows) > self._limit:
+            self._rows.clear()
+        missing = {p for parts in split for p in parts if p not in self._rows}
+        if missing:
+            self._learn(sorted(missing))
+        return [self._score(parts) for parts in split]
+
+    def _score(self, parts: list[str]) -> tuple[str, float]:
         import numpy as np
 
-        total = np.zeros(self._table.shape[1])
-        parts = text.split()
-        for at in range(0, len(parts), 100_000):
-            block = parts[at:at + 100_000]
-            if len(self._rows) > self._limit:
-                self._rows.clear()
-            missing = set(block).difference(self._rows)
-            if missing:
-                self._learn(sorted(missing))
-            rows = np.fromiter(map(self._rows.__getitem__, block), np.int64, len(block))
-            total += self._table[rows].sum(axis=0)
+        rows = np.fromiter(map(self._rows.__getitem__, parts), np.int64, len(parts))
+        total = self._table[rows].sum(axis=0)
         if not total[-1] or not self.model.languages:
             return UNDETERMINED, 0.0
         logs = total[:-1] + np.log(self.model.shares)
@@ -299,8 +300,10 @@ def identify(docs: DataFrame, model: LanguageModel, *, text_col: str = "text",
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scorer = _scorer(shared)
         for texts in batches:
-            yield pd.DataFrame([scorer.score(t or "") for t in texts],
-                               columns=["language", "score"])
+            found = []
+            for at in range(0, len(texts), SLICE_ROWS):
+                found += scorer.score_all([t or "" for t in texts[at:at + SLICE_ROWS]])
+            yield pd.DataFrame(found, columns=["language", "score"])
 
     predict = F.pandas_udf(predict, "language string, score double")
     found = docs.withColumn("_identified", predict(F.col(text_col)))

@@ -5,13 +5,14 @@ from __future__ import annotations
 from functools import lru_cache
 
 # Remembered parts per Python process; beyond it the memory starts anew.
-CACHE_PARTS = 1_200_000
+CACHE_PARTS = 2_500_000
+_SIGNS = frozenset(",.")
 
 
 class WordEncoder:
     """Encodes texts with a ``tokenizer.json`` document, one distinct part at a time.
 
-    The tokenizer must drop white space, so a text's ids are those of its
+    The tokenizer must drop white space and case, and split letters from signs, so a text's ids are those of its
     space-separated parts in order.  Most parts of a text have been seen before.
     """
 
@@ -23,6 +24,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_buffer(tokenizer)
+        if self._encode(["Aa"]) != self._encode(["aa"]):
+            raise ValueError("the tokenizer does not lower the case")
         if any(len(self._encode([f"a{space}a"])[0]) != 2 * len(self._encode(["a"])[0])
                for space in (" ", "\n", "\t ")):
             raise ValueError("the tokenizer does not drop white space")
@@ -33,24 +36,33 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        import numpy as np
-
-        split = [t.split() for t in texts]
+        # Lower case is what the tokenizer makes of it, for ASCII letters at least.
+        split = [(t.lower() if t.isascii() else t).split() for t in texts]
         seen = self._seen
-        new = sorted({p for parts in split for p in parts if p not in seen})
+        new = {p for parts in split for p in parts if p not in seen}
         if len(seen) + len(new) > CACHE_PARTS:
             seen.clear()
-            new = sorted({p for parts in split for p in parts})
-        for at in range(0, len(new), 10_000):
-            block = new[at:at + 10_000]
+            new = {p for parts in split for p in parts}
+        # Letters are always encoded apart from a sign that follows them.
+        signed = {p for p in new if p[-1] in _SIGNS and p[-2:-1].isalpha()
+                  and len(p[-2].lower()) == 1}
+        self._learn(sorted({p[:-1] for p in signed}.union(new - signed, _SIGNS)
+                           .difference(seen)))
+        for part in signed:
+            seen[part] = seen[part[:-1]] + seen[part[-1]]
+        return [b"".join([seen[p] for p in parts]) for parts in split]
+
+    def _learn(self, parts: list[str]) -> None:
+        import numpy as np
+
+        for at in range(0, len(parts), 10_000):
+            block = parts[at:at + 10_000]
             ids = self._encode(block)
-            flat = np.fromiter((i for x in ids for i in x), "<u4").tobytes()
-            start = 0
+            flat, start = np.fromiter((i for x in ids for i in x), "<u4").tobytes(), 0
             for part, x in zip(block, ids):
                 end = start + 4 * len(x)
-                seen[part] = flat[start:end]
+                self._seen[part] = flat[start:end]
                 start = end
-        return [b"".join([seen[p] for p in parts]) for parts in split]
 
 
 @lru_cache(maxsize=2)
