@@ -179,7 +179,7 @@ class PieceCache:
     cache is emptied when it holds ``limit`` entries, so its memory is bounded.
     """
 
-    def __init__(self, of_piece, combine, limit: int = 1_500_000):
+    def __init__(self, of_piece, combine, limit: int = 700_000):
         self._of_piece, self._combine, self._limit = of_piece, combine, limit
         self._pattern = regex.compile(PIECE_PATTERN)
         self._parts: dict[str, object] = {}   # parts that follow a space

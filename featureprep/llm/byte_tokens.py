@@ -9,13 +9,12 @@ from __future__ import annotations
 
 import array
 import sys
-from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureprep.llm.byte_pair import BytePairs, PieceCache, read_rank_file
-from featureprep.llm.texts import map_texts
+from featureprep.llm.texts import held_in_process, map_texts
 from featureprep.session import ensure_package
 from featureprep.sources import files
 
@@ -58,7 +57,6 @@ def _little_endian(ids) -> bytes:
     return packed.tobytes()
 
 
-@lru_cache(maxsize=2)
 def _encoder(ranks: bytes) -> tuple[BytePairs, PieceCache]:
     pairs = read_rank_file(ranks)
     return pairs, PieceCache(lambda piece: _little_endian(pairs.encode_piece(piece)), b"".join)
@@ -77,7 +75,7 @@ def encode_texts(docs: DataFrame, rank_path: str, *, id_col: str = "doc_id",
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def make_kernel():
-        _, cache = _encoder(ranks)
+        _, cache = held_in_process(_encoder, ranks)
 
         def kernel(ids, texts):
             encoded = [b"".join(cache.values(t)) if t else b"" for t in texts]
@@ -103,7 +101,7 @@ def decode_ids(encoded: DataFrame, rank_path: str, *, ids_col: str = "ids",
     def decode(values):
         import numpy as np
 
-        token_bytes = _encoder(ranks)[0].token_bytes
+        token_bytes = held_in_process(_encoder, ranks)[0].token_bytes
 
         def one(ids):
             if ids is None:

@@ -121,9 +121,11 @@ def group_equal_texts(docs: DataFrame, *, id_col: str = "doc_id",
              .agg(F.sort_array(F.collect_list(F.struct("at", "short", "variant"))).alias("uses"))
              .select("row", F.transform("uses", lambda u: F.struct(
                  u["short"].alias("short"), u["variant"].alias("variant"))).alias("recipe"))
-             .join(recipes.select("row", "id", "text_sha256"), "row"))
+             .join(recipes.select("row", "id", "text_sha256"), "row")).checkpoint()
     groups = named.groupBy("recipe").agg(F.min(F.struct("id", "row")).alias("first"),
                                          F.count(F.lit(1)).alias("group_size"))
+    # As a finished table, so that Spark can split a large group's side of the join.
+    groups = groups.checkpoint()
     return named.join(groups, "recipe").select(
         F.col("id").alias(id_col), F.col("first.id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256")

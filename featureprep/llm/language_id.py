@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain
 
 import pandas as pd
@@ -22,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureprep.llm.texts import SLICE_ROWS, map_texts
+from featureprep.llm.texts import SLICE_ROWS, held_in_process, map_texts
 from featureprep.session import checkpoint_dir, ensure_package
 from featureprep.sources import files
 
@@ -280,7 +279,6 @@ class _Scorer:
         return self.model.languages[best], float(chances[best] / chances.sum())
 
 
-@lru_cache(maxsize=1)
 def _scorer(shared) -> _Scorer:
     return _Scorer(shared.value)
 
@@ -298,7 +296,7 @@ def identify(docs: DataFrame, model: LanguageModel, *, text_col: str = "text",
     shared = spark.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        scorer = _scorer(shared)
+        scorer = held_in_process(_scorer, shared)
         for texts in batches:
             found = []
             for at in range(0, len(texts), SLICE_ROWS):

@@ -10,6 +10,23 @@ from pyspark.sql.types import StructType
 
 from featureprep.session import ensure_package
 
+_held: tuple = (None, None)
+
+
+def held_in_process(build: Callable, source):
+    """``build(source)``, kept in this Python process until another is asked for.
+
+    Spark reuses its Python processes, so what one task has learned serves the
+    next.  Only one such object is alive, which bounds the memory of a process
+    that works for several operators in turn.
+    """
+    global _held
+    if _held[0] != (build, source):
+        _held = (None, None)
+        _held = ((build, source), build(source))
+    return _held[1]
+
+
 # Rows whose texts are Python objects at the same time, at most.
 SLICE_ROWS = 1000
 

@@ -9,13 +9,12 @@ second encoding.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import lru_cache
 
 import regex
 from pyspark.sql import DataFrame
 
 from featureprep.llm.byte_pair import BytePairs, PieceCache, read_vocabulary_json
-from featureprep.llm.texts import map_texts
+from featureprep.llm.texts import held_in_process, map_texts
 from featureprep.sources import files
 
 
@@ -73,7 +72,6 @@ class TokenCounter:
         return done
 
 
-@lru_cache(maxsize=2)
 def _counter(vocabulary: bytes) -> TokenCounter:
     return TokenCounter(read_vocabulary_json(vocabulary))
 
@@ -95,7 +93,7 @@ def count_tokens(docs: DataFrame, vocabulary_path: str, *, id_col: str = "doc_id
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def make_kernel():
-        counter = _counter(vocabulary)
+        counter = held_in_process(_counter, vocabulary)
 
         def kernel(ids, texts):
             sizes = [len(t.encode()) for t in texts]

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
+from featureprep.llm.texts import held_in_process
 
 # Remembered parts per Python process; beyond it the memory starts anew.
-CACHE_PARTS = 2_500_000
+CACHE_PARTS = 1_000_000
 _SIGNS = frozenset(",.")
 
 
@@ -65,6 +65,5 @@ class WordEncoder:
                 start = end
 
 
-@lru_cache(maxsize=2)
 def word_encoder(tokenizer: bytes) -> WordEncoder:
-    return WordEncoder(tokenizer)
+    return held_in_process(WordEncoder, tokenizer)
