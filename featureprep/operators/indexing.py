@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from featureprep.session import checkpoint_dir
+from featureprep.session import checkpoint_dir, planned_partitions
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -28,7 +28,7 @@ def _range_partitions(df: DataFrame, requested: int | None) -> int:
     if requested:
         return requested
     configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, df.rdd.getNumPartitions())
+    return max(configured, planned_partitions(df))
 
 
 def with_row_index(df: DataFrame, order: Sequence[Column], *, group: Sequence[str] = (),

@@ -22,7 +22,7 @@ SPLIT_SEED = 42
 
 def batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows in batches of 32 in arrival order."""
-    train = read_table(spark, data_dir, "train_examples")
+    train = read_table(spark, data_dir, "train_examples").select("ingested_at", "example_id")
     batched = with_batches(train, arrival_order(train, ["ingested_at", "example_id"]),
                            BATCH_SIZE)
     lists = batch_lists(batched, ["example_id"])

@@ -107,6 +107,17 @@ def ensure_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
+def planned_partitions(df) -> int:
+    """The number of partitions of ``df``, without running any of it.
+
+    Spark only knows the partitions behind a shuffle after running it, so the
+    configured number counts there.
+    """
+    if df._jdf.queryExecution().executedPlan().nodeName() == "AdaptiveSparkPlan":
+        return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.rdd.getNumPartitions()
+
+
 def spread(df, *keys: str):
     """Spread rows over the cluster before heavy per-row work.
 
@@ -119,7 +130,7 @@ def spread(df, *keys: str):
     from pyspark.sql import functions as F
 
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if planned_partitions(df) >= target:
         return df
     if keys:
         return df.repartition(target, *keys)

@@ -57,24 +57,59 @@ KIND_TYPES = {
 # --------------------------------------------------------------------------
 
 def decompress(content: bytes, compression: str | None) -> bytes:
-    """Whole-file gzip is undone; a cut-off stream yields what it holds."""
+    """Whole-file gzip is undone; a damaged or cut-off stream yields what it holds."""
+    return unpack(content, compression)[0]
+
+
+def unpack(content: bytes, compression: str | None) -> tuple[bytes, str]:
+    """The unpacked content of a file, and whether its packing was sound.
+
+    A gzip file may consist of several parts, one after the other.  Each part's
+    own checksum and length are compared.  At damage, everything unpacked so far
+    is returned with the reason: ``'checksum'`` or ``'truncated'``.
+    """
     if compression not in ("gzip", "gz"):
-        return content
-    d = zlib.decompressobj(wbits=31)
-    out = []
-    step = 1 << 20
-    for lo in range(0, len(content), step):
+        return content, OK
+    out: list[bytes] = []
+    rest = content
+    while rest.strip(b"\0"):  # zero bytes may pad the end of the file
+        body = _gzip_body(rest)
+        if body is None:
+            return b"".join(out), TRUNCATED if len(rest) < 18 else CHECKSUM
+        # Raw decoding leaves the check of the trailer, and so its data, to us.
+        d, crc, size = zlib.decompressobj(wbits=-zlib.MAX_WBITS), 0, 0
+        at = body
         try:
-            out.append(d.decompress(content[lo:lo + step]))
+            while not d.eof and at < len(rest):
+                data = d.decompress(rest[at:at + (1 << 14)])
+                at += 1 << 14
+                out.append(data)
+                crc, size = zlib.crc32(data, crc), size + len(data)
         except zlib.error:
-            return b"".join(out)
-        if d.eof:
-            break
-    try:
-        out.append(d.flush())
-    except zlib.error:
-        pass
-    return b"".join(out)
+            return b"".join(out), CHECKSUM
+        end = min(at, len(rest)) - len(d.unused_data)
+        if not d.eof or len(rest) < end + 8:
+            return b"".join(out), TRUNCATED
+        if struct.unpack_from("<II", rest, end) != (crc, size & 0xFFFFFFFF):
+            return b"".join(out), CHECKSUM
+        rest = rest[end + 8:]
+    return b"".join(out), OK
+
+
+def _gzip_body(part: bytes) -> int | None:
+    """Where the packed data of a gzip part starts; None without a whole header."""
+    if len(part) < 10 or part[:3] != b"\x1f\x8b\x08":
+        return None
+    flags, at = part[3], 10
+    if flags & 4:  # an extra field with its length
+        at += 2 + int.from_bytes(part[10:12], "little")
+    for flag in (8, 16):  # a file name and a comment, each ended by a zero byte
+        if flags & flag:
+            at = part.find(b"\0", at) + 1
+            if not at:
+                return None
+    at += 2 if flags & 2 else 0
+    return at if at < len(part) else None
 
 
 def _u32_at(buf: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -144,8 +179,10 @@ def _frame_files(batches):
             split = cols["split"][i].as_py() if "split" in cols else None
             comp = cols["compression"][i].as_py() if "compression" in cols else None
             raw = cols["content"][i].as_py() or b""
-            content = decompress(raw, comp)
+            content, packing = unpack(raw, comp)
             starts, lengths, status, bad = frame(content)
+            if status == OK and packing != OK:
+                status, bad = packing, len(content)
             for lo in range(0, len(starts), OUTPUT_BATCH_ROWS):
                 s = starts[lo:lo + OUTPUT_BATCH_ROWS]
                 ln = lengths[lo:lo + OUTPUT_BATCH_ROWS]

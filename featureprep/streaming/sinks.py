@@ -29,7 +29,8 @@ def write_batch_once(df: DataFrame, table: str, batch_id: int) -> bool:
     """Write ``df`` as batch ``batch_id`` of ``table`` unless already committed."""
     if committed(table, batch_id):
         return False
-    df.write.mode("append").parquet(batch_path(table, batch_id))
+    # Overwriting drops files that a failed attempt moved here before it finished.
+    df.write.mode("overwrite").parquet(batch_path(table, batch_id))
     return True
 
 

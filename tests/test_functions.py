@@ -148,3 +148,19 @@ def test_streamed_framing_agrees_with_whole_file_framing():
                 final = item
         assert streamed == whole
         assert final == ("status", status, bad, len(whole))
+
+
+def test_gzip_parts_and_damage():
+    import gzip
+
+    from featureprep.sources.records import unpack
+
+    data = bytes(range(256)) * 300
+    one, two = gzip.compress(data), gzip.compress(b"more")
+    assert unpack(one + two, "gzip") == (data + b"more", "ok")
+    assert unpack(b"", "gzip") == (b"", "ok")
+    # Damage made for the test: a wrong trailer, a missing one, and a cut-off part.
+    wrong = one[:-8] + bytes(8)
+    assert unpack(wrong, "gzip") == (data, "checksum")
+    assert unpack(one[:-3], "gzip") == (data, "truncated")
+    assert unpack(one + two[:10], "gzip") == (data, "truncated")

@@ -3,7 +3,7 @@ import os
 import tempfile
 
 from featureprep.sources import files
-from featureprep.streaming import jobs
+from featureprep.streaming import jobs, sinks
 
 # Made-up arrivals: example 1 arrives twice (its re-delivery an hour later
 # and with the other label), example 2 twice in the same file.
@@ -41,3 +41,15 @@ def test_dedupe_and_counts_survive_restart(spark):
     vocab = {r["token"]: (r["frequency"], r["id"])
              for r in jobs.read_vocab_counts(spark, counts_out).collect()}
     assert vocab == {"a": (2, 1), "b": (2, 0), "c": (1, 2)}
+
+
+def test_replay_of_a_half_written_batch_adds_nothing(spark, tmp_path):
+    table = str(tmp_path / "table")
+    rows = spark.range(10)
+    # A made-up stop: the files are in place, the marker is not.
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        sinks.batch_path(table, 3))
+    assert not sinks.committed(table, 3)
+    assert sinks.write_batch_once(rows, table, 3)
+    assert not sinks.write_batch_once(rows, table, 3)
+    assert sinks.read_committed(spark, table, rows.schema).count() == 10
