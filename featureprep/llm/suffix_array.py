@@ -43,16 +43,19 @@ def _induce(order, text, wanted, heads):
 
     ``heads`` is the next free slot of each character's bucket.
     """
+    # The character of each wanted suffix; the others have one beyond all buckets.
+    char_of = np.where(wanted, text, len(heads)).astype(np.min_scalar_type(len(heads)))
     at, width = 0, 1024
     while at < len(order):
         stretch = order[at:at + width]
         source = np.flatnonzero(stretch > 0)
         before = stretch[source] - 1
-        fits = wanted[before]
+        chars = char_of[before]
+        fits = np.flatnonzero(chars != len(heads))
         source, before = source[fits], before[fits]
         done = len(stretch)
         if len(before):
-            by, chars, ranks = _grouped(text[before])
+            by, chars, ranks = _grouped(chars[fits])
             slots = heads[chars] + ranks
             before = before[by]
             first = int(slots.min()) - at
@@ -98,14 +101,24 @@ def _names(text, seeds, ordered):
 
 
 def _sort_by_doubling(text):
-    """Sort suffixes by their first 1, 2, 4, ... characters until all differ."""
+    """Sort suffixes by their first 1, 2, 4, ... characters until all differ.
+
+    Both ranks of a suffix and its start share one integer, because plain
+    sorting is several times faster than finding a sorting order.
+    """
     n, span = len(text), 1
-    rank = text.astype(np.int64)
+    bits = max(n, int(text.max()) + 2).bit_length()
+    if 3 * bits > 64:
+        raise ValueError("too long to be sorted directly")
+    shift, starts = np.uint64(bits), np.arange(n, dtype=np.uint64)
+    rank = text.astype(np.uint64)
     while True:
-        key = rank * (int(rank.max()) + 2)
-        key[:-span] += rank[span:] + 1
-        order = np.argsort(key, kind="stable")
-        rank[order] = np.append(0, np.cumsum(np.diff(key[order]) != 0))
+        key = rank << shift
+        key[:-span] += rank[span:] + np.uint64(1)
+        key = np.sort(key << shift | starts)
+        order = (key & np.uint64((1 << bits) - 1)).astype(np.int64)
+        key >>= shift
+        rank[order] = np.append(0, np.cumsum(key[1:] != key[:-1])).astype(np.uint64)
         if rank[order[-1]] == n - 1:
             return order
         span *= 2
@@ -141,7 +154,8 @@ def permuted_common_prefixes(text, order):
     """For each start, the suffix sorted before it and the length they share.
 
     Where the characters before both suffixes agree, the length is one less than
-    that of the start before, so only the other starts are compared.
+    that of the start before, so only the other starts are compared.  Characters
+    are below 65536, and the last one occurs nowhere else.
     """
     n = len(text)
     before = np.full(n, -1, np.int64)
@@ -149,13 +163,20 @@ def permuted_common_prefixes(text, order):
     starts = np.arange(n, dtype=np.int64)
     follows = (starts > 0) & (before > 0)
     follows[follows] = text[starts[follows] - 1] == text[before[follows] - 1]
+    # Four characters of 16 bits are compared at a time.
+    padded = np.append(text, np.zeros(3, text.dtype)).astype(np.uint64)
+    four = sum(padded[i:n + i] << np.uint64(16 * i) for i in range(4))
     shared = np.zeros(n, np.int64)
     open_ = np.flatnonzero(~follows & (before >= 0))
     offset = 0
     while len(open_):
-        open_ = open_[text[open_ + offset] == text[before[open_] + offset]]
-        shared[open_] += 1
-        offset += 1
+        differs = four[open_ + offset] ^ four[before[open_] + offset]
+        same = differs == 0
+        ended, differs = open_[~same], differs[~same]
+        shared[ended] = offset + sum((differs & np.uint64((1 << 16 * i) - 1)) == 0
+                                     for i in range(1, 4))
+        open_ = open_[same]
+        offset += 4
     anchor = np.maximum.accumulate(np.where(follows, 0, starts))
     return before, np.where(follows, shared[anchor] - (starts - anchor), shared)
 
