@@ -17,9 +17,9 @@ import zlib
 
 import numpy as np
 
-BLOCK_IDS = 8192
-GROUP_BLOCKS = 1024
-_SLOTS = 2048                      # remembered contexts per block and order
+BLOCK_IDS = 1024
+GROUP_BLOCKS = 4096
+_SLOTS = 512                       # remembered contexts per block and order
 _TOTAL_BITS, _SINGLE_BITS = 24, 20
 _TOTAL = 1 << _TOTAL_BITS
 # Share of the range by confidence, for the longer and the shorter context.
@@ -40,6 +40,8 @@ def _frequencies(ids) -> np.ndarray:
     counts = np.bincount(ids)
     used = np.flatnonzero(counts)
     scaled = np.zeros(len(counts), np.int64)
+    if len(counts) > 1 << 29:
+        raise ValueError("ids must be below 2 ** 29")
     room = (1 << _SINGLE_BITS) - len(used)
     if room < 0:
         raise ValueError(f"more than {1 << _SINGLE_BITS} different ids in one group")
@@ -52,8 +54,8 @@ class _Contexts:
     """The predictions of all blocks: an id times four plus its confidence."""
 
     def __init__(self, blocks: int):
-        self.long = np.zeros(blocks * _SLOTS, np.int64)
-        self.short = np.zeros(blocks * _SLOTS, np.int64)
+        self.long = np.zeros(blocks * _SLOTS, np.int32)
+        self.short = np.zeros(blocks * _SLOTS, np.int32)
         self.base = np.arange(blocks) * _SLOTS
         self.one = np.zeros(blocks, np.int64)
         self.two = np.zeros(blocks, np.int64)
@@ -62,16 +64,17 @@ class _Contexts:
         one, two, base = self.one[:n], self.two[:n], self.base[:n]
         self.at_long = base + ((one * 0x9E3779B1 + two * 0x85EBCA6B >> 15) & _SLOTS - 1)
         self.at_short = base + ((one * 0x9E3779B1 >> 15) & _SLOTS - 1)
-        self.from_long, self.from_short = self.long[self.at_long], self.short[self.at_short]
+        self.from_long, self.from_short = self.long.take(self.at_long), self.short.take(self.at_short)
         return self.from_long, self.from_short
 
     def learn(self, ids):
         n = len(ids)
+        fresh = (ids << 2).astype(np.int32)
         for table, at, entry in ((self.long, self.at_long, self.from_long),
                                  (self.short, self.at_short, self.from_short)):
-            hit, sure = entry >> 2 == ids, entry & 3
+            hit, sure = entry & ~3 == fresh, entry & 3
             # A miss costs confidence first, and then the place.
-            table[at] = np.where(hit, entry + (sure < 3), np.where(sure > 0, entry - 1, ids << 2))
+            table[at] = np.where(hit, entry + (sure < 3), np.where(sure > 0, entry - 1, fresh))
         self.two[:n], self.one[:n] = self.one[:n], ids
 
 
@@ -96,10 +99,10 @@ def encode_group(ids) -> bytes:
         n = blocks if step < tail else blocks - 1  # only the last block can be shorter
         now = columns[step, :n]
         by_long, by_short = contexts.predict(n)
-        long, short = _LONG[by_long & 3], _SHORT[by_short & 3]
+        long, short = _LONG.take(by_long & 3), _SHORT.take(by_short & 3)
         single = _U(_TOTAL) - long - short
-        begin = single * starts[now] >> _U(_SINGLE_BITS)
-        size = (single * ends[now] >> _U(_SINGLE_BITS)) - begin
+        begin = single * starts.take(now) >> _U(_SINGLE_BITS)
+        size = (single * ends.take(now) >> _U(_SINGLE_BITS)) - begin
         hit = by_short >> 2 == now
         begin, size = np.where(hit, single, begin), np.where(hit, short, size)
         hit = by_long >> 2 == now
@@ -152,14 +155,14 @@ def decode_group(read) -> np.ndarray:
     for step in range(min(BLOCK_IDS, count)):
         n = blocks if step < tail else blocks - 1
         by_long, by_short = contexts.predict(n)
-        long, short = _LONG[by_long & 3], _SHORT[by_short & 3]
+        long, short = _LONG.take(by_long & 3), _SHORT.take(by_short & 3)
         single = _U(_TOTAL) - long - short
         unit = span[:n] >> _U(_TOTAL_BITS)
         at = np.minimum(code[:n] // unit, _U(_TOTAL - 1))
         plain = ((np.minimum(at, single - _U(1)) + _U(1) << _U(_SINGLE_BITS)) - _U(1)) // single
-        now = id_at[plain.astype(np.int64)]
-        begin = single * starts[now] >> _U(_SINGLE_BITS)
-        size = (single * ends[now] >> _U(_SINGLE_BITS)) - begin
+        now = id_at.take(plain.astype(np.int64))
+        begin = single * starts.take(now) >> _U(_SINGLE_BITS)
+        size = (single * ends.take(now) >> _U(_SINGLE_BITS)) - begin
         hit = at >= single
         now = np.where(hit, by_short >> 2, now)
         begin, size = np.where(hit, single, begin), np.where(hit, short, size)
