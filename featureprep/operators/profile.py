@@ -177,20 +177,15 @@ def string_summary(df: DataFrame, features: Sequence[str]) -> DataFrame:
 def top_values(df: DataFrame, features: Sequence[str], k: int = 20) -> DataFrame:
     """The ``k`` most frequent values per feature, ties by value bytes descending.
 
-    Each feature's top ``k`` is a distributed top-k (every task keeps its
-    best ``k``), so the final ranking window sees at most ``k`` rows per
-    feature.
+    Spark keeps the best ``k`` of each feature in every task before the
+    shuffle, so the ranking window sees few rows.
     """
     values = pooled_strings(df, features).filter(F.col("value").isNotNull())
     counts = values.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("count"))
     order = [F.col("count").desc(), F.col("value").desc()]
-    best = None
-    for f in features:
-        part = counts.filter(F.col("feature") == F.lit(f)).orderBy(*order).limit(k)
-        best = part if best is None else best.unionByName(part)
     w = Window.partitionBy("feature").orderBy(*order)
-    return best.select("feature", F.row_number().over(w).cast("int").alias("rank"),
-                       "value", "count")
+    return (counts.select("feature", F.row_number().over(w).alias("rank"), "value", "count")
+            .filter(F.col("rank") <= F.lit(k)))
 
 
 def small_domains(df: DataFrame, features: Sequence[str], limit: int = 100) -> DataFrame:
@@ -199,7 +194,12 @@ def small_domains(df: DataFrame, features: Sequence[str], limit: int = 100) -> D
     Distinct values are counted per feature first; only features under the
     limit have their values gathered, so a gathered list never exceeds it.
     """
-    values = pooled_strings(df, features).filter(F.col("value").isNotNull()).distinct()
+    return domains_of(pooled_strings(df, features), limit)
+
+
+def domains_of(values: DataFrame, limit: int) -> DataFrame:
+    """:func:`small_domains` of ``(feature, value)`` rows."""
+    values = values.filter(F.col("value").isNotNull()).distinct()
     sizes = values.groupBy("feature").agg(F.count(F.lit(1)).alias("n"))
     small = sizes.filter(F.col("n") <= F.lit(limit)).select("feature")
     return (values.join(F.broadcast(small), "feature")

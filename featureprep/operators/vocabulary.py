@@ -37,9 +37,11 @@ from featureprep.sources import files
 # one task merges them).  Larger cuts use the distributed row index.
 TOP_K_MERGE_LIMIT = 200_000
 
-# Largest vocabulary (all features together) broadcast to every task for the
-# in-task Arrow lookup.  Above it, encoding explodes, joins and regroups.
+# Largest vocabulary (all features together), in tokens and in bytes of tokens,
+# broadcast to every task for the in-task Arrow lookup.  Above either, encoding
+# explodes, joins and regroups.
 BROADCAST_VOCAB_LIMIT = 2_000_000
+BROADCAST_VOCAB_BYTES = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -108,7 +110,7 @@ def rank_vocabulary(counts: DataFrame, features: Sequence[str], *,
 
 
 VOCAB_SCHEMA = T.StructType([
-    T.StructField("feature", T.StringType()), T.StructField("token", T.StringType()),
+    T.StructField("feature", T.StringType()), T.StructField("token", T.BinaryType()),
     T.StructField("frequency", T.LongType()), T.StructField("id", T.LongType())])
 
 
@@ -122,14 +124,17 @@ def collect_top_k(counts: DataFrame, features: Sequence[str], top_k: int,
                   frequency_threshold: int | None = None) -> list:
     """Ranked rows of every feature's top ``top_k`` tokens, fetched once.
 
+    Tokens are fetched as bytes, because text that is not valid UTF-8 would be altered.
+
     The result is bounded by ``top_k`` per feature; it feeds the model's
     sizes, its broadcast lookup and its small vocabulary table.
     """
     # Several features read the counts once each; cache them for the fetch.
     cached = counts.persist() if len(features) > 1 else counts
     try:
-        return rank_vocabulary(cached, features, top_k=top_k,
-                               frequency_threshold=frequency_threshold).collect()
+        ranked = rank_vocabulary(cached, features, top_k=top_k,
+                                 frequency_threshold=frequency_threshold)
+        return ranked.withColumn("token", F.col("token").cast("binary")).collect()
     finally:
         if cached is not counts:
             cached.unpersist()
@@ -147,13 +152,13 @@ def fit_vocabularies(df: DataFrame, features: Sequence[str],
 # Applying a vocabulary
 # --------------------------------------------------------------------------
 
-def oov_id_of(token: str | None, size: int, num_oov_buckets: int) -> int:
+def oov_id_of(token: bytes | None, size: int, num_oov_buckets: int) -> int:
     """Id of a token that is not in a vocabulary of ``size`` tokens."""
     if num_oov_buckets <= 0:
         return -1
     if num_oov_buckets == 1 or token is None:
         return size
-    return size + fingerprint64(token.encode("utf-8")) % num_oov_buckets
+    return size + fingerprint64(token) % num_oov_buckets
 
 
 def _encode_list_array(arr, tokens, ids, size: int, num_oov_buckets: int, numeric: bool):
@@ -164,6 +169,7 @@ def _encode_list_array(arr, tokens, ids, size: int, num_oov_buckets: int, numeri
     values = arr.values
     if numeric:
         values = pc.cast(values, pa.string())
+    values = pc.cast(values, pa.binary())
     idx = pc.index_in(values, value_set=tokens)
     found = pc.take(ids, idx)
     if num_oov_buckets > 1:
@@ -186,7 +192,7 @@ def _arrow_encoder(lookup, columns: Mapping[str, str], numeric: set[str],
 
         tables = {}
         for feature, (toks, idv, size) in lookup.value.items():
-            tables[feature] = (pa.array(toks, pa.string()), pa.array(idv, pa.int64()), size)
+            tables[feature] = (pa.array(toks, pa.binary()), pa.array(idv, pa.int64()), size)
         arrow_schema = None
         for rb in batches:
             arrays = []
@@ -219,26 +225,35 @@ def encode_lists(df: DataFrame, vocabulary: DataFrame, columns: Mapping[str, str
     ``vocabulary`` is ``(feature, token, id)``; ``sizes`` the token count of
     each feature's vocabulary.  Other columns pass through in place.
     """
-    total = sum(sizes.get(f, 0) for f in set(columns.values()))
-    if total <= BROADCAST_VOCAB_LIMIT:
+    wanted = set(columns.values())
+    if (sum(sizes.get(f, 0) for f in wanted) <= BROADCAST_VOCAB_LIMIT
+            and _token_bytes(vocabulary, wanted, rows) <= BROADCAST_VOCAB_BYTES):
         return _encode_by_broadcast(df, vocabulary, columns, sizes, num_oov_buckets, rows)
     return _encode_by_join(df, vocabulary, columns, sizes, num_oov_buckets)
 
 
+def _token_bytes(vocabulary: DataFrame, wanted: set[str], rows: list | None) -> int:
+    if rows is not None:
+        return sum(len(r["token"]) for r in rows if r["feature"] in wanted)
+    found = vocabulary.filter(F.col("feature").isin(sorted(wanted))).agg(
+        F.sum(F.octet_length("token")))
+    return found.first()[0] or 0
+
+
 def _encode_by_broadcast(df, vocabulary, columns, sizes, num_oov_buckets, rows=None):
     spark = df.sparkSession
     ensure_package(spark)
     wanted = sorted(set(columns.values()))
     if rows is None:
         rows = (vocabulary.filter(F.col("feature").isin(wanted))
-                .select("feature", "token", "id").collect())
+                .select("feature", F.col("token").cast("binary").alias("token"), "id").collect())
     lookup: dict[str, tuple[list, list, int]] = {f: ([], [], int(sizes.get(f, 0)))
                                                   for f in wanted}
     for r in rows:
         if r["feature"] not in lookup:
             continue
         toks, idv, _ = lookup[r["feature"]]
-        toks.append(r["token"])
+        toks.append(bytes(r["token"]))
         idv.append(int(r["id"]))
     bc = spark.sparkContext.broadcast(lookup)
     prepared = df
@@ -268,7 +283,7 @@ def _oov_bucket_udf(num_oov_buckets: int):
             if t is None:
                 return 0
             if t not in cache:
-                cache[t] = fingerprint64(t.encode("utf-8")) % num_oov_buckets
+                cache[t] = fingerprint64(t) % num_oov_buckets
             return cache[t]
         return tokens.map(one).astype("int64")
     return bucket
@@ -295,7 +310,8 @@ def _encode_by_join(df, vocabulary, columns, sizes, num_oov_buckets):
         elif num_oov_buckets == 1:
             oov = F.lit(size).cast("bigint")
         else:
-            oov = F.lit(size).cast("bigint") + _oov_bucket_udf(num_oov_buckets)(F.col("token"))
+            oov = F.lit(size).cast("bigint") + _oov_bucket_udf(num_oov_buckets)(
+                F.col("token").cast("binary"))
         ids = joined.select("_fp_row", "_fp_pos", F.coalesce(F.col("id"), oov).alias("_fp_id"))
         lists = ids.groupBy("_fp_row").agg(
             F.array_sort(F.collect_list(F.struct("_fp_pos", "_fp_id"))).alias("_fp_pairs"))
@@ -304,8 +320,8 @@ def _encode_by_join(df, vocabulary, columns, sizes, num_oov_buckets):
         result = result.join(lists, on="_fp_row", how="left")
         result = result.withColumn(
             name,
-            F.when(F.col(name).isNull(), F.lit(None).cast("array<bigint>"))
-            .when(F.size(F.col(name)) == 0, F.array().cast("array<bigint>"))
+            F.when(tokens.isNull(), F.lit(None).cast("array<bigint>"))
+            .when(F.size(tokens) == 0, F.array().cast("array<bigint>"))
             .otherwise(F.col("_fp_ids"))).drop("_fp_ids")
     return result.select(*df.columns)
 
@@ -412,12 +428,13 @@ class VocabularyEncoder:
 
 def model_from_rows(spark: SparkSession, rows: list, features: Sequence[str],
                     params: VocabularyParams) -> VocabularyModel:
-    """A model from fetched ``(feature, token, frequency, id)`` rows."""
-    data = [(r["feature"], r["token"], r["frequency"], r["id"]) for r in rows]
+    """A model from fetched ``(feature, token, frequency, id)`` rows, tokens as bytes."""
+    data = [(r["feature"], bytes(r["token"]), r["frequency"], r["id"]) for r in rows]
     sizes = {f: 0 for f in features}
     for feature, *_ in data:
         sizes[feature] = sizes.get(feature, 0) + 1
-    table = spark.createDataFrame(data, VOCAB_SCHEMA)
+    table = spark.createDataFrame(data, VOCAB_SCHEMA).withColumn(
+        "token", F.col("token").cast("string"))
     return VocabularyModel(vocabulary=table, features=list(features), params=params,
                            sizes=sizes, rows=rows)
 

@@ -9,9 +9,9 @@ Output layout under ``output_dir``::
     transform_output/LATEST       name of the current version
     quarantine/                   files and records that could not be used
 
-Every stage can be rerun on the same folder: a saved schema is reused, shard
-names depend only on the shard count, so a rerun replaces every shard of an
-earlier, stopped run, and a transform save never touches the schema file.
+Every stage can be rerun on the same folder: a saved schema is reused, a split's
+new shards replace all earlier ones, whatever their number, and a transform save
+never touches the schema file.
 """
 
 from __future__ import annotations
@@ -57,13 +57,49 @@ def load_schema(output_dir: str) -> list[dict] | None:
 
 def inferred_schema_rows(train: DataFrame, features: Sequence[str]) -> list[dict]:
     """Schema rows inferred from training statistics (one per feature)."""
-    rows = profile.infer_schema(train, features).collect()
+    return declared_rows(profile.infer_schema(train, features).collect())
+
+
+def declared_rows(inferred: Sequence) -> list[dict]:
+    """Rows of :func:`profile.infer_schema` in the form of a declared schema."""
     return [{"feature": r["feature"], "kind": r["kind"],
              "min_fraction": float(r["presence_fraction"]),
              "min_count": int(r["min_count"]) if r["min_count"] is not None else 0,
              "max_count": int(r["max_count"]) if r["max_count"] is not None else None,
              "domain": list(r["domain"]) if r["domain"] is not None else None}
-            for r in rows]
+            for r in inferred]
+
+
+def record_schema_rows(files_df: DataFrame, domain_limit: int = 100) -> list[dict]:
+    """Schema rows inferred from the training files of a file listing.
+
+    A feature stored with several kinds gets the one that most records use, and
+    one without any values is taken as bytes.
+    """
+    train = files_df.filter(F.col("split") == "train")
+    records = rec.records_of(rec.frame_record_files(rec.distinct_files(train)))
+    found = rec.example_features(records)
+    total = records.count()
+    # One row per feature and kind reaches the Spark driver.
+    seen: dict[str, list] = {}
+    for r in found.groupBy("feature", "kind").agg(
+            F.count(F.lit(1)).alias("n"), F.min("n_values").alias("low"),
+            F.max("n_values").alias("high")).collect():
+        seen.setdefault(r["feature"], []).append(r)
+    values = found.select("feature", F.explode(
+        F.col("bytes_values").cast("array<string>")).alias("value"))
+    domains = {r["feature"]: list(r["domain"])
+               for r in profile.domains_of(values, domain_limit).collect()}
+    out = []
+    for feature, kinds in sorted(seen.items()):
+        most = max(kinds, key=lambda r: (r["kind"] is not None, r["n"], r["kind"] or ""))
+        kind = most["kind"] or example_proto.BYTES
+        out.append({"feature": feature, "kind": kind,
+                    "min_fraction": sum(r["n"] for r in kinds) / total,
+                    "min_count": min(r["low"] for r in kinds),
+                    "max_count": max(r["high"] for r in kinds),
+                    "domain": domains.get(feature) if kind == example_proto.BYTES else None})
+    return out
 
 
 def resolve_schema(output_dir: str, explicit: Sequence[dict] | None = None,
@@ -119,9 +155,8 @@ def _oov_test(size: int, buckets: int):
 def write_split(encoded: DataFrame, path: str, num_shards: int | None = None) -> None:
     """Encode rows as Examples and write them as record shards.
 
-    By default every partition becomes one shard, with no shuffle; the count
-    is fixed by the input, so a rerun over the same input replaces every
-    shard by name.  ``num_shards`` deals rows into exactly that many shards.
+    By default every partition becomes one shard, with no shuffle.  A rerun
+    replaces all earlier shards.  ``num_shards`` deals rows into exactly that many shards.
     """
     write_tfrecords(rec.encode_examples(encoded), path, num_shards=num_shards)
 
@@ -185,10 +220,14 @@ def vocab_transform_job(files_df: DataFrame, output_dir: str, *,
                         num_shards: int | None = None) -> DataFrame:
     """Fit vocabularies on the training files and write both splits encoded.
 
+    Without an explicit or saved schema, the training files decide it.
+
     Files and records that cannot be used are written to ``quarantine/``
     with their reason; evaluation files never reach the vocabulary.  Returns
     the encoded rows as written.
     """
+    if explicit_schema is None and load_schema(output_dir) is None:
+        explicit_schema = record_schema_rows(files_df)
     schema_rows = resolve_schema(output_dir, explicit_schema)
     accepted, failed, rejected = parse_record_files(files_df, schema_rows)
     quarantine = files.join(output_dir, "quarantine")

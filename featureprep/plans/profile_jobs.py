@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from featureprep.functions.tokens import epoch_micros
 from featureprep.operators import profile
+from featureprep.plans import pipeline
+from featureprep.session import work_dir
 from featureprep.sources.tables import read_table
 
 # Feature sets of the example tables, by role.
@@ -51,10 +53,16 @@ def profile_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kind, presence, value-count bounds and small domain of every feature."""
+    """Kind, presence, value-count bounds and small domain of every feature.
+
+    The schema, one row per feature, is also saved where later runs look for it.
+    """
     train = _train(spark, data_dir)
     features = [c for c in train.columns if c not in NON_FEATURES]
-    return profile.infer_schema(train, features)
+    inferred = profile.infer_schema(train, features)
+    rows = inferred.collect()
+    pipeline.save_schema(pipeline.declared_rows(rows), work_dir(spark, "infer_schema"))
+    return spark.createDataFrame(rows, inferred.schema)
 
 
 def read_schema_rows(spark: SparkSession, data_dir: str) -> list[dict]:

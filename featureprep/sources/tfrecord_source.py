@@ -8,15 +8,19 @@ number of files.  A corrupt or truncated file fails the read unless the option
 
 Writing: the input must have a binary ``payload`` column.  Each task frames
 its rows into a shard under ``<path>/_temporary/<job>/``; the job commit moves
-the shards to ``<path>/data-NNNNN-of-NNNNN.tfrecords`` and removes its own
-temporary folder, and an abort removes only the temporary folder.  Readers
-therefore never see a partial shard, and a rerun with the same shard count
-replaces every shard by name.
+the shards into ``<path>`` and removes its own temporary folder, and an abort
+removes only the temporary folder, so readers never see a partial shard.
+
+Mode ``overwrite`` names the shards ``data-NNNNN-of-NNNNN.tfrecords``.  If shards of
+an earlier run with another count remain beside them, the new ones are listed in
+``<path>/_shards.json``.  The reader follows that list, so the others no longer
+belong to the folder; they are not deleted.  Mode ``append`` adds shards under names of their own.
 """
 
 from __future__ import annotations
 
 import fnmatch
+import json
 import posixpath
 import uuid
 from dataclasses import dataclass
@@ -34,6 +38,13 @@ from featureprep.session import ensure_package
 from featureprep.sources import files
 
 READ_SCHEMA = "path string, record_index bigint, payload binary"
+SHARD_LIST = "_shards.json"
+
+
+def _listed_shards(path: str) -> list[str] | None:
+    """Names of the shards that belong to a folder; None where all files do."""
+    listing = files.join(path, SHARD_LIST)
+    return json.loads(files.read_bytes(listing)) if files.exists(listing) else None
 
 
 def _list_record_files(path: str) -> list[str]:
@@ -45,6 +56,10 @@ def _list_record_files(path: str) -> list[str]:
         return [path]
     if info.type == pafs.FileType.Directory:
         found = files.list_files(path)
+        listed = _listed_shards(path)
+        if listed is not None:
+            folder = posixpath.dirname(found[0])
+            return [posixpath.join(folder, name) for name in listed]
     else:
         parent, pattern = posixpath.split(p)
         found = [f for f in files.list_files(parent) if fnmatch.fnmatch(posixpath.basename(f),
@@ -101,8 +116,9 @@ class ShardMessage(WriterCommitMessage):
 
 
 class TFRecordWriter(DataSourceArrowWriter):
-    def __init__(self, options):
+    def __init__(self, options, overwrite: bool):
         self.path = options["path"]
+        self.overwrite = overwrite
         self.job = options.get("job_id") or uuid.uuid4().hex
         # Created on the driver before any task runs: remember whether this job
         # makes the temporary parent folder, so only then may it remove it.
@@ -132,9 +148,16 @@ class TFRecordWriter(DataSourceArrowWriter):
 
     def commit(self, messages):
         done = sorted((m for m in messages if m is not None), key=lambda m: m.partition)
-        total = len(done)
-        for i, m in enumerate(done):
-            files.move(m.temp_path, files.join(self.path, f"data-{i:05d}-of-{total:05d}.tfrecords"))
+        prefix = "data" if self.overwrite else f"data-{self.job}"
+        names = [f"{prefix}-{i:05d}-of-{len(done):05d}.tfrecords" for i in range(len(done))]
+        for m, name in zip(done, names):
+            files.move(m.temp_path, files.join(self.path, name))
+        listed = _listed_shards(self.path)
+        if self.overwrite:
+            present = map(posixpath.basename, _list_record_files(self.path))
+            listed = [] if listed is not None or set(present) - set(names) else None
+        if listed is not None:
+            files.write_text_atomic(files.join(self.path, SHARD_LIST), json.dumps(listed + names))
         self._drop_temp()
 
     def abort(self, messages):
@@ -161,7 +184,7 @@ class TFRecordDataSource(DataSource):
         return TFRecordReader(self.options)
 
     def writer(self, schema, overwrite):
-        return TFRecordWriter(self.options)
+        return TFRecordWriter(self.options, overwrite)
 
 
 _REGISTERED: set[str] = set()
@@ -177,16 +200,17 @@ def register(spark: SparkSession) -> None:
 
 
 def write_tfrecords(payloads: DataFrame, path: str, num_shards: int | None = None) -> None:
-    """Write the ``payload`` column as framed shards under ``path``.
+    """Write the ``payload`` column as framed shards, the whole content of ``path``.
 
-    With ``num_shards`` the rows are spread evenly over exactly that many
-    shards first (a round-robin shuffle), so reruns produce the same names.
+    Shards that an earlier run left there no longer count.  With ``num_shards``
+    the rows are spread evenly over exactly that many shards first (a
+    round-robin shuffle).
     """
     register(payloads.sparkSession)
     df = payloads.select("payload")
     if num_shards:
         df = df.repartition(num_shards)
-    df.write.format("tfrecord").mode("append").save(path)
+    df.write.format("tfrecord").mode("overwrite").save(path)
 
 
 def read_tfrecords(spark: SparkSession, path: str, on_corrupt: str = "error") -> DataFrame:

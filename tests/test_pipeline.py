@@ -47,3 +47,18 @@ def test_preprocessing_counts_add_up(spark, sf_dir):
     for feature, r in rates.items():
         assert counts[("eval", feature)]["n_tokens"] == r["n_tokens"]
         assert counts[("eval", feature)]["n_oov"] == r["n_oov"]
+
+
+def test_record_files_decide_a_missing_schema(spark, sf_dir):
+    out = tempfile.mkdtemp(prefix="fp-test-")
+    listing = read_table(spark, sf_dir, "record_files")
+    params = pipeline_jobs.PREPROCESSING_PARAMS
+    pipeline.vocab_transform_job(listing, out, explicit_schema=None, params=params)
+    found = pipeline.load_schema(out)
+    declared = {r["feature"]: r["kind"] for r in read_schema_rows(spark, sf_dir)}
+    kinds = {r["feature"]: r["kind"] for r in found}
+    assert {f: kinds.get(f) for f in declared} == declared
+    rows = pipeline.read_encoded_splits(spark, out, found).count()
+    pipeline.vocab_transform_job(listing, out, explicit_schema=None, params=params, num_shards=3)
+    assert pipeline.load_schema(out) == found
+    assert pipeline.read_encoded_splits(spark, out, found).count() == rows > 0

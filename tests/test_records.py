@@ -74,3 +74,20 @@ def test_write_read_round_trip(spark):
                                    * 1_000_000)]
     assert by_key[2]["f"] == [] and by_key[2]["s"] is None and by_key[2]["t"] == []
     assert by_key[3]["f"] is None and by_key[3]["s"] == [b""] and by_key[3]["ts"] == [0]
+
+
+def test_rerun_replaces_all_shards_and_append_adds(spark):
+    def numbers(path):
+        back = rec.decode_examples(read_tfrecords(spark, path), [("id", "int")], keep=("path",))
+        return sorted(r["id"][0] for r in back.collect())
+
+    out = tempfile.mkdtemp(prefix="fp-test-")
+    rows = rec.encode_examples(spark.range(20))
+    write_tfrecords(rows, out, num_shards=5)
+    write_tfrecords(rows, out, num_shards=2)
+    assert numbers(out) == list(range(20))
+    write_tfrecords(rows, out, num_shards=3)
+    assert numbers(out) == list(range(20))
+    for _ in range(2):
+        rec.encode_examples(spark.range(20, 23)).write.format("tfrecord").mode("append").save(out)
+    assert numbers(out) == sorted([*range(20), *range(20, 23), *range(20, 23)])

@@ -114,3 +114,18 @@ def test_running_sum_kernel_carries_across_batches():
             expected.append(run)
             run += w or 0
         assert got == expected
+
+
+@pytest.mark.parametrize("top_k", [None, 3])
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_odd_tokens_encode_alike_at_every_size(spark, monkeypatch, broadcast, top_k):
+    # Two made-up tokens that are not valid UTF-8, and a feature with one value per row.
+    if not broadcast:
+        monkeypatch.setattr(V, "BROADCAST_VOCAB_BYTES", -1)
+    rows = [(1, [b"\xff", b"\xff", b"\xfe"], "x"), (2, [b"\xff", b"\xfe", b"a"], "x"),
+            (3, [], "y"), (4, None, None)]
+    df = spark.createDataFrame(rows, "id long, raw array<binary>, one string").select(
+        "id", F.col("raw").cast("array<string>").alias("tokens"), "one")
+    model = V.VocabularyEncoder(["tokens", "one"], V.VocabularyParams(top_k=top_k)).fit(df)
+    got = {r["id"]: (r["tokens"], r["one"]) for r in model.transform(df).collect()}
+    assert got == {1: ([0, 0, 1], [0]), 2: ([0, 1, 2], [0]), 3: ([], [1]), 4: (None, None)}
