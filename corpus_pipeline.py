@@ -22,6 +22,17 @@ from featureprep.session import work_dir
 from featureprep.sources.tables import read_table
 
 
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Add ``_row``, a number of its own for each row, and ``_key``, which sorts by document id.
+
+    Document ids may be null or repeated.  The rows are written once, because the
+    numbers could differ each time they are computed.
+    """
+    path = work_dir(spark, "keyed-documents")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path + "/rows")
+    return spark.read.parquet(path + "/rows").withColumn("_key", F.struct("doc_id", "_row"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a recognisable language.
 
@@ -36,17 +47,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of equal texts."""
-    groups = exact_dedup.group_equal_texts(docs)
-    return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(
+    keyed = with_row_keys(spark, docs)
+    groups = exact_dedup.group_equal_texts(keyed, id_col="_key")
+    return keyed.join(groups.where("not kept").select("_key._row"), "_row", "left_anti").select(
         *docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of nearly equal fingerprints."""
-    groups = simhash_dedup.group_near_texts(docs, shingle=corpus_jobs.SHINGLE_WORDS,
-                                            max_bits=corpus_jobs.MAX_BITS)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id",
-                     "left_anti").select(*docs.columns)
+    keyed = with_row_keys(spark, docs)
+    groups = simhash_dedup.group_near_texts(keyed, shingle=corpus_jobs.SHINGLE_WORDS,
+                                            max_bits=corpus_jobs.MAX_BITS, id_col="_key")
+    copies = groups.where("_key._row != component_id._row").select("_key._row")
+    return keyed.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -54,11 +67,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
     Where a cut splits a character, a replacement character stands for the rest of it.
     """
-    cleaned = passage_dedup.remove_repeated_passages(docs, length=corpus_jobs.PASSAGE_BYTES)
+    others = [c for c in docs.columns if c not in ("text", "n_chars")]
+    keyed = with_row_keys(spark, docs).withColumn("_others", F.struct(*others))
+    cleaned = passage_dedup.remove_repeated_passages(keyed, length=corpus_jobs.PASSAGE_BYTES,
+                                                     id_col="_row", carried="_others")
     text = F.make_valid_utf8(F.col("rest").cast("string"))
-    return (docs.drop("text", "n_chars").join(cleaned.select("doc_id", text.alias("text")), "doc_id")
-            .where("text != ''").withColumn("n_chars", F.length("text").cast("bigint"))
-            .select(*docs.columns))
+    return (cleaned.select("_others.*", text.alias("text")).where("text != ''")
+            .withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -239,14 +239,15 @@ def repeated_passages(docs: DataFrame, length: int) -> DataFrame:
 
 
 def remove_repeated_passages(docs: DataFrame, *, length: int = 200, id_col: str = "doc_id",
-                             text_col: str = "text") -> DataFrame:
+                             text_col: str = "text", carried: str | None = None) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that repeats.
 
     All occurrences go, the first one included; overlapping ones count, and
     strings are judged on the input.  Returns one row per input row: ``id_col``
     (bigint), ``n_bytes``, ``removed`` (the removed stretches as ``start`` and
     ``end``, in order, never touching) and ``rest`` (binary), the other bytes.
-    Cutting can split a character, so ``rest`` need not be valid UTF-8.
+    Cutting can split a character, so ``rest`` need not be valid UTF-8.  The
+    column named by ``carried`` comes along unchanged, which saves a join.
 
     Null texts count as empty; texts shorter than ``length`` stay whole.  Ids
     are expected to be unique; a row that repeats another one is a copy of it,
@@ -255,12 +256,14 @@ def remove_repeated_passages(docs: DataFrame, *, length: int = 200, id_col: str
     if length < 2 * GROUP:
         raise ValueError(f"length must be at least {2 * GROUP}")
     ensure_package(docs.sparkSession)
+    more = [F.col(carried).alias("carried")] if carried else []
     plain = docs.select(F.col(id_col).cast("bigint").alias("id"),
-                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+                        F.coalesce(F.col(text_col), F.lit("")).alias("text"), *more)
     found = repeated_passages(plain, length).groupBy("id").agg(
         F.collect_list(F.struct("from", "to")).alias("found"))
     schema = StructType.fromDDL(f"`{id_col}` bigint, n_bytes bigint, "
                                 "removed array<struct<start: bigint, end: bigint>>, rest binary")
+    result = StructType([*schema, *([docs.schema[carried]] if carried else [])])
 
     def run(batches):
         import numpy as np
@@ -289,6 +292,8 @@ def remove_repeated_passages(docs: DataFrame, *, length: int = 200, id_col: str
                 spans.append([{"start": a, "end": b} for a, b in removed])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), *(pa.array(v, f.type) for v, f in
-                                       zip((sizes, spans, rests), list(out)[1:]))], schema=out)
+                                       zip((sizes, spans, rests), list(out)[1:])),
+                 *batch.columns[3:]], result.names)
 
-    return plain.join(found, "id", "left").select("id", "text", "found").mapInArrow(run, schema)
+    return plain.join(found, "id", "left").select(
+        "id", "text", "found", *["carried"] * len(more)).mapInArrow(run, result)
