@@ -37,10 +37,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Drop documents without a recognisable language.
 
     These are null texts and texts without letters.  The model is fitted on the
-    labelled documents of this input.
+    labelled documents of this input.  Without any, no language can be told from
+    another, and every text with a letter stays.
     """
     pieces = language_id.read_pieces(corpus_jobs.tokenizer_file("piece_bpe_32k.model"))
     model = language_id.train(docs, pieces)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify(docs, model, language_col="_language", score_col="_score")
     return found.where(F.col("_language") != language_id.UNDETERMINED).select(*docs.columns)
 

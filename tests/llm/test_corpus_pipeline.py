@@ -30,3 +30,9 @@ def test_passages_are_cut_from_rows_with_null_and_repeated_ids(spark):
     rows = [(None, "1" + passage), (None, "2"), (3, "3" + passage), (3, "4"), (5, None)]
     found = corpus_pipeline.cut_repeated_passages(spark, docs_of(spark, rows), "")
     assert left(found) == sorted([(None, "1"), (None, "2"), (3, "3"), (3, "4")], key=str)
+
+
+def test_texts_with_letters_stay_without_labels(spark):
+    rows = [(1, "some words"), (2, "12 ."), (3, None), (4, ""), (None, "1 é\n"), (6, "漢")]
+    found = corpus_pipeline.keep_known_languages(spark, docs_of(spark, rows), "")
+    assert left(found) == sorted([(1, "some words"), (None, "1 é\n"), (6, "漢")], key=str)
