@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
+import re
+
 from featureprep.llm.texts import held_in_process
 
 # Remembered parts per Python process; beyond it the memory starts anew.
 CACHE_PARTS = 1_000_000
 _SIGNS = frozenset(",.")
+# Python takes these four for white space, tokenizers encode them.
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
+_PARTS = re.compile(rf"[\S{_SEPARATORS}]+")
+
+
+def split_parts(text: str) -> list[str]:
+    """The parts of a text between what tokenizers take for white space."""
+    if any(c in text for c in _SEPARATORS):
+        return _PARTS.findall(text)
+    return text.split()
 
 
 class WordEncoder:
@@ -37,7 +49,7 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         # Lower case is what the tokenizer makes of it, for ASCII letters at least.
-        split = [(t.lower() if t.isascii() else t).split() for t in texts]
+        split = [split_parts(t.lower() if t.isascii() else t) for t in texts]
         seen = self._seen
         new = {p for parts in split for p in parts if p not in seen}
         if len(seen) + len(new) > CACHE_PARTS:

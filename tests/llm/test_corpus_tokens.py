@@ -21,7 +21,7 @@ from featureprep.llm.byte_pair import PIECE_PATTERN, read_rank_file
 from featureprep.session import work_dir
 
 PARTS = [" ", "  ", "\n", "\t", "\x85", "\xa0", "　", "don't", "The", "é", "漢字", "'s", "12",
-         "½", "<|endoftext|>", "́", "🙂", "x" * 70, "İ,", "end.", "Σ"]
+         "½", "<|endoftext|>", "́", "🙂", "x" * 70, "İ,", "end.", "Σ", "\x1c", "\x1d", "\x1e", "\x1f"]
 
 
 def tokenizer(name):
