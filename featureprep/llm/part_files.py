@@ -18,10 +18,13 @@ from featureprep.sources import files
 LIST = "_files.json"
 
 
-def write_parts(rows: DataFrame, path: str, suffix: str, write: Callable) -> None:
+def write_parts(rows: DataFrame, path: str, suffix: str, write: Callable,
+                beside: str | None = None) -> None:
     """Write each partition with ``write(batches, stream) -> count``.
 
     ``path`` must be new or hold no finished list.  Partitions keep their order.
+    With ``beside``, ``write`` also returns the bytes of a second file, whose name
+    is that of the first and this suffix.
     """
     ensure_package(rows.sparkSession)
     if files.exists(files.join(path, LIST)):
@@ -37,6 +40,9 @@ def write_parts(rows: DataFrame, path: str, suffix: str, write: Callable) -> Non
         system, target = files.resolve(files.join(path, name))
         with system.open_output_stream(target, compression=None) as stream:
             count = write(batches, stream)
+        if beside:
+            count, more = count
+            files.write_bytes(files.join(path, name + beside), more)
         yield pa.RecordBatch.from_pydict(
             {"part": [context.partitionId()], "name": [name], "count": [count]})
 

@@ -196,3 +196,42 @@ def test_damage_is_located(spark):
     assert fixity.find_damage(none, none).count() == 0
     lost = fixity.find_damage(one, one.where("record < 58"))
     assert {(r["record"], r["damage"]) for r in lost.collect()} == {(58, "missing"), (59, "missing")}
+
+
+def test_sound_records_are_found_around_damaged_bytes():
+    import gzip
+    import io
+
+    class Stream(io.BytesIO):
+        def size(self):
+            return len(self.getvalue())
+
+    # Records and their damage are made up for the test; two records are equal.
+    records = [fixity.record_bytes(str(i % 19), "", random.Random(i % 19).randbytes(300 + i % 19))
+               for i in range(20)]
+    packed = [gzip.compress(r, 1, mtime=0) for r in records]
+    index = [[len(p), len(r), fixity._tail(p)] for p, r in zip(packed, records)]
+    begins = np.cumsum([0, *map(len, records)]).tolist()
+    flipped = bytearray(b"".join(packed))
+    flipped[100] ^= 1
+    cut = b"".join([*packed[:7], packed[7][:50], packed[7][90:], *packed[8:]])
+    grown = b"".join([*packed[:4], b"more bytes", *packed[4:]])
+    for data, lost in ((flipped, {0}), (cut, {7}), (grown, set()), (b"".join(packed[:15]), {*range(15, 20)})):
+        found = list(fixity.read_members(Stream(bytes(data)), index))
+        assert found == [(i, begins[i], r) for i, r in enumerate(records) if i not in lost]
+        unlisted = [r for _, _, r in fixity.read_members(Stream(bytes(data)), None)]
+        assert unlisted == [r for i, r in enumerate(records) if i not in lost]
+
+
+def test_moved_records_are_told_from_changed_ones(spark):
+    # Pages are made up for the test.
+    pages = [(i, "", "text " * i) for i in range(40)]
+    other = [(i, u, h + "longer" * (i == 17)) for i, u, h in pages if i != 30] + [(99, "", "new")]
+    base, hashed = work_dir(spark, "test-moved"), []
+    for name, rows in (("one", pages), ("two", other)):
+        frame = spark.createDataFrame(rows, "page_id bigint, url string, html string").coalesce(1)
+        fixity.write_archive(frame, f"{base}/{name}")
+        hashed.append(fixity.hash_archive(spark, f"{base}/{name}").cache())
+    found = {(r["record"], r["damage"]) for r in fixity.find_damage(*hashed).collect()}
+    assert found == {(17, "changed"), (30, "missing"), (39, "added")} | {
+        (i, "moved") for i in range(18, 40) if i != 30}
