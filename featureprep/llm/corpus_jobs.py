@@ -15,7 +15,10 @@ from featureprep.llm import (
     byte_tokens,
     embedding_dedup,
     exact_dedup,
+    hard_negatives,
     language_id,
+    lexical_search,
+    line_dedup,
     packing,
     passage_dedup,
     simhash_dedup,
@@ -36,6 +39,10 @@ MAX_BITS = 2
 # Passages of this many bytes that occur twice in the corpus are removed.
 PASSAGE_BYTES = 200
 
+# Lines of this many characters that this many documents hold are kept once.
+LINE_CHARS = 20
+LINE_DOCS = 3
+
 # Training sequences: their capacity, and the ids that end a document when packed
 # into sequences and when stored in files.
 SEQUENCE_TOKENS = 2048
@@ -129,3 +136,33 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"))
+
+
+def training_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every 50th embedding, to train a retrieval model.
+
+    Every 7th label is moved on by one first, which gives anchors close rows of
+    other labels where labels follow the vectors closely.
+    """
+    rows = read_table(spark, data_dir, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(
+        rows.withColumn("label", moved), F.col("vec_id") % 50 == 0)
+
+
+def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines every document loses because other documents repeat them,
+    and a digest of what remains without them."""
+    docs = read_table(spark, data_dir, "documents")
+    index = line_dedup.index_lines(docs, min_docs=LINE_DOCS, min_chars=LINE_CHARS)
+    return line_dedup.drop_repeated_lines(docs, index).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents closest in wording to each benchmark item, to find
+    leaked items and documents on the same subject."""
+    found = lexical_search.search(read_table(spark, data_dir, "documents"),
+                                  read_table(spark, data_dir, "benchmark"), limit=10)
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"),
+                        "score")
