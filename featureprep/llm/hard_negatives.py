@@ -137,8 +137,9 @@ def _meet(anchors: DataFrame, rows: DataFrame, n_anchors: int, n_rows: int, sear
     order of their ids.
     """
     def block(values: int, n: int) -> tuple[Column, Column]:
+        # Both sides need the same key type, or equal keys reach different partitions.
         blocks = F.greatest(F.lit(1), F.ceil(F.size("vector") * n / values)).cast("int")
-        return blocks, F.pmod(F.xxhash64("row"), blocks)
+        return blocks, F.pmod(F.xxhash64("row"), blocks).cast("int")
 
     anchor_blocks, anchor_block = block(ANCHOR_VALUES, n_anchors)
     row_blocks, row_block = block(TILE_VALUES, n_rows)

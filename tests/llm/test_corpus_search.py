@@ -162,8 +162,18 @@ def plain_negatives(rows, is_anchor):
     return sorted(out)
 
 
+@pytest.fixture
+def separate_partitions(spark):
+    """Keep small shuffle partitions apart, as those of a large table are."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, before)
+
+
 @pytest.mark.parametrize("values", [None, 24 * 20])
-def test_hard_negatives(spark, monkeypatch, values):
+def test_hard_negatives(spark, monkeypatch, separate_partitions, values):
     if values:  # with small tiles, anchors and rows meet piecewise
         monkeypatch.setattr(hard_negatives, "TILE_VALUES", values)
         monkeypatch.setattr(hard_negatives, "ANCHOR_VALUES", values // 4)
