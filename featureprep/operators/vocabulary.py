@@ -443,13 +443,46 @@ def model_from_table(vocabulary: DataFrame, features: Sequence[str],
                      params: VocabularyParams) -> VocabularyModel:
     """Wrap a ``(feature, token, frequency?, id)`` table as a model.
 
-    The per-feature sizes come from one small aggregate.
+    The per-feature sizes come from one small aggregate.  They are one more than
+    the highest id, so that ids for unknown tokens never meet a known token's,
+    even if earlier ids are missing.
     """
     if "frequency" not in vocabulary.columns:
         vocabulary = vocabulary.withColumn("frequency", F.lit(None).cast("bigint"))
     sizes = {f: 0 for f in features}
-    for r in vocabulary.groupBy("feature").count().collect():
+    for r in vocabulary.groupBy("feature").agg(F.max("id").alias("last")).collect():
         if r["feature"] in sizes:
-            sizes[r["feature"]] = int(r["count"])
+            sizes[r["feature"]] = int(r["last"]) + 1
     return VocabularyModel(vocabulary=vocabulary.select("feature", "token", "frequency", "id"),
                            features=list(features), params=params, sizes=sizes)
+
+
+def extend_vocabularies(saved: DataFrame, df: DataFrame, features: Sequence[str],
+                        frequency_threshold: int) -> DataFrame:
+    """Saved vocabularies with the new tokens of ``df``; no saved id changes.
+
+    ``saved`` is ``(feature, token, frequency, id)``.  Tokens of ``df`` that it lacks
+    are added if they occur at least ``frequency_threshold`` times, in vocabulary
+    order, with the ids after the feature's highest one.  Saved tokens stay even if
+    they no longer occur; their frequency grows by the new occurrences.  Returns the
+    same columns and ``added``.
+    """
+    checkpoint_dir(df.sparkSession)
+    known = (saved.filter(F.col("feature").isin(list(features)))
+             .groupBy("feature", "token").agg(F.min("id").alias("id"),
+                                              F.max("frequency").alias("before")))
+    counts = (token_occurrences(df, features).filter(F.col("token").isNotNull())
+              .groupBy("feature", "token").agg(F.count(F.lit(1)).alias("now")))
+    both = known.join(counts, ["feature", "token"], "full_outer").select(
+        "feature", "token", "id",
+        (F.coalesce("before", F.lit(0)) + F.coalesce("now", F.lit(0))).alias("frequency")
+    ).checkpoint()
+    fresh = both.filter(F.col("id").isNull() & (F.col("frequency") >= frequency_threshold)
+                        & valid_token(F.col("token"))).select("feature", "token", "frequency")
+    ranked = with_row_index(fresh, rank_order(), group=["feature"], index_col="rank")
+    # One row per feature.
+    ends = both.groupBy("feature").agg((F.coalesce(F.max("id"), F.lit(-1)) + 1).alias("end"))
+    added = ranked.join(F.broadcast(ends), "feature").withColumn("id", F.col("end") + F.col("rank"))
+    columns = ["feature", "token", "frequency", "id"]
+    return (both.filter(F.col("id").isNotNull()).select(*columns, F.lit(False).alias("added"))
+            .unionByName(added.select(*columns, F.lit(True).alias("added"))))

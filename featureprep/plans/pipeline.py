@@ -7,7 +7,9 @@ Output layout under ``output_dir``::
     transform_output/metadata/    schema.json (the resolved input schema)
     transform_output/versions/    saved vocabularies, one version per save
     transform_output/LATEST       name of the current version
-    quarantine/                   files and records that could not be used
+    transform_output/PREPROCESSING  the same for preprocessing functions of the user
+    quarantine/                   files and records that could not be used, by run
+    quarantine/LATEST             name of the latest run
 
 Every stage can be rerun on the same folder: a saved schema is reused, a split's
 new shards replace all earlier ones, whatever their number, and a transform save
@@ -17,6 +19,7 @@ never touches the schema file.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +28,11 @@ from pyspark.sql import types as T
 
 from featureprep.functions import example_proto
 from featureprep.operators import profile
+from featureprep.operators.preprocessing import (
+    Preprocessing,
+    PreprocessingFunction,
+    fit_preprocessing,
+)
 from featureprep.operators.vocabulary import VocabularyEncoder, VocabularyModel, VocabularyParams
 from featureprep.sources import files
 from featureprep.sources import records as rec
@@ -73,8 +81,9 @@ def declared_rows(inferred: Sequence) -> list[dict]:
 def record_schema_rows(files_df: DataFrame, domain_limit: int = 100) -> list[dict]:
     """Schema rows inferred from the training files of a file listing.
 
-    A feature stored with several kinds gets the one that most records use, and
-    one without any values is taken as bytes.
+    A feature stored with several kinds gets the one that most records use; on a
+    tie, bytes come before integers and integers before floats.  One without any
+    values is taken as bytes.
     """
     train = files_df.filter(F.col("split") == "train")
     records = rec.records_of(rec.frame_record_files(rec.distinct_files(train)))
@@ -92,7 +101,9 @@ def record_schema_rows(files_df: DataFrame, domain_limit: int = 100) -> list[dic
                for r in profile.domains_of(values, domain_limit).collect()}
     out = []
     for feature, kinds in sorted(seen.items()):
-        most = max(kinds, key=lambda r: (r["kind"] is not None, r["n"], r["kind"] or ""))
+        most = max(kinds, key=lambda r: (r["kind"] is not None, r["n"],
+                                         r["kind"] == example_proto.BYTES,
+                                         r["kind"] == example_proto.INT))
         kind = most["kind"] or example_proto.BYTES
         out.append({"feature": feature, "kind": kind,
                     "min_fraction": sum(r["n"] for r in kinds) / total,
@@ -178,6 +189,25 @@ def run_preprocessing(train: DataFrame, evals: DataFrame, output_dir: str, *,
     return result
 
 
+def preprocess_splits(train: DataFrame, evals: DataFrame, output_dir: str,
+                      function: PreprocessingFunction, *,
+                      explicit_schema: Sequence[dict] | None = None,
+                      num_shards: int | None = None
+                      ) -> tuple[Preprocessing, DataFrame, DataFrame]:
+    """The whole preprocessing with a function of the user's own.
+
+    Resolves the schema, fits ``function`` on the training rows, writes both
+    splits as record shards and saves the fitted function.  Returns it with the
+    transformed splits.  See :mod:`featureprep.operators.preprocessing`.
+    """
+    resolve_schema(output_dir, explicit_schema, train)
+    fitted, done = fit_preprocessing(function, train, transform_path(output_dir))
+    others = fitted.transform(evals)
+    write_split(done, files.join(output_dir, "train"), num_shards)
+    write_split(others, files.join(output_dir, "eval"), num_shards)
+    return fitted, done, others
+
+
 # --------------------------------------------------------------------------
 # From record files to encoded record files
 # --------------------------------------------------------------------------
@@ -230,9 +260,11 @@ def vocab_transform_job(files_df: DataFrame, output_dir: str, *,
         explicit_schema = record_schema_rows(files_df)
     schema_rows = resolve_schema(output_dir, explicit_schema)
     accepted, failed, rejected = parse_record_files(files_df, schema_rows)
+    run = f"run-{uuid.uuid4().hex[:12]}"
     quarantine = files.join(output_dir, "quarantine")
-    failed.write.mode("append").parquet(files.join(quarantine, "files"))
-    rejected.write.mode("append").parquet(files.join(quarantine, "records"))
+    failed.write.parquet(files.join(quarantine, run, "files"))
+    rejected.write.parquet(files.join(quarantine, run, "records"))
+    files.write_text_atomic(files.join(quarantine, "LATEST"), run)
     train = accepted.filter(F.col("split") == "train")
     model = VocabularyEncoder(list(features), params).fit(train)
     for split in ("train", "eval"):
@@ -242,6 +274,44 @@ def vocab_transform_job(files_df: DataFrame, output_dir: str, *,
     return model.transform(accepted)
 
 
+def quarantined(spark: SparkSession, output_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The files and the records that the latest run could not use, with reasons."""
+    quarantine = files.join(output_dir, "quarantine")
+    run = files.join(quarantine, files.read_bytes(files.join(quarantine, "LATEST")).decode())
+    return (spark.read.parquet(files.join(run, "files")),
+            spark.read.parquet(files.join(run, "records")))
+
+
+def feature_counts(encoded: DataFrame, schema_rows: Sequence[dict],
+                   model: VocabularyModel) -> DataFrame:
+    """Per split and schema feature: the records that have it, their values, and
+    those outside the vocabulary (null for features without one).
+
+    One pass over the rows; a split without any has a row of zeros per feature.
+    """
+    columns = []
+    for r in schema_rows:
+        values, name = F.col(r["feature"]), r["feature"]
+        columns += [F.count(values).alias(f"{name}.records"),
+                    F.sum(F.size(values)).alias(f"{name}.values")]
+        if name in model.features:
+            unknown = F.filter(values, _oov_test(model.size_of(name), model.params.num_oov_buckets))
+            columns.append(F.sum(F.size(unknown)).alias(f"{name}.oov"))
+    # Two rows, one per split.
+    found = {r["split"]: r.asDict() for r in encoded.groupBy("split").agg(*columns).collect()}
+    out = []
+    for split in ("train", "eval"):
+        got = found.get(split, {})
+        for r in schema_rows:
+            name = r["feature"]
+            oov = got.get(f"{name}.oov") or 0 if name in model.features else None
+            out.append((split, name, r["kind"], got.get(f"{name}.records") or 0,
+                        got.get(f"{name}.values") or 0, oov))
+    return encoded.sparkSession.createDataFrame(
+        out, "split string, feature string, kind string, n_records bigint, n_values bigint, "
+             "n_oov bigint")
+
+
 ENCODED_SPEC_EXTRA = [("split", example_proto.BYTES), ("file_id", example_proto.INT),
                       ("record_index", example_proto.INT)]
 

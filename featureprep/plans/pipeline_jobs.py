@@ -6,9 +6,10 @@ folder and returns a DataFrame describing what it produced.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featureprep.operators.preprocessing import Learned
 from featureprep.operators.vocabulary import VocabularyModel, VocabularyParams, model_from_table
 from featureprep.plans import pipeline
 from featureprep.plans.profile_jobs import read_schema_rows
@@ -72,6 +73,57 @@ def run_preprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
         explicit_schema=read_schema_rows(spark, data_dir))
 
 
+def lower_and_scale(df: DataFrame, learned: Learned) -> DataFrame:
+    """Title ids without regard to case, and dense features in standard units.
+
+    ``title_ids`` has the ids of the lower-cased title tokens, and ``dense`` each
+    value less the mean of its list position, divided by the deviation there.
+    Values at a position that has no deviation become 0; NaN stays NaN.
+    """
+    lowered = df.withColumn("title_ids", F.transform("title_tokens", F.lower))
+    titles = learned.vocabulary("titles", lowered, ["title_ids"],
+                                VocabularyParams(top_k=10_000, num_oov_buckets=1))
+    values = df.select(F.posexplode(F.col("dense").cast("array<double>")).alias("position", "x"))
+    moments = {r["position"]: r for r in learned.rows("moments", values.where(
+        "not isnan(x)").groupBy("position").agg(F.avg("x").alias("mean"),
+                                                F.stddev_pop("x").alias("deviation")))}
+
+    def known(name: str) -> Column:
+        """The moments by list position; 0 where the training rows had no value."""
+        return F.array(*[F.lit(moments[i][name] if i in moments else 0.0)
+                         for i in range(max(moments, default=-1) + 1)]).cast("array<double>")
+
+    def scale(x: Column, i: Column) -> Column:
+        deviation = F.get(known("deviation"), i)
+        return (F.when(x.isNull() | F.isnan(x), x)
+                .when(deviation > 0, (x - F.get(known("mean"), i)) / deviation).otherwise(0.0))
+
+    return titles.transform(lowered).withColumn(
+        "dense", F.transform(F.col("dense").cast("array<double>"), scale))
+
+
+def run_custom_preprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both splits after a preprocessing function of our own, fitted on train."""
+    wanted = ["example_id", "title_tokens", "dense"]
+    _, train, evals = pipeline.preprocess_splits(
+        read_table(spark, data_dir, "train_examples").select(*wanted),
+        read_table(spark, data_dir, "eval_examples").select(*wanted),
+        work_dir(spark, "run_custom_preprocessing"), lower_and_scale)
+    return (train.withColumn("split", F.lit("train"))
+            .unionByName(evals.withColumn("split", F.lit("eval")))
+            .select("split", "example_id", "title_ids", "dense"))
+
+
+def vocab_transform_without_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record files to encoded record files under a schema inferred from the
+    training files; per split and feature, what the accepted records hold."""
+    out = work_dir(spark, "vocab_transform_without_schema")
+    encoded = pipeline.vocab_transform_job(read_table(spark, data_dir, "record_files"), out,
+                                           explicit_schema=None, params=PREPROCESSING_PARAMS)
+    model = VocabularyModel.load(spark, pipeline.transform_path(out))
+    return pipeline.feature_counts(encoded, pipeline.load_schema(out), model)
+
+
 def vocab_transform_output(spark: SparkSession, data_dir: str, output_dir: str,
                            explicit: bool = True) -> DataFrame:
     """Run the record-file transform into ``output_dir`` and read its shards back."""

@@ -5,13 +5,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from featureprep.functions import example_proto
 from featureprep.operators.batching import with_batches
+from featureprep.operators.comparison import compare_rows
+from featureprep.operators.reshuffle import reshuffle_records
 from featureprep.session import work_dir
 from featureprep.sources import records as rec
 from featureprep.sources.tables import read_table
-from featureprep.sources.tfrecord_source import read_tfrecords, write_tfrecords
+from featureprep.sources.tfrecord_source import (
+    read_tfrecords,
+    read_typed_records,
+    write_tfrecords,
+)
+from featureprep.sources.typed_records import ERRORS, ERRORS_TYPE, INDEX, PATH
 
 BATCH_SIZE = 32
 
@@ -77,6 +85,22 @@ def scan_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return _parsed(spark, data_dir, "eval", "scan_examples")
 
 
+def read_with_quarantine(spark: SparkSession, path: str, features: list[T.StructField]) -> DataFrame:
+    """Record files at ``path`` in the columns that the caller asks for.
+
+    Also has ``_path``, ``_record_index`` and ``_errors``.  Records with errors have
+    null features and are listed in a quarantine table with the reasons.  The files
+    are read once.
+    """
+    schema = T.StructType([T.StructField(PATH, T.StringType()), T.StructField(INDEX, T.LongType()),
+                           T.StructField(ERRORS, ERRORS_TYPE), *features])
+    out = work_dir(spark, "typed_records") + "/rows"
+    read_typed_records(spark, path, schema, on_corrupt="stop").write.parquet(out)
+    rows = spark.read.parquet(out)
+    _write_quarantine(rows.filter(F.size(ERRORS) > 0).select(PATH, INDEX, ERRORS), "typed_records")
+    return rows
+
+
 def discover_record_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature of the training files with each kind it appears as."""
     records = rec.records_of(framed_files(spark, data_dir, "train"))
@@ -164,6 +188,50 @@ def read_labeled_batches(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.get(F.col("weight"), 0).alias("weight"))
 
 
+COMPARED = ["category", "dense", "example_id", "label", "logged_at", "query_tokens", "tag_ids",
+            "user_id", "weight"]
+COMPARED_SPEC = [("category", example_proto.BYTES), ("dense", example_proto.FLOAT),
+                 ("example_id", example_proto.INT), ("label", example_proto.INT),
+                 ("logged_at", example_proto.INT), ("query_tokens", example_proto.BYTES),
+                 ("tag_ids", example_proto.INT), ("user_id", example_proto.INT),
+                 ("weight", example_proto.FLOAT)]
+
+
+def audit_export(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Compare exported record files with the example tables they were made from.
+
+    Returns the matches per split and example, their totals per split, and the
+    damaged or cut-off files with the reason.
+    """
+    exported = rec.frame_record_files(rec.distinct_files(read_table(spark, data_dir, "export_files")))
+    damaged = rec.file_status_of(exported).filter(F.col("status") != rec.OK)
+    # A record with a feature of a wrong kind equals no row, but still has its example id.
+    records = rec.decode_examples(rec.records_of(exported), COMPARED_SPEC, keep=("split",),
+                                  keep_sound=True)
+    rows = [rec.feature_lists(read_table(spark, data_dir, f"{split}_examples"), COMPARED)
+            .select(F.lit(split).alias("split"), *COMPARED,
+                    F.lit(None).cast("string").alias("reject_reason"))
+            for split in ("train", "eval")]
+    with_id = {"example_id": F.get("example_id", 0)}
+    matches = compare_rows(rows[0].unionByName(rows[1]).withColumns(with_id),
+                           records.withColumns(with_id), ["split", "example_id"])
+    out = work_dir(spark, "record_split_consistency")
+    matches.write.parquet(out + "/matches")
+    matches = spark.read.parquet(out + "/matches")
+    totals = matches.groupBy("split").agg(*[F.sum(c).alias(c) for c in matches.columns
+                                            if c.startswith("n_")])
+    totals.write.parquet(out + "/totals")
+    damaged.write.parquet(out + "/damaged")
+    return matches, spark.read.parquet(out + "/totals"), spark.read.parquet(out + "/damaged")
+
+
+def record_split_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Examples that an export lacks, has too often or holds with other values."""
+    matches, _, _ = audit_export(spark, data_dir)
+    return matches.where("n_missing + n_extra + n_different > 0").select(
+        "split", "example_id", "n_missing", "n_extra", "n_different")
+
+
 # --------------------------------------------------------------------------
 # Writing
 # --------------------------------------------------------------------------
@@ -220,3 +288,22 @@ def export_examples_tfrecords(spark: SparkSession, data_dir: str) -> DataFrame:
         else:
             out.append(F.col(name))
     return back.select(*out)
+
+
+TRAINING_SHARDS = 16
+SHUFFLE_SEED = 42
+
+
+def reshuffle_record_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training records in one random order over 16 even shards, as read back,
+    with the file and position each record came from."""
+    framed = framed_files(spark, data_dir, "train")
+    _write_quarantine(rec.file_status_of(framed).filter(F.col("status") != rec.OK),
+                      "reshuffle_record_shards")
+    out = work_dir(spark, "reshuffle_record_shards") + "/shards"
+    places = reshuffle_records(rec.records_of(framed), out, TRAINING_SHARDS, SHUFFLE_SEED)
+    written = read_tfrecords(spark, out).select(
+        F.regexp_extract("path", r"data-(\d+)-of-\d+\.tfrecords$", 1).cast("int").alias("shard"),
+        F.col("record_index").alias("position"), "payload")
+    return places.join(written, ["shard", "position"]).select(
+        "file_id", "record_index", "shard", "position", "payload")

@@ -14,11 +14,12 @@ from featureprep.operators.vocabulary import (
     VocabularyEncoder,
     VocabularyModel,
     VocabularyParams,
+    extend_vocabularies,
     model_from_table,
     rank_vocabulary,
     token_counts,
 )
-from featureprep.session import spread
+from featureprep.session import spread, work_dir
 from featureprep.sources.tables import read_table
 
 # The four token features of the example tables and the preprocessing
@@ -262,3 +263,21 @@ def vocab_coverage_curve(spark: SparkSession, data_dir: str) -> DataFrame:
                       covered.cast("bigint").alias("covered"),
                       F.col("total").cast("bigint").alias("total"),
                       (covered / F.col("total")).alias("coverage"))
+
+
+# New tokens join a saved vocabulary once they occur this often.
+EXTENSION_THRESHOLD = 3
+
+
+def extend_saved_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved vocabulary with new training tokens behind the old ones.
+
+    Saved ids stay, so models trained on them remain usable.  The result is saved
+    for encoding jobs to load.
+    """
+    extended = extend_vocabularies(read_table(spark, data_dir, "saved_vocabulary"),
+                                   read_table(spark, data_dir, "train_examples"),
+                                   TOKEN_FEATURES, EXTENSION_THRESHOLD)
+    model_from_table(extended, TOKEN_FEATURES, VocabularyParams(num_oov_buckets=1)).save(
+        work_dir(spark, "extend_saved_vocabulary"))
+    return extended.select("feature", "token", "id", "frequency", "added")

@@ -37,13 +37,14 @@ def exists(path: str) -> bool:
 def write_bytes(path: str, data: bytes) -> None:
     fs, p = resolve(path)
     fs.create_dir(posixpath.dirname(p), recursive=True)
-    with fs.open_output_stream(p) as out:
+    # Without this, pyarrow packs what is written to a .gz file once more.
+    with fs.open_output_stream(p, compression=None) as out:
         out.write(data)
 
 
 def read_bytes(path: str) -> bytes:
     fs, p = resolve(path)
-    with fs.open_input_stream(p) as src:
+    with fs.open_input_stream(p, compression=None) as src:
         return src.read()
 
 
@@ -69,10 +70,13 @@ def delete_dir(path: str) -> None:
 
 
 def list_files(path: str) -> list[str]:
-    """Files directly under ``path`` (not recursive), sorted by name."""
+    """Files directly under ``path`` (not recursive), sorted by name.
+
+    Their paths start like ``path``, so they name the same file system.
+    """
     fs, p = resolve(path)
     info = fs.get_file_info(pafs.FileSelector(p, allow_not_found=True))
-    return sorted(i.path for i in info if i.type == pafs.FileType.File)
+    return sorted(join(path, i.base_name) for i in info if i.type == pafs.FileType.File)
 
 
 def list_entries(path: str) -> list[str]:

@@ -13,6 +13,7 @@ records of a file at once (:func:`featureprep.functions.crc32c.crc32c_many`).
 
 from __future__ import annotations
 
+import io
 import struct
 import zlib
 from collections.abc import Sequence
@@ -56,44 +57,91 @@ KIND_TYPES = {
 # Framing
 # --------------------------------------------------------------------------
 
-def decompress(content: bytes, compression: str | None) -> bytes:
-    """Whole-file gzip is undone; a damaged or cut-off stream yields what it holds."""
-    return unpack(content, compression)[0]
+# Packed bytes read at a time, and the most that a gzip header may take.
+_PACKED_BLOCK = 1 << 14
+_HEADER_BYTES = 1 << 16
 
 
-def unpack(content: bytes, compression: str | None) -> tuple[bytes, str]:
-    """The unpacked content of a file, and whether its packing was sound.
+class GzipStream:
+    """Reads what a gzip file holds, without having it all in memory.
 
-    A gzip file may consist of several parts, one after the other.  Each part's
-    own checksum and length are compared.  At damage, everything unpacked so far
-    is returned with the reason: ``'checksum'`` or ``'truncated'``.
+    The file may consist of several parts, one after the other.  Each part's own
+    checksum and length are compared.  At damage, everything unpacked so far is
+    given out, and ``status`` tells the reason: ``'checksum'`` or ``'truncated'``.
     """
+
+    def __init__(self, source):
+        self.status = OK
+        self._source, self._packed, self._ready = source, b"", bytearray()
+        self._blocks = self._unpack()
+
+    def read(self, n: int) -> bytes:
+        """The next ``n`` bytes, or fewer at the end."""
+        while len(self._ready) < n:
+            block = next(self._blocks, None)
+            if block is None:
+                break
+            self._ready += block
+        out = bytes(self._ready[:n])
+        del self._ready[:n]
+        return out
+
+    def read_all(self) -> bytes:
+        return b"".join(self._blocks)
+
+    def _fill(self, n: int) -> None:
+        while len(self._packed) < n:
+            more = self._source.read(n - len(self._packed))
+            if not more:
+                break
+            self._packed += more
+
+    def _next_part(self) -> bool:
+        self._fill(_HEADER_BYTES)
+        while self._packed and not self._packed.strip(b"\0"):  # zero bytes may pad the end
+            self._packed = b""
+            self._fill(_HEADER_BYTES)
+        return bool(self._packed)
+
+    def _unpack(self):
+        while self._next_part():
+            body = _gzip_body(self._packed)
+            if body is None:
+                self.status = TRUNCATED if len(self._packed) < 18 else CHECKSUM
+                return
+            self._packed = self._packed[body:]
+            # Raw decoding leaves the check of the trailer, and so its data, to us.
+            d, crc, size = zlib.decompressobj(wbits=-zlib.MAX_WBITS), 0, 0
+            while not d.eof:
+                self._fill(_PACKED_BLOCK)
+                if not self._packed:
+                    self.status = TRUNCATED
+                    return
+                try:
+                    data = d.decompress(self._packed[:_PACKED_BLOCK])
+                except zlib.error:
+                    self.status = CHECKSUM
+                    return
+                self._packed = self._packed[_PACKED_BLOCK:]
+                crc, size = zlib.crc32(data, crc), size + len(data)
+                yield data
+            self._packed = d.unused_data + self._packed
+            self._fill(8)
+            if len(self._packed) < 8:
+                self.status = TRUNCATED
+                return
+            if struct.unpack_from("<II", self._packed) != (crc, size & 0xFFFFFFFF):
+                self.status = CHECKSUM
+                return
+            self._packed = self._packed[8:]
+
+
+def unpack(content: bytes, compression: str | None) -> tuple[bytes, str]:
+    """The unpacked content of a file, and whether its packing was sound."""
     if compression not in ("gzip", "gz"):
         return content, OK
-    out: list[bytes] = []
-    rest = content
-    while rest.strip(b"\0"):  # zero bytes may pad the end of the file
-        body = _gzip_body(rest)
-        if body is None:
-            return b"".join(out), TRUNCATED if len(rest) < 18 else CHECKSUM
-        # Raw decoding leaves the check of the trailer, and so its data, to us.
-        d, crc, size = zlib.decompressobj(wbits=-zlib.MAX_WBITS), 0, 0
-        at = body
-        try:
-            while not d.eof and at < len(rest):
-                data = d.decompress(rest[at:at + (1 << 14)])
-                at += 1 << 14
-                out.append(data)
-                crc, size = zlib.crc32(data, crc), size + len(data)
-        except zlib.error:
-            return b"".join(out), CHECKSUM
-        end = min(at, len(rest)) - len(d.unused_data)
-        if not d.eof or len(rest) < end + 8:
-            return b"".join(out), TRUNCATED
-        if struct.unpack_from("<II", rest, end) != (crc, size & 0xFFFFFFFF):
-            return b"".join(out), CHECKSUM
-        rest = rest[end + 8:]
-    return b"".join(out), OK
+    stream = GzipStream(io.BytesIO(content))
+    return stream.read_all(), stream.status
 
 
 def _gzip_body(part: bytes) -> int | None:
@@ -251,7 +299,7 @@ def file_status_of(framed: DataFrame) -> DataFrame:
 # Decoding Examples
 # --------------------------------------------------------------------------
 
-def _decode_typed(spec: Sequence[tuple[str, str]], keep: Sequence[str]):
+def _decode_typed(spec: Sequence[tuple[str, str]], keep: Sequence[str], keep_sound: bool):
     def run(batches):
         import pyarrow as pa
         from google.protobuf.message import DecodeError
@@ -281,7 +329,7 @@ def _decode_typed(spec: Sequence[tuple[str, str]], keep: Sequence[str]):
                         reason = reason or f"feature {name} is {got[0]}, declared {kinds[name]}"
                         row[name] = None
                 for name, _ in spec:
-                    values[name].append(None if reason else row[name])
+                    values[name].append(None if reason and not keep_sound else row.get(name))
                 reject.append(reason)
             arrays = [rb.column(k) for k in keep]
             arrays += [pa.array(values[name], arrow_types[kind]) for name, kind in spec]
@@ -292,20 +340,22 @@ def _decode_typed(spec: Sequence[tuple[str, str]], keep: Sequence[str]):
 
 
 def decode_examples(records: DataFrame, spec: Sequence[tuple[str, str]],
-                    keep: Sequence[str] = ("file_id", "record_index")) -> DataFrame:
+                    keep: Sequence[str] = ("file_id", "record_index"),
+                    keep_sound: bool = False) -> DataFrame:
     """Parse ``payload`` under ``spec`` (``[(feature, kind)]``).
 
     Every feature is variable-length: absent is null, present but empty is
     ``[]``.  Features outside the spec are dropped.  A record that does not
     parse, or holds a spec feature of another kind, gets a ``reject_reason``
-    and null features; split on that column to quarantine it.
+    and null features; split on that column to quarantine it.  With ``keep_sound``
+    only the features at fault are null.
     """
     ensure_package(records.sparkSession)
     in_schema = records.select(*keep).schema
     fields = list(in_schema.fields) + [T.StructField(n, KIND_TYPES[k]) for n, k in spec]
     fields.append(T.StructField("reject_reason", T.StringType()))
-    return spread(records.select(*keep, "payload")).mapInArrow(_decode_typed(spec, keep),
-                                                               T.StructType(fields))
+    return spread(records.select(*keep, "payload")).mapInArrow(
+        _decode_typed(spec, keep, keep_sound), T.StructType(fields))
 
 
 LONG_FORM_FIELDS = [
@@ -425,6 +475,11 @@ def encode_examples(df: DataFrame, features: Sequence[str] | None = None,
     return encoded.select(*[F.col(n).alias(k) for k, n in zip(keep, keep_names)], "payload")
 
 
+def feature_lists(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The ``keep`` columns, and each feature as the value list its Example has."""
+    return df.select(*keep, *[_feature_list(df, name) for name in features])
+
+
 def _feature_list(df: DataFrame, name: str):
     """A column as the value list of its Example kind (plain casts where possible)."""
     from featureprep.functions.tokens import epoch_micros

@@ -2,9 +2,12 @@
 
 Reading: one partition per file (``.gz`` files are decompressed on the fly);
 each task streams its file record by record, never holding the whole file,
-and yields Arrow batches of ``(path, record_index, payload)``.  Record files have no sync markers, so parallelism comes from the
-number of files.  A corrupt or truncated file fails the read unless the option
-``on_corrupt`` is ``stop``, which keeps the records before the failure.
+and yields Arrow batches of ``(path, record_index, payload)``, or of the typed
+columns of the schema that the reader is given; see
+:mod:`featureprep.sources.typed_records`.  Record files have no sync markers, so
+parallelism comes from the number of files.  A corrupt or truncated file fails the
+read unless the option ``on_corrupt`` is ``stop``, which keeps the records before
+the failure.
 
 Writing: the input must have a binary ``payload`` column.  Each task frames
 its rows into a shard under ``<path>/_temporary/<job>/``; the job commit moves
@@ -33,11 +36,14 @@ from pyspark.sql.datasource import (
     InputPartition,
     WriterCommitMessage,
 )
+from pyspark.sql.types import StructType
 
 from featureprep.session import ensure_package
 from featureprep.sources import files
+from featureprep.sources.typed_records import RecordParser
 
 READ_SCHEMA = "path string, record_index bigint, payload binary"
+RAW_NAMES = ["path", "record_index", "payload"]
 SHARD_LIST = "_shards.json"
 
 
@@ -58,10 +64,9 @@ def _list_record_files(path: str) -> list[str]:
         found = files.list_files(path)
         listed = _listed_shards(path)
         if listed is not None:
-            folder = posixpath.dirname(found[0])
-            return [posixpath.join(folder, name) for name in listed]
+            return [files.join(path, name) for name in listed]
     else:
-        parent, pattern = posixpath.split(p)
+        parent, pattern = posixpath.split(path)
         found = [f for f in files.list_files(parent) if fnmatch.fnmatch(posixpath.basename(f),
                                                                         pattern)]
     return [f for f in found if not posixpath.basename(f).startswith(("_", "."))
@@ -75,8 +80,8 @@ class _FilePartition(InputPartition):
 
 
 class TFRecordReader(DataSourceReader):
-    def __init__(self, options):
-        self.options = options
+    def __init__(self, options, schema: StructType):
+        self.options, self.schema = options, schema
 
     def partitions(self):
         paths = []
@@ -85,27 +90,35 @@ class TFRecordReader(DataSourceReader):
         return [_FilePartition(p) for p in sorted(set(paths))]
 
     def read(self, partition):
-        import gzip
-
-        import numpy as np
-        import pyarrow as pa
-
-        from featureprep.sources.records import OK, stream_records
+        from featureprep.sources.records import OK, GzipStream, stream_records
 
+        to_batch = _raw_batch if self.schema.names == RAW_NAMES else RecordParser(
+            self.schema, self.options.get("on_error", "fail")).batch
         fs, p = files.resolve(partition.path)
-        with fs.open_input_stream(p) as raw:
-            stream = gzip.GzipFile(fileobj=raw) if partition.path.endswith(".gz") else raw
+        with fs.open_input_stream(p, compression=None) as raw:
+            stream = GzipStream(raw) if partition.path.endswith(".gz") else raw
             for item in stream_records(stream):
                 if item[0] == "records":
                     _, first, payloads = item
                     if payloads:
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([partition.path] * len(payloads), pa.string()),
-                             pa.array(np.arange(first, first + len(payloads), dtype=np.int64)),
-                             pa.array(payloads, pa.binary())],
-                            names=["path", "record_index", "payload"])
-                elif item[1] != OK and self.options.get("on_corrupt", "error") != "stop":
-                    raise OSError(f"{partition.path}: {item[1]} record at byte {item[2]}")
+                        yield to_batch(partition.path, first, payloads)
+                    continue
+                _, status, offset, _ = item
+                if status == OK:
+                    status = getattr(stream, "status", OK)
+                if status != OK and self.options.get("on_corrupt", "error") != "stop":
+                    at = "its end" if offset is None else f"byte {offset}"
+                    raise OSError(f"{partition.path}: {status} record at {at}")
+
+
+def _raw_batch(path: str, first: int, payloads: list[bytes]):
+    import numpy as np
+    import pyarrow as pa
+
+    return pa.RecordBatch.from_arrays(
+        [pa.array([path] * len(payloads), pa.string()),
+         pa.array(np.arange(first, first + len(payloads), dtype=np.int64)),
+         pa.array(payloads, pa.binary())], names=RAW_NAMES)
 
 
 @dataclass
@@ -181,7 +194,7 @@ class TFRecordDataSource(DataSource):
         return READ_SCHEMA
 
     def reader(self, schema):
-        return TFRecordReader(self.options)
+        return TFRecordReader(self.options, schema)
 
     def writer(self, schema, overwrite):
         return TFRecordWriter(self.options, overwrite)
@@ -213,6 +226,14 @@ def write_tfrecords(payloads: DataFrame, path: str, num_shards: int | None = Non
     df.write.format("tfrecord").mode("overwrite").save(path)
 
 
+def read_typed_records(spark: SparkSession, path: str, schema: StructType, *,
+                       on_corrupt: str = "error", on_error: str = "fail") -> DataFrame:
+    """Records of every record file at ``path`` in the typed columns of ``schema``."""
+    register(spark)
+    return (spark.read.format("tfrecord").schema(schema).option("on_corrupt", on_corrupt)
+            .option("on_error", on_error).load(path))
+
+
 def read_tfrecords(spark: SparkSession, path: str, on_corrupt: str = "error") -> DataFrame:
     """Records of every record file at ``path`` (a file, folder or glob)."""
     register(spark)
