@@ -1,6 +1,7 @@
 """Forward and backward passes of the classifier layers, on NumPy batches.
 
-Two model shapes are supported, both ending in one sigmoid unit:
+Two model shapes are supported.  Both end in one output unit, a sigmoid by default,
+or in several, such as a softmax over classes:
 
 * ``dense``: hidden layers ``act(hK + b)``, each optionally followed by batch
   normalization and then layer normalization (norms come after the
@@ -35,6 +36,37 @@ ACTIVATIONS = {
 }
 
 
+def softmax(z: np.ndarray) -> np.ndarray:
+    e = np.exp(z - z.max(axis=1, keepdims=True))
+    return e / e.sum(axis=1, keepdims=True)
+
+
+def output_activation(spec: dict) -> str:
+    return spec.get("activations", ["sigmoid"])[-1]
+
+
+def _output(spec: dict, z: np.ndarray) -> np.ndarray:
+    """What the output units give: a number per row for one unit, else a row of numbers."""
+    name = output_activation(spec)
+    out = softmax(z) if name == "softmax" else ACTIVATIONS[name][0](z)
+    return out[:, 0] if out.shape[1] == 1 else out
+
+
+def _output_gradient(spec: dict, p: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Gradient of each row's cross-entropy by the inputs of the output units.
+
+    ``y`` is 0 or 1 for one sigmoid unit, and the number of the right unit for a softmax.
+    """
+    name = output_activation(spec)
+    if name == "sigmoid" and p.ndim == 1:
+        return (p - y)[:, None]
+    if name == "softmax" and p.ndim == 2:
+        dz = p.copy()
+        dz[np.arange(len(y)), y.astype(np.int64)] -= 1.0
+        return dz
+    raise ValueError(f"training needs one sigmoid unit or several softmax units, not {name}")
+
+
 def bce(p: np.ndarray, y: np.ndarray, clip: bool = True) -> np.ndarray:
     """Row-wise binary cross-entropy; ``p`` clipped to ``[1e-7, 1 - 1e-7]``."""
     if clip:
@@ -88,8 +120,7 @@ def forward(spec: dict, params: dict, x: np.ndarray, *, training: bool = False,
         s = x + a1d
         xhat, inv, _, _ = _norm(s, axis=1)
         block = params["1.ln_gamma"] * xhat + params["1.ln_beta"]
-        z2 = block @ params["2.kernel"] + params["2.bias"]
-        p = sigmoid(z2[:, 0])
+        p = _output(spec, block @ params["2.kernel"] + params["2.bias"])
         cache.update(z0=z0, a0=a0, z1=z1, keep=keep, xhat=xhat, inv=inv, block=block)
         return p, cache
     h = x
@@ -116,17 +147,19 @@ def forward(spec: dict, params: dict, x: np.ndarray, *, training: bool = False,
             out = params[f"{i}.ln_gamma"] * xhat + params[f"{i}.ln_beta"]
         layers.append(entry)
         h = out
-    z = h @ params[f"{n_hidden}.kernel"] + params[f"{n_hidden}.bias"]
-    p = sigmoid(z[:, 0])
+    p = _output(spec, h @ params[f"{n_hidden}.kernel"] + params[f"{n_hidden}.bias"])
     cache.update(layers=layers, last=h)
     return p, cache
 
 
 def backward(spec: dict, params: dict, cache: dict, p: np.ndarray, y: np.ndarray,
-             scale: float) -> dict:
-    """Gradient of ``scale * sum(bce(p, y))`` for every trainable parameter."""
+             scale: float | np.ndarray) -> dict:
+    """Gradient of ``sum(scale * cross-entropy)`` for every trainable parameter.
+
+    ``scale`` is one number, or one for each row.
+    """
     grads: dict = {}
-    dz = ((p - y) * scale)[:, None]
+    dz = _output_gradient(spec, p, y) * np.reshape(scale, (-1, 1))
     if spec["kind"] == "resnet":
         grads["2.kernel"] = cache["block"].T @ dz
         grads["2.bias"] = dz.sum(axis=0)
@@ -202,25 +235,31 @@ def glorot_uniform(rng: np.random.Generator, fan_in: int, fan_out: int) -> np.nd
 
 
 def init_dense(rng, n_in: int, hidden, *, batch_norm=False, layer_norm=False,
-               activation="relu") -> tuple[dict, dict]:
-    """Fresh dense model: Glorot kernels, zero biases, identity norms."""
+               activation="relu", units: int = 1, output: str | None = None
+               ) -> tuple[dict, dict]:
+    """Fresh dense model: Glorot kernels, zero biases, identity norms.
+
+    It has ``units`` output units with the activation ``output``: a sigmoid for one
+    unit and a softmax for several, unless told otherwise.
+    """
     params: dict = {}
     width = n_in
-    for i, units in enumerate(hidden):
-        params[f"{i}.kernel"] = glorot_uniform(rng, width, units)
-        params[f"{i}.bias"] = np.zeros(units)
+    for i, size in enumerate(hidden):
+        params[f"{i}.kernel"] = glorot_uniform(rng, width, size)
+        params[f"{i}.bias"] = np.zeros(size)
         if batch_norm:
-            params[f"{i}.bn_gamma"] = np.ones(units)
-            params[f"{i}.bn_beta"] = np.zeros(units)
-            params[f"{i}.bn_moving_mean"] = np.zeros(units)
-            params[f"{i}.bn_moving_variance"] = np.ones(units)
+            params[f"{i}.bn_gamma"] = np.ones(size)
+            params[f"{i}.bn_beta"] = np.zeros(size)
+            params[f"{i}.bn_moving_mean"] = np.zeros(size)
+            params[f"{i}.bn_moving_variance"] = np.ones(size)
         if layer_norm:
-            params[f"{i}.ln_gamma"] = np.ones(units)
-            params[f"{i}.ln_beta"] = np.zeros(units)
-        width = units
-    params[f"{len(hidden)}.kernel"] = glorot_uniform(rng, width, 1)
-    params[f"{len(hidden)}.bias"] = np.zeros(1)
-    spec = {"kind": "dense", "activations": [activation] * len(hidden) + ["sigmoid"]}
+            params[f"{i}.ln_gamma"] = np.ones(size)
+            params[f"{i}.ln_beta"] = np.zeros(size)
+        width = size
+    params[f"{len(hidden)}.kernel"] = glorot_uniform(rng, width, units)
+    params[f"{len(hidden)}.bias"] = np.zeros(units)
+    output = output or ("sigmoid" if units == 1 else "softmax")
+    spec = {"kind": "dense", "activations": [activation] * len(hidden) + [output]}
     return spec, params
 
 

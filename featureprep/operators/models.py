@@ -7,6 +7,8 @@ products (no shuffle).  Losses and accuracies are plain Spark aggregates.
 
 from __future__ import annotations
 
+import json
+import warnings
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -16,6 +18,7 @@ from pyspark.sql import types as T
 
 from featureprep.functions import layers
 from featureprep.session import ensure_package
+from featureprep.sources import files
 
 # A model above this many parameters is not broadcast for scoring.
 MAX_BROADCAST_PARAMS = 50_000_000
@@ -23,13 +26,18 @@ MAX_BROADCAST_PARAMS = 50_000_000
 
 def models_from_weights(weights: DataFrame, model_ids: Sequence[str] | None = None) -> dict:
     """``{model_id: (spec, params)}`` from a ``(model_id, kind, layer, param,
-    activation, shape, values)`` table; kernels are row-major ``[in, out]``."""
+    activation, shape, values)`` table; kernels are row-major ``[in, out]``.
+
+    An output layer without an activation gets a sigmoid for one unit and a softmax
+    for several.
+    """
     if model_ids is not None:
         weights = weights.filter(F.col("model_id").isin(list(model_ids)))
-    rows = weights.dropDuplicates(["model_id", "layer", "param"]).collect()
-    total = sum(len(r["values"]) for r in rows)
+    weights = weights.dropDuplicates(["model_id", "layer", "param"])
+    total = weights.agg(F.sum(F.size("values"))).first()[0] or 0
     if total > MAX_BROADCAST_PARAMS:
         raise ValueError(f"models hold {total} parameters, above the broadcast bound")
+    rows = weights.collect()
     models: dict = {}
     for r in rows:
         spec, params = models.setdefault(r["model_id"], ({"kind": r["kind"], "acts": {}}, {}))
@@ -41,14 +49,32 @@ def models_from_weights(weights: DataFrame, model_ids: Sequence[str] | None = No
     out = {}
     for model_id, (spec, params) in models.items():
         n_layers = max(int(k.split(".")[0]) for k in params) + 1
-        acts = [spec["acts"].get(i, "relu") for i in range(n_layers)]
-        if acts[-1] != "sigmoid":
-            acts[-1] = "sigmoid"
+        units = params[f"{n_layers - 1}.kernel"].shape[1]
+        acts = [spec["acts"].get(i, "relu") for i in range(n_layers - 1)]
+        acts.append(spec["acts"].get(n_layers - 1, "sigmoid" if units == 1 else "softmax"))
+        if units == 1 and acts[-1] == "softmax":
+            warnings.warn(f"model {model_id}: a softmax over one unit is 1 for every row")
         full = {"kind": spec["kind"], "activations": acts, "drop_rate": 0.0}
         out[model_id] = (full, params)
     return out
 
 
+def save_model(path: str, spec: dict, params: dict, **settings) -> None:
+    """Save weights, with moving moments and the settings they were trained under."""
+    body = {"spec": spec, "settings": settings,
+            "params": {k: {"shape": list(v.shape), "values": v.ravel().tolist()}
+                       for k, v in params.items()}}
+    files.write_bytes(files.join(path, "model.json"), json.dumps(body).encode("utf-8"))
+
+
+def load_model(path: str) -> tuple[dict, dict, dict]:
+    """The ``(spec, params, settings)`` that :func:`save_model` wrote."""
+    body = json.loads(files.read_bytes(files.join(path, "model.json")))
+    params = {k: np.asarray(v["values"], dtype=np.float64).reshape(v["shape"])
+              for k, v in body["params"].items()}
+    return body["spec"], params, body["settings"]
+
+
 def valid_vector(col: Column, width: int) -> Column:
     """True when the list holds exactly ``width`` values and none is NaN or null."""
     return (F.coalesce(F.size(col) == F.lit(width), F.lit(False))
@@ -62,7 +88,19 @@ def _matrix(arr, rows: np.ndarray, width: int) -> np.ndarray:
     return values[starts[:, None] + np.arange(width)[None, :]]
 
 
-def _scorer(bc, keep: Sequence[str], width: int, with_block: bool):
+def _lists(table: np.ndarray, rows: np.ndarray, n: int):
+    """One list per row of ``table``, at the places ``rows`` of ``n``; the others are null."""
+    import pyarrow as pa
+
+    sizes = np.zeros(n + 1, np.int32)
+    sizes[rows + 1] = table.shape[1]
+    missing = np.ones(n, bool)
+    missing[rows] = False
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes, dtype=np.int32)),
+                                    pa.array(table.ravel(), pa.float64()), mask=pa.array(missing))
+
+
+def _scorer(bc, keep: Sequence[str], width: int, with_block: bool, with_outputs: bool):
     def run(batches):
         import pyarrow as pa
 
@@ -72,32 +110,36 @@ def _scorer(bc, keep: Sequence[str], width: int, with_block: bool):
             rows = np.nonzero(valid)[0]
             x = _matrix(rb.column("_x"), rows, width) if len(rows) else np.zeros((0, width))
             for model_id, (spec, params) in models.items():
-                p = np.full(rb.num_rows, np.nan)
-                mask = ~valid
-                if len(rows):
-                    scored, cache = layers.forward(spec, params, x)
-                    p[rows] = scored
+                out, cache = layers.forward(spec, params, x)
+                p, missing = np.zeros(rb.num_rows), np.ones(rb.num_rows, bool)
+                if out.ndim == 1:
+                    p[rows], missing = out, ~valid
                 arrays = [rb.column(k) for k in keep]
                 arrays += [pa.array([model_id] * rb.num_rows, pa.string()),
-                           pa.array(p, pa.float64(), mask=mask)]
+                           pa.array(p, pa.float64(), mask=missing)]
                 names = list(keep) + ["model_id", "p"]
                 if with_block:
-                    block = [None] * rb.num_rows
-                    if spec["kind"] == "resnet" and len(rows):
-                        for j, r in enumerate(rows.tolist()):
-                            block[r] = cache["block"][j].tolist()
-                    arrays.append(pa.array(block, pa.list_(pa.float64())))
+                    is_block = spec["kind"] == "resnet"
+                    arrays.append(_lists(cache["block"] if is_block else np.zeros((0, 0)),
+                                         rows if is_block else rows[:0], rb.num_rows))
                     names.append("block")
+                if with_outputs:
+                    arrays.append(_lists(out.reshape(len(rows), -1) if len(rows) else
+                                         np.zeros((0, 0)), rows, rb.num_rows))
+                    names.append("outputs")
                 yield pa.RecordBatch.from_arrays(arrays, names=names)
     return run
 
 
 def score(df: DataFrame, models: Mapping, features: str = "features", width: int = 16,
-          keep: Sequence[str] = ("row_id",), with_block: bool = False) -> DataFrame:
+          keep: Sequence[str] = ("row_id",), with_block: bool = False,
+          with_outputs: bool = False) -> DataFrame:
     """One row per input row and model: ``keep`` columns, ``model_id`` and ``p``.
 
-    ``p`` is null for rows whose feature list is not ``width`` finite values.
-    ``with_block`` adds the residual block's output (null for dense models).
+    ``p`` is the output of a model with one output unit.  It is null for other models
+    and for rows whose feature list is not ``width`` finite values.  ``with_block``
+    adds the residual block's output (null for dense models), and ``with_outputs``
+    the outputs of all units in order.
     """
     spark = df.sparkSession
     ensure_package(spark)
@@ -106,9 +148,9 @@ def score(df: DataFrame, models: Mapping, features: str = "features", width: int
                        valid_vector(F.col(features), width).alias("_valid"))
     fields = [staged.schema[k] for k in keep] + [
         T.StructField("model_id", T.StringType()), T.StructField("p", T.DoubleType())]
-    if with_block:
-        fields.append(T.StructField("block", T.ArrayType(T.DoubleType())))
-    return staged.mapInArrow(_scorer(bc, keep, width, with_block), T.StructType(fields))
+    fields += [T.StructField(name, T.ArrayType(T.DoubleType()))
+               for name, wanted in (("block", with_block), ("outputs", with_outputs)) if wanted]
+    return staged.mapInArrow(_scorer(bc, keep, width, with_block, with_outputs), T.StructType(fields))
 
 
 def row_loss(p: Column, y: Column) -> Column:

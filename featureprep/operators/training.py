@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -75,14 +75,14 @@ def _unflatten(layout, vec: np.ndarray) -> tuple[dict, dict]:
     return params, state
 
 
-def _train_shard(spec, params, state, x, y, config: TrainConfig, rng):
+def _train_shard(spec, params, state, x, y, weights, config: TrainConfig, rng):
     adam = layers.Adam(config.rate, config.beta1, config.beta2, config.eps)
     order = rng.permutation(len(y))
     for lo in range(0, len(order), config.batch_size):
         idx = order[lo:lo + config.batch_size]
         xb, yb = x[idx], y[idx]
         p, cache = layers.forward(spec, params, xb, training=True, rng=rng)
-        grads = layers.backward(spec, params, cache, p, yb, 1.0 / len(yb))
+        grads = layers.backward(spec, params, cache, p, yb, weights[idx] / len(yb))
         adam.step(params, grads, state)
         for i, entry in enumerate(cache.get("layers", [])):
             if "bn_mean" in entry:
@@ -97,17 +97,18 @@ def _epoch_fn(bc, config: TrainConfig, epoch: int, width: int):
     def run(pdf):
         import pandas as pd
 
-        spec, params, state, layout = pickle.loads(bc.value)
         pdf = pdf.sort_values("_key", kind="stable")
         shard = int(pdf["_shard"].iloc[0])
         x = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["_x"]]).reshape(-1, width)
-        y = pdf["_y"].to_numpy(dtype=np.float64)
-        rng = np.random.default_rng([config.seed, epoch, shard])
-        params = {k: v.copy() for k, v in params.items()}
-        state = {k: (v.copy() if isinstance(v, np.ndarray) else v) for k, v in state.items()}
-        _train_shard(spec, params, state, x, y, config, rng)
-        _, vec = _flatten(params, state)
-        return pd.DataFrame({"n": [len(y)], "vec": [(vec * len(y)).tolist()]})
+        y, weights = (pdf[c].to_numpy(dtype=np.float64) for c in ("_y", "_w"))
+        out = []
+        for number, (spec, params, state) in enumerate(pickle.loads(bc.value)):
+            # Every candidate sees the rows in the same order.
+            rng = np.random.default_rng([config.seed, epoch, shard])
+            _train_shard(spec, params, state, x, y, weights, config, rng)
+            _, vec = _flatten(params, state)
+            out.append((number, len(y), (vec * len(y)).tolist()))
+        return pd.DataFrame(out, columns=["model", "n", "vec"])
     return run
 
 
@@ -116,62 +117,79 @@ def _epoch_fn(bc, config: TrainConfig, epoch: int, width: int):
 DIRECT_SHARDS = 16
 
 
-def _weighted_mean_vector(parts: DataFrame, n_shards: int) -> np.ndarray:
-    """Row-weighted mean of the shards' (already row-scaled) vectors."""
+def _weighted_mean_vectors(parts: DataFrame, n_shards: int, n_rows: int) -> dict[int, np.ndarray]:
+    """Per model, the row-weighted mean of the shards' (already row-scaled) vectors."""
     if n_shards <= DIRECT_SHARDS:
-        rows = parts.collect()
-        total = sum(r["n"] for r in rows)
-        return np.sum([np.asarray(r["vec"]) for r in rows], axis=0) / float(total)
-    total = parts.agg(F.sum("n")).first()[0]
-    sums = (parts.select(F.posexplode("vec").alias("pos", "v"))
-            .groupBy("pos").agg(F.sum("v").alias("s")).collect())
-    vec = np.zeros(len(sums))
-    for r in sums:
-        vec[r["pos"]] = r["s"]
-    return vec / float(total)
-
-
-def fit_minibatch(data: DataFrame, spec: dict, params: dict, config: TrainConfig, *,
-                  key: str = "row_id", features: str = "x", label: str = "y",
-                  width: int = 16,
-                  on_epoch: Callable[[int, dict, dict], None] | None = None) -> dict:
-    """Train ``params`` in place of a copy; returns the final parameters.
-
-    ``data`` holds the key, a feature list of ``width`` numbers and a 0/1
-    label.  ``on_epoch(epoch, spec, params)`` runs after every epoch, e.g.
-    to evaluate.
+        found = parts.collect()
+        return {m: np.sum([np.asarray(r["vec"]) for r in found if r["model"] == m], axis=0) / n_rows
+                for m in {r["model"] for r in found}}
+    sums = (parts.select("model", F.posexplode("vec").alias("pos", "v"))
+            .groupBy("model", "pos").agg(F.sum("v").alias("s")).collect())
+    out: dict[int, np.ndarray] = {}
+    for m in {r["model"] for r in sums}:
+        mine = sorted((r["pos"], r["s"]) for r in sums if r["model"] == m)
+        out[m] = np.array([v for _, v in mine]) / n_rows
+    return out
+
+
+def fit_candidates(data: DataFrame, candidates: Sequence[tuple[dict, dict]], config: TrainConfig, *,
+                   key: str = "row_id", features: str = "x", label: str = "y",
+                   weight: str | None = None, width: int = 16,
+                   on_epoch: Callable[[int, list[dict]], None] | None = None) -> list[dict]:
+    """Train several ``(spec, params)`` on the same rows; returns their final parameters.
+
+    ``data`` holds the key, a feature list of ``width`` numbers and a label: 0 or 1,
+    or the number of the right output unit for a softmax.  With ``weight``, each row's
+    loss is multiplied by that column (null counts as 1).  The rows are placed once
+    and every task trains all candidates on its shard, so more candidates cost no
+    more passes over the data.  ``on_epoch(epoch, params of all)`` runs after every
+    epoch, e.g. to evaluate.
     """
     spark = data.sparkSession
     ensure_package(spark)
     n = data.count()
     n_shards = max(1, math.ceil(n / config.rows_per_shard))
+    row_weight = F.lit(1.0) if weight is None else F.coalesce(
+        F.col(weight).cast("double"), F.lit(1.0))
     # Rows are placed by shard once and cached, so every epoch's grouped map
     # reads its shard locally instead of shuffling the data again.
     staged = data.select(
         F.col(key).alias("_key"), F.col(features).cast("array<double>").alias("_x"),
-        F.col(label).cast("double").alias("_y"),
+        F.col(label).cast("double").alias("_y"), row_weight.alias("_w"),
         F.pmod(F.xxhash64(F.lit(config.seed), F.col(key)), F.lit(n_shards)).alias("_shard"),
     ).repartition(n_shards, "_shard").persist()
-    params = {k: np.asarray(v, dtype=np.float64).copy() for k, v in params.items()}
-    state: dict = {}
+    models = []
+    for spec, params in candidates:
+        params = {k: np.asarray(v, dtype=np.float64).copy() for k, v in params.items()}
+        state = {f"{moment}.{name}": np.zeros_like(params[name]) for name in params
+                 if layers.trainable(name) for moment in "mv"}
+        models.append((spec, params, state))
     try:
         for epoch in range(1, config.epochs + 1):
-            if not state:
-                for name in params:
-                    if layers.trainable(name):
-                        state["m." + name] = np.zeros_like(params[name])
-                        state["v." + name] = np.zeros_like(params[name])
-            layout, _ = _flatten(params, state)
-            bc = spark.sparkContext.broadcast(pickle.dumps((spec, params, state, layout)))
+            bc = spark.sparkContext.broadcast(pickle.dumps(models))
             parts = staged.groupBy("_shard").applyInPandas(
-                _epoch_fn(bc, config, epoch, width), "n long, vec array<double>")
-            params, state = _unflatten(layout, _weighted_mean_vector(parts, n_shards))
+                _epoch_fn(bc, config, epoch, width), "model int, n long, vec array<double>")
+            means = _weighted_mean_vectors(parts, n_shards, n)
+            models = [(spec, *_unflatten(_flatten(params, state)[0], means[number]))
+                      if number in means else (spec, params, state)
+                      for number, (spec, params, state) in enumerate(models)]
             bc.unpersist()
             if on_epoch is not None:
-                on_epoch(epoch, spec, params)
+                on_epoch(epoch, [params for _, params, _ in models])
     finally:
         staged.unpersist()
-    return params
+    return [params for _, params, _ in models]
+
+
+def fit_minibatch(data: DataFrame, spec: dict, params: dict, config: TrainConfig, *,
+                  on_epoch: Callable[[int, dict, dict], None] | None = None, **columns) -> dict:
+    """Train one model; see :func:`fit_candidates`.  ``on_epoch(epoch, spec, params)``
+    runs after every epoch."""
+    def tell(epoch: int, all_params: list[dict]) -> None:
+        on_epoch(epoch, spec, all_params[0])
+
+    return fit_candidates(data, [(spec, params)], config,
+                          on_epoch=tell if on_epoch is not None else None, **columns)[0]
 
 
 def _gradient_fn(bc, width: int):

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,13 @@ from pyspark.sql import functions as F
 from featureprep.functions import layers
 from featureprep.operators import models as M
 from featureprep.operators.batching import seeded_split
-from featureprep.operators.training import TrainConfig, fit_minibatch, full_batch_steps
+from featureprep.operators.training import (
+    TrainConfig,
+    fit_candidates,
+    fit_minibatch,
+    full_batch_steps,
+)
 from featureprep.session import work_dir
-from featureprep.sources import files
 from featureprep.sources.tables import read_table
 
 WIDTH = 16
@@ -90,45 +95,50 @@ def adam_full_batch_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(history, "step int, loss double, accuracy double")
 
 
-def _split(spark, data_dir) -> DataFrame:
-    data = trainable_vectors(spark, data_dir)
-    return seeded_split(data, "row_id", SPLIT_SEED).persist()
+@contextmanager
+def _split(spark, data_dir) -> Iterator[DataFrame]:
+    """The trainable vectors with their part, cached while they are in use.
 
+    Results that are computed later read the split's checkpoint instead.
+    """
+    split = seeded_split(trainable_vectors(spark, data_dir), "row_id", SPLIT_SEED).persist()
+    try:
+        yield split
+    finally:
+        split.unpersist()
 
-def _metrics_by_part(parts: DataFrame, spec, params) -> dict:
-    scored = M.score(parts, {"m": (spec, params)}, features="x", width=WIDTH,
-                     keep=("part", "y"))
-    rows = M.evaluate(scored, label="y", by=("part",)).collect()
+
+def _metrics_by_part(parts: DataFrame, spec, params, weight: str | None = None) -> dict:
+    keep = ("part", "y") if weight is None else ("part", "y", weight)
+    scored = M.score(parts, {"m": (spec, params)}, features="x", width=WIDTH, keep=keep)
+    rows = M.evaluate(scored, label="y", by=("part",), weight=weight).collect()
     return {r["part"]: (int(r["n_rows"]), float(r["loss"]), float(r["accuracy"])) for r in rows}
 
 
-def _save_model(spark, name: str, spec: dict, params: dict) -> str:
-    """Weights (and batch-norm moving moments) saved as JSON beside the run."""
-    path = work_dir(spark, name)
-    body = {"spec": spec, "params": {k: {"shape": list(v.shape), "values": v.ravel().tolist()}
-                                     for k, v in params.items()}}
-    files.write_bytes(files.join(path, "model.json"), json.dumps(body).encode("utf-8"))
-    return path
+def _save_model(spark, name: str, spec: dict, params: dict, **settings) -> None:
+    M.save_model(work_dir(spark, name), spec, params, **settings)
 
 
-def _train_with_history(spark, data_dir, spec, params, epochs):
-    split = _split(spark, data_dir)
-    fit = split.filter(F.col("part") == "train")
-    watched = split.filter(F.col("part").isin("train", "validation"))
+def _train_with_history(spark, data_dir, spec, params, epochs, weight: str | None = None):
+    """The final parameters, and per epoch the metrics of the training and validation rows."""
     history = []
+    with _split(spark, data_dir) as split:
+        watched = split.filter(F.col("part").isin("train", "validation"))
+
+        def record(epoch, spec_, params_):
+            m = _metrics_by_part(watched, spec_, params_, weight)
+            history.append((epoch, *m["train"][1:], *m["validation"][1:]))
 
-    def record(epoch, spec_, params_):
-        m = _metrics_by_part(watched, spec_, params_)
-        history.append((epoch, *m["train"][1:], *m["validation"][1:]))
-    final = fit_minibatch(fit, spec, params, TrainConfig(epochs=epochs, seed=SPLIT_SEED),
-                          width=WIDTH, on_epoch=record)
-    return split, final, history
+        final = fit_minibatch(split.filter(F.col("part") == "train"), spec, params,
+                              TrainConfig(epochs=epochs, seed=SPLIT_SEED), width=WIDTH,
+                              weight=weight, on_epoch=record)
+    return final, history
 
 
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense 16-8 classifier, 10 epochs of Adam; per-epoch train/validation metrics."""
     spec, params = layers.init_dense(np.random.default_rng(SPLIT_SEED), WIDTH, [16, 8])
-    _, _, history = _train_with_history(spark, data_dir, spec, params, 10)
+    _, history = _train_with_history(spark, data_dir, spec, params, 10)
     return spark.createDataFrame(
         history, "epoch int, loss double, accuracy double, val_loss double, val_accuracy double")
 
@@ -137,18 +147,83 @@ def train_dense_batchnorm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense classifier with batch and layer norm after each hidden activation."""
     spec, params = layers.init_dense(np.random.default_rng(SPLIT_SEED), WIDTH, [16, 8],
                                      batch_norm=True, layer_norm=True)
-    _, final, history = _train_with_history(spark, data_dir, spec, params, 10)
+    final, history = _train_with_history(spark, data_dir, spec, params, 10)
     _save_model(spark, "train_dense_batchnorm", spec, final)
     return spark.createDataFrame([(h[0], h[3], h[4]) for h in history],
                                  "epoch int, val_loss double, val_accuracy double")
 
 
+def weighted_train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense classifier trained with the rows' sample weights in the loss;
+    weighted validation metrics per epoch."""
+    spec, params = layers.init_dense(np.random.default_rng(SPLIT_SEED), WIDTH, [16, 8])
+    final, history = _train_with_history(spark, data_dir, spec, params, 10, weight="weight")
+    _save_model(spark, "weighted_train_classifier", spec, final)
+    return spark.createDataFrame([(h[0], h[3], h[4]) for h in history],
+                                 "epoch int, val_loss double, val_accuracy double")
+
+
+def train_softmax_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense classifier with one softmax unit per label; every row's probability
+    for each class, in ascending order of the labels."""
+    with _split(spark, data_dir) as split:
+        # One row per class.
+        classes = [r["y"] for r in split.select("y").distinct().orderBy("y").collect()]
+        unit = F.array_position(F.array(*map(F.lit, classes)), F.col("y")) - 1 if classes else F.lit(0)
+        rows = split.select("row_id", "x", "y", unit.alias("unit"), F.when(
+            F.col("part") == "test", "test").otherwise("train").alias("part"))
+        spec, params = layers.init_dense(np.random.default_rng(SPLIT_SEED), WIDTH, [16, 8],
+                                         units=max(1, len(classes)), output="softmax")
+        if len(classes) > 1:  # a single class has nothing to learn
+            params = fit_minibatch(rows.where("part = 'train'"), spec, params,
+                                   TrainConfig(epochs=10, seed=SPLIT_SEED), width=WIDTH, label="unit")
+    _save_model(spark, "train_softmax_classifier", spec, params, classes=classes)
+    scored = M.score(rows, {"m": (spec, params)}, features="x", width=WIDTH,
+                     keep=("row_id", "part", "y"), with_outputs=True)
+    best = F.array_position("outputs", F.array_max("outputs")).cast("int")
+    return scored.select("row_id", "part", F.col("y").alias("label"),
+                         F.col("outputs").alias("probabilities"),
+                         F.element_at(F.array(*map(F.lit, classes)).cast("array<double>"), best)
+                         .alias("predicted"))
+
+
+# Settings that are tried for the dense classifier: hidden layers and batch norm.
+CANDIDATES = [(hidden, batch_norm) for hidden in ((16, 8), (32, 16)) for batch_norm in (False, True)]
+
+
+def tune_dense_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train all candidates on the same rows, choose by validation loss and test
+    only the chosen one, which is saved with its settings."""
+    models = [layers.init_dense(np.random.default_rng(SPLIT_SEED), WIDTH, hidden, batch_norm=norm)
+              for hidden, norm in CANDIDATES]
+    with _split(spark, data_dir) as split:
+        final = fit_candidates(split.where("part = 'train'"), models,
+                               TrainConfig(epochs=10, seed=SPLIT_SEED), width=WIDTH)
+        trained = {str(i): (spec, params) for i, ((spec, _), params) in enumerate(zip(models, final))}
+        scored = M.score(split.where("part = 'validation'"), trained, features="x", width=WIDTH,
+                         keep=("y",))
+        found = {int(r["model_id"]): r for r in M.evaluate(scored, label="y").collect()}
+        best = min(found, key=lambda i: found[i]["loss"], default=None)
+        tested = (None if best is None else _metrics_by_part(
+            split.where("part = 'test'"), *trained[str(best)]).get("test"))
+    rows = []
+    for i, (hidden, batch_norm) in enumerate(CANDIDATES):
+        loss, accuracy = (found[i]["loss"], found[i]["accuracy"]) if i in found else (None, None)
+        rows.append(("-".join(map(str, hidden)), batch_norm, loss, accuracy, i == best,
+                     tested[2] if i == best and tested else None))
+    if best is not None:
+        _save_model(spark, "tune_dense_classifier", *trained[str(best)], hidden=rows[best][0],
+                    batch_norm=rows[best][1], val_loss=rows[best][2])
+    return spark.createDataFrame(rows, "hidden string, batch_norm boolean, val_loss double, "
+                                       "val_accuracy double, selected boolean, test_accuracy double")
+
+
 def score_with_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the fitting rows for 5 epochs, then score every test row."""
     spec, params = layers.init_dense(np.random.default_rng(SPLIT_SEED), WIDTH, [16, 8])
-    split = _split(spark, data_dir)
-    final = fit_minibatch(split.filter(F.col("part") == "train"), spec, params,
-                          TrainConfig(epochs=5, seed=SPLIT_SEED), width=WIDTH)
+    with _split(spark, data_dir) as split:
+        final = fit_minibatch(split.filter(F.col("part") == "train"), spec, params,
+                              TrainConfig(epochs=5, seed=SPLIT_SEED), width=WIDTH)
     _save_model(spark, "score_with_trained_model", spec, final)
     test = split.filter(F.col("part") == "test")
     scored = M.score(test, {"m": (spec, final)}, features="x", width=WIDTH, keep=("row_id", "y"))
@@ -157,10 +232,10 @@ def score_with_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train_eval(spark, data_dir, spec, params) -> DataFrame:
-    split = _split(spark, data_dir)
-    final = fit_minibatch(split.filter(F.col("part") == "train"), spec, params,
-                          TrainConfig(epochs=5, seed=SPLIT_SEED), width=WIDTH)
-    m = _metrics_by_part(split, spec, final)
+    with _split(spark, data_dir) as split:
+        final = fit_minibatch(split.filter(F.col("part") == "train"), spec, params,
+                              TrainConfig(epochs=5, seed=SPLIT_SEED), width=WIDTH)
+        m = _metrics_by_part(split, spec, final)
     rows = [(part, *m[part]) for part in ("train", "validation", "test") if part in m]
     return spark.createDataFrame(rows, "part string, n_rows bigint, loss double, accuracy double")
 

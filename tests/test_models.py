@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 
 from featureprep.functions import layers
 from featureprep.operators import models as M
-from featureprep.operators.training import TrainConfig, fit_minibatch, full_batch_steps
+from featureprep.operators.training import (
+    TrainConfig,
+    fit_candidates,
+    fit_minibatch,
+    full_batch_steps,
+)
 from featureprep.plans import model_jobs
 from featureprep.sources.tables import read_table
 
@@ -143,3 +148,90 @@ def test_full_batch_steps_match_local_adam(spark):
         p, cache = layers.forward(spec, local, x)
         assert loss == pytest.approx(layers.bce(p, y, clip=False).mean(), abs=1e-9)
         adam.step(local, layers.backward(spec, local, cache, p, y, 1 / len(y)), state)
+
+
+@pytest.mark.parametrize("units, batch_norm", [(1, False), (3, False), (3, True)])
+def test_gradients_match_finite_differences(units, batch_norm):
+    rng = np.random.default_rng(4)
+    spec, params = layers.init_dense(rng, 5, [4], batch_norm=batch_norm, layer_norm=True,
+                                     activation="tanh", units=units)
+    x, y, weights = rng.normal(size=(7, 5)), rng.integers(0, max(units, 2), 7), rng.random(7)
+
+    def loss():
+        p = layers.forward(spec, params, x, training=True)[0]
+        each = layers.bce(p, y) if units == 1 else -np.log(p[np.arange(7), y])
+        return (weights * each).sum()
+
+    p, cache = layers.forward(spec, params, x, training=True)
+    for name, grad in layers.backward(spec, params, cache, p, y, weights).items():
+        for at in np.ndindex(grad.shape):
+            params[name][at] += 1e-5
+            above = loss()
+            params[name][at] -= 2e-5
+            assert grad[at] == pytest.approx((above - loss()) / 2e-5, abs=1e-5), name
+            params[name][at] += 1e-5
+
+
+def test_rows_without_weight_teach_nothing(spark):
+    data = _clusters(spark, n=200).withColumn("w", (F.col("row_id") % 3 > 0).cast("double"))
+    changed = data.withColumn("y", F.when(F.col("w") == 0, 1 - F.col("y")).otherwise(F.col("y")))
+    spec, params = layers.init_dense(np.random.default_rng(1), 16, [8])
+    config = TrainConfig(epochs=2)
+    a, b, plain = (fit_minibatch(d, spec, params, config, weight=w)
+                   for d, w in ((data, "w"), (changed, "w"), (data, None)))
+    assert all(np.allclose(a[k], b[k]) for k in a)
+    assert not np.allclose(a["0.kernel"], plain["0.kernel"])
+
+
+def test_candidates_train_as_if_alone(spark):
+    data, config = _clusters(spark, n=300), TrainConfig(epochs=2, rows_per_shard=15)
+    models = [layers.init_dense(np.random.default_rng(i), 16, [8], batch_norm=bool(i)) for i in (0, 1)]
+    together = fit_candidates(data, models, config)
+    for (spec, params), found in zip(models, together):
+        alone = fit_minibatch(data, spec, params, config)
+        assert all(np.allclose(alone[k], found[k]) for k in alone)
+
+
+def test_other_outputs_are_kept(spark):
+    weights = [("m", "dense", 0, "kernel", "linear", [2, 1], [2.0, 1.0]),
+               ("m", "dense", 0, "bias", "linear", [1], [0.5]),
+               ("k", "dense", 0, "kernel", None, [2, 2], [1.0, 0.0, 0.0, 1.0]),
+               ("k", "dense", 0, "bias", None, [2], [0.0, 0.0])]
+    table = spark.createDataFrame(weights, "model_id string, kind string, layer int, param string, "
+                                           "activation string, shape array<int>, values array<double>")
+    rows = spark.createDataFrame([(1, [3.0, 4.0]), (2, None), (3, [1.0, 1.0])],
+                                 "row_id int, features array<double>")
+    found = {(r["model_id"], r["row_id"]): (r["p"], r["outputs"]) for r in M.score(
+        rows, M.models_from_weights(table), width=2, with_outputs=True).collect()}
+    assert found["m", 1] == (10.5, [10.5]) and found["m", 2] == (None, None)
+    assert found["k", 1][0] is None and found["k", 1][1] == pytest.approx([1 / (1 + math.e), math.e / (1 + math.e)])
+    assert found["k", 2] == (None, None) and found["k", 3] == (None, [0.5, 0.5])
+
+
+def test_saved_models_come_back(tmp_path):
+    spec, params = layers.init_dense(np.random.default_rng(0), 3, [2], batch_norm=True, units=3)
+    M.save_model(str(tmp_path), spec, params, classes=[1.0, 2.0, 4.0])
+    spec_, params_, settings = M.load_model(str(tmp_path))
+    assert spec_ == spec and settings == {"classes": [1.0, 2.0, 4.0]} and params.keys() == params_.keys()
+    assert all((params[k] == params_[k]).all() for k in params)
+
+
+def test_trained_jobs_keep_their_promises(spark, sf_dir):
+    rows = model_jobs.train_softmax_classifier(spark, sf_dir).collect()
+    n = model_jobs.trainable_vectors(spark, sf_dir).count()
+    assert len(rows) == n and sum(r["part"] == "train" for r in rows) == n * 8 // 10
+    assert all(len(r["probabilities"]) == 2 and abs(sum(r["probabilities"]) - 1) < 1e-6
+               and r["predicted"] == float(r["probabilities"][1] > r["probabilities"][0]) for r in rows)
+    test = [r for r in rows if r["part"] == "test"]
+    assert sum(r["predicted"] == r["label"] for r in test) >= 0.75 * len(test)
+
+    epochs = {r["epoch"]: r for r in model_jobs.weighted_train_classifier(spark, sf_dir).collect()}
+    assert epochs[10]["val_accuracy"] >= 0.75 and epochs[10]["val_loss"] < epochs[1]["val_loss"]
+
+    tuned = model_jobs.tune_dense_classifier(spark, sf_dir).collect()
+    best, = [r for r in tuned if r["selected"]]
+    assert best["val_loss"] == min(r["val_loss"] for r in tuned) and best["test_accuracy"] >= 0.75
+    assert len(tuned) == 4 and sum(r["test_accuracy"] is None for r in tuned) == 3
+
+    normed = {r["epoch"]: r for r in model_jobs.train_dense_batchnorm(spark, sf_dir).collect()}
+    assert normed[10]["val_accuracy"] >= 0.70
