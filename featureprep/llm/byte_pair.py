@@ -18,6 +18,8 @@ import json
 
 import regex
 
+from featureprep.llm.texts import Recent
+
 # The pieces that are encoded separately (a contraction, a word, a number, other
 # signs, white space), as published with the vocabularies that use it.
 PIECE_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
@@ -134,14 +136,15 @@ class BytePairs:
         return out[::-1]
 
 
+def rank_table(data: bytes) -> dict[int, bytes]:
+    """The bytes of each token id, from lines of ``<base64 token> <rank>``."""
+    lines = (line.split() for line in data.splitlines() if line.strip())
+    return {int(rank): base64.b64decode(token) for token, rank in lines}
+
+
 def read_rank_file(data: bytes) -> BytePairs:
     """A vocabulary from lines of ``<base64 token> <rank>``."""
-    ranks = {}
-    for line in data.splitlines():
-        if line.strip():
-            token, rank = line.split()
-            ranks[base64.b64decode(token)] = int(rank)
-    return BytePairs(ranks)
+    return BytePairs({token: rank for rank, token in rank_table(data).items()})
 
 
 def read_vocabulary_json(data: bytes) -> BytePairs:
@@ -155,14 +158,14 @@ def read_vocabulary_json(data: bytes) -> BytePairs:
     if (model["type"] != "BPE" or pieces.get("type") != "ByteLevel" or spec["normalizer"]
             or pieces.get("add_prefix_space") or not pieces.get("use_regex", True)):
         raise ValueError("not a plain byte-level pair encoding")
-    byte_of = _printable_bytes()
+    byte_of = printable_bytes()
     added = {t["content"]: t["id"] for t in spec["added_tokens"]}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in model["vocab"].items()
              if token not in added}
     return BytePairs(ranks, added)
 
 
-def _printable_bytes() -> dict[str, int]:
+def printable_bytes() -> dict[str, int]:
     """The printable character that stands for each byte in such documents:
     visible Latin-1 characters for themselves, the others counted from U+0100."""
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -170,30 +173,23 @@ def _printable_bytes() -> dict[str, int]:
     return {**{chr(b): b for b in shown}, **{chr(0x100 + i): b for i, b in enumerate(hidden)}}
 
 
+# Stands for a part whose pieces depend on its neighbours.
+_OPEN = object()
+
+
 class PieceCache:
     """Maps whole texts through a function of their pieces, remembering results.
 
     Texts are first cut at single spaces, which always start a piece; a part is
     looked up as a whole.  Where white space touches a cut, the piece borders
-    depend on the neighbours, and the text is cut by the pattern instead.  The
-    cache is emptied when it holds ``limit`` entries, so its memory is bounded.
+    depend on the neighbours, and the text is cut by the pattern instead.
     """
 
-    def __init__(self, of_piece, combine, limit: int = 700_000):
-        self._of_piece, self._combine, self._limit = of_piece, combine, limit
+    def __init__(self, of_piece, combine):
+        self._of_piece, self._combine = of_piece, combine
         self._pattern = regex.compile(PIECE_PATTERN)
-        self._parts: dict[str, object] = {}   # parts that follow a space
-        self._pieces: dict[str, object] = {}
-
-    def _piece(self, piece: str):
-        found = self._pieces.get(piece)
-        if found is None:
-            found = self._of_piece(piece.encode())
-            if len(self._pieces) >= self._limit:
-                self._pieces.clear()
-            if len(piece) <= 64:
-                self._pieces[piece] = found
-        return found
+        self._parts = Recent(self._part, 450_000)  # parts that follow a space
+        self._pieces = Recent(lambda piece: of_piece(piece.encode()))
 
     def pieces(self, text: str) -> list[str]:
         return self._pattern.findall(text)
@@ -202,16 +198,11 @@ class PieceCache:
         """The results for the segments of ``text`` in order, and whether the
         segments are its space-separated parts; see :meth:`segments`."""
         first, *rest = text.split(" ")
-        if rest and (not first or first[-1].isspace()):
-            return [self._piece(p) for p in self.pieces(text)], False
-        parts = self._parts
-        try:
-            found = [parts[p] for p in rest]
-        except KeyError:
-            found = [self._part(p) for p in rest]
-        if None in found:
-            return [self._piece(p) for p in self.pieces(text)], False
-        return [*(self._piece(p) for p in self.pieces(first)), *found], True
+        if not rest or first and not first[-1].isspace():
+            found = self._parts.get_all(rest)
+            if _OPEN not in found:
+                return [*self._pieces.get_all(self.pieces(first)), *found], True
+        return self._pieces.get_all(self.pieces(text)), False
 
     def values(self, text: str) -> list:
         return self.lookup(text)[0]
@@ -224,15 +215,12 @@ class PieceCache:
         return [*self.pieces(first), *(" " + p for p in rest)]
 
     def _part(self, part: str):
-        """The result for a part after a space; None if white space touches its ends."""
-        parts = self._parts
-        if part in parts:
-            return parts[part]
-        value = None
-        if part and not part[0].isspace() and not part[-1].isspace():
-            value = self._combine([self._piece(x) for x in self.pieces(" " + part)])
-        if len(parts) >= self._limit:
-            parts.clear()
-        if len(part) <= 64:
-            parts[part] = value
-        return value
+        """The result for a part after a space, or ``_OPEN``."""
+        if part.isalpha():
+            return self._of_piece((" " + part).encode())
+        if not part or part[0].isspace() or part[-1].isspace():
+            return _OPEN
+        letters = part.rstrip(",.")
+        if letters.isalpha():  # letters and signs are pieces of their own
+            return self._combine([self._parts[letters], self._pieces[part[len(letters):]]])
+        return self._combine(self._pieces.get_all(self.pieces(" " + part)))

@@ -13,7 +13,7 @@ import sys
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureprep.llm.byte_pair import BytePairs, PieceCache, read_rank_file
+from featureprep.llm.byte_pair import BytePairs, PieceCache, rank_table, read_rank_file
 from featureprep.llm.texts import held_in_process, map_texts
 from featureprep.session import ensure_package
 from featureprep.sources import files
@@ -101,7 +101,7 @@ def decode_ids(encoded: DataFrame, rank_path: str, *, ids_col: str = "ids",
     def decode(values):
         import numpy as np
 
-        token_bytes = held_in_process(_encoder, ranks)[0].token_bytes
+        token_bytes = held_in_process(rank_table, ranks)
 
         def one(ids):
             if ids is None:

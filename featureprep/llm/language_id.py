@@ -221,47 +221,69 @@ def train(labelled: DataFrame, pieces: list[str], *, text_col: str = "text",
     return model
 
 
+# Parts that a process remembers scores of, at most, and numbers kept for them.
+REMEMBERED_PARTS = 300_000
+REMEMBERED_NUMBERS = 4_000_000
+
+
 class _Scorer:
-    """Scores texts, remembering the space-separated parts it has seen."""
+    """Scores texts, remembering the space-separated parts it has seen.
 
-    def __init__(self, model: LanguageModel, limit: int = 2_000_000):
-        import numpy as np
+    When the memory is full, parts that are not used again are forgotten.
+    """
 
+    def __init__(self, model: LanguageModel):
         self.model, self._finder = model, _finder(model.pieces)
-        self._limit = max(10_000, limit // (len(model.languages) + 1))
-        self._rows: dict[str, int] = {}
-        # Per part: its log-probability by language, and its number of words.
-        self._table = np.zeros((1024, len(model.languages) + 1))
+        self._limit = min(REMEMBERED_PARTS, REMEMBERED_NUMBERS // (len(model.languages) + 1))
+        self._rows, self._table = {}, self._room(0)
+        self._old_rows, self._old_table = self._rows, self._table
 
-    def _learn(self, parts: list[str]) -> None:
+    def _room(self, rows: int):
+        """Per part: its log-probability by language, and its number of words."""
         import numpy as np
 
-        words = [words_of(p) for p in parts]
-        distinct = sorted({w for ws in words for w in ws})
-        at = {w: i for i, w in enumerate(distinct)}
+        return np.zeros((max(1024, rows), len(self.model.languages) + 1))
+
+    def _learn(self, parts: list[str]) -> None:
         first, needed = len(self._rows), len(self._rows) + len(parts)
         if needed > len(self._table):
-            grown = np.zeros((max(needed, 2 * len(self._table)), self._table.shape[1]))
+            grown = self._room(max(needed, 2 * len(self._table)))
             grown[:len(self._table)] = self._table
             self._table = grown
-        self._table[first:needed] = 0
+        # Parts of the older memory move over, the others are scored.
+        seen = [p for p in parts if p in self._old_rows]
+        middle = first + len(seen)
+        self._table[first:middle] = self._old_table[[self._old_rows[p] for p in seen]]
+        new = [p for p in parts if p not in self._old_rows]
+        self._table[middle:needed] = self._measure(new)
+        self._rows.update(zip(seen + new, range(first, needed)))
+
+    def _measure(self, parts: list[str]):
+        import numpy as np
+
+        out = np.zeros((len(parts), self._table.shape[1]))
+        words = [words_of(p) for p in parts]
+        distinct = sorted({w for ws in words for w in ws})
         if distinct:
+            at = {w: i for i, w in enumerate(distinct)}
             lattice = Lattice(distinct, self._finder, len(self.model.pieces))
             logs = np.log(lattice.forward(self.model.probabilities[lattice.pieces])[lattice.lasts])
-            part = np.repeat(np.arange(first, needed), [len(ws) for ws in words])
+            part = np.repeat(np.arange(len(parts)), [len(ws) for ws in words])
             uses = np.array([at[w] for ws in words for w in ws], np.int64)
             for column in range(logs.shape[1]):
-                self._table[first:needed, column] = np.bincount(
-                    part - first, logs[uses, column], len(parts))
-            self._table[first:needed, -1] = [len(ws) for ws in words]
-        self._rows.update(zip(parts, range(first, needed)))
+                out[:, column] = np.bincount(part, logs[uses, column], len(parts))
+            out[:, -1] = [len(ws) for ws in words]
+        return out
 
     def score_all(self, texts: list[str]) -> list[tuple[str, float]]:
         """Language and probability of each text; new parts are learned together."""
-        split = [t.split() for t in texts]
-        if len(self._rows) > self._limit:
-            self._rows.clear()
+        # Commas and stops belong to no word, so "word," and "word." are one part.
+        split = [t.lower().replace(",", " ").replace(".", " ").split() for t in texts]
         missing = {p for parts in split for p in parts if p not in self._rows}
+        if len(self._rows) + len(missing) > self._limit and self._rows:
+            self._old_rows, self._old_table = self._rows, self._table
+            self._rows, self._table = {}, self._room(0)
+            missing = {p for parts in split for p in parts}
         if missing:
             self._learn(sorted(missing))
         return [self._score(parts) for parts in split]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,41 @@ def held_in_process(build: Callable, source):
     return _held[1]
 
 
+class Recent:
+    """Values of many keys, made when first asked for and remembered while in use.
+
+    After every ``limit`` remembered values, those that were not asked for since the
+    last time are forgotten.  Frequent keys stay, and memory is bounded.  Keys are
+    strings; long ones are never remembered.  A value is never None.
+    """
+
+    def __init__(self, make: Callable[[str], object], limit: int = 300_000):
+        self._make, self._limit = make, limit
+        self._new: dict[str, object] = {}
+        self._old: dict[str, object] = {}
+
+    def __getitem__(self, key: str):
+        value = self._new.get(key)
+        if value is None:
+            value = self._old.get(key)
+            if value is None:
+                value = self._make(key)
+            if len(key) <= 64:
+                if len(self._new) >= self._limit:
+                    self._old, self._new = self._new, {}
+                self._new[key] = value
+        return value
+
+    def get_all(self, keys: list[str]) -> list:
+        found = list(map(self._new.get, keys))
+        at = -1
+        with suppress(ValueError):  # no further key is new
+            while True:
+                at = found.index(None, at + 1)
+                found[at] = self[keys[at]]
+        return found
+
+
 # Rows whose texts are Python objects at the same time, at most.
 SLICE_ROWS = 1000
 

@@ -63,12 +63,14 @@ class TokenCounter:
     def _within_segment(self, segment: str, budget: int) -> int:
         done = 0
         for piece in self._cache.pieces(segment):
-            data = piece.encode()
-            ids = self.pairs.encode_piece(data)
-            done += sum(len(self.pairs.token_bytes[t]) for t in ids[:budget])
-            if len(ids) >= budget:
+            last, counts = self.pairs.prefix_table(piece.encode())
+            end = len(counts)
+            while end and counts[end - 1] > budget:
+                end -= len(self.pairs.token_bytes[last[end - 1]])
+            done += end
+            if end < len(counts):
                 break
-            budget -= len(ids)
+            budget -= counts[-1]
         return done
 
 
