@@ -23,14 +23,18 @@ from featureprep.sources.tables import read_table
 
 
 def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Add ``_row``, a number of its own for each row, and ``_key``, which sorts by document id.
+    """Give each row a number of its own: ``row``, ``key`` (sorts by document id), ``text``
+    and ``document``, which holds all columns, so that none can clash with the others.
 
     Document ids may be null or repeated.  The rows are written once, because the
     numbers could differ each time they are computed.
     """
     path = work_dir(spark, "keyed-documents")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path + "/rows")
-    return spark.read.parquet(path + "/rows").withColumn("_key", F.struct("doc_id", "_row"))
+    docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")
+                ).write.parquet(path + "/rows")
+    return spark.read.parquet(path + "/rows").select(
+        "row", F.struct("document.doc_id", "row").alias("key"),
+        F.col("document.text").alias("text"), "document")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,25 +48,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     model = language_id.train(docs, pieces)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.identify(docs, model, language_col="_language", score_col="_score")
-    return found.where(F.col("_language") != language_id.UNDETERMINED).select(*docs.columns)
+    found = language_id.identify(docs.select(F.struct("*").alias("document"), "text"), model)
+    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select("document.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of equal texts."""
     keyed = with_row_keys(spark, docs)
-    groups = exact_dedup.group_equal_texts(keyed, id_col="_key")
-    return keyed.join(groups.where("not kept").select("_key._row"), "_row", "left_anti").select(
-        *docs.columns)
+    groups = exact_dedup.group_equal_texts(keyed, id_col="key")
+    copies = groups.where("not kept").select("key.row")
+    return keyed.join(copies, "row", "left_anti").select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of nearly equal fingerprints."""
     keyed = with_row_keys(spark, docs)
     groups = simhash_dedup.group_near_texts(keyed, shingle=corpus_jobs.SHINGLE_WORDS,
-                                            max_bits=corpus_jobs.MAX_BITS, id_col="_key")
-    copies = groups.where("_key._row != component_id._row").select("_key._row")
-    return keyed.join(copies, "_row", "left_anti").select(*docs.columns)
+                                            max_bits=corpus_jobs.MAX_BITS, id_col="key")
+    copies = groups.where("key.row != component_id.row").select("key.row")
+    return keyed.join(copies, "row", "left_anti").select("document.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -70,12 +74,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
     Where a cut splits a character, a replacement character stands for the rest of it.
     """
-    others = [c for c in docs.columns if c not in ("text", "n_chars")]
-    keyed = with_row_keys(spark, docs).withColumn("_others", F.struct(*others))
+    others = [F.col("document")[c].alias(c) for c in docs.columns if c not in ("text", "n_chars")]
+    keyed = with_row_keys(spark, docs).select("row", "text", F.struct(*others).alias("others"))
     cleaned = passage_dedup.remove_repeated_passages(keyed, length=corpus_jobs.PASSAGE_BYTES,
-                                                     id_col="_row", carried="_others")
+                                                     id_col="row", carried="others")
     text = F.make_valid_utf8(F.col("rest").cast("string"))
-    return (cleaned.select("_others.*", text.alias("text")).where("text != ''")
+    return (cleaned.select("others.*", text.alias("text")).where("text != ''")
             .withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns))
 
 

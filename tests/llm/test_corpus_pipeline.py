@@ -36,3 +36,19 @@ def test_texts_with_letters_stay_without_labels(spark):
     rows = [(1, "some words"), (2, "12 ."), (3, None), (4, ""), (None, "1 é\n"), (6, "漢")]
     found = corpus_pipeline.keep_known_languages(spark, docs_of(spark, rows), "")
     assert left(found) == sorted([(1, "some words"), (None, "1 é\n"), (6, "漢")], key=str)
+
+
+def test_stages_keep_columns_with_names_of_their_own(spark, tmp_path):
+    # Texts made up for the test.
+    rows = [(i, f"{word} is the first word of this text and no other, which ends in {word}s", "en")
+            for i, word in enumerate(["apple", "river", "stone", "apple"])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string").selectExpr(
+        "*", "'s' AS source", "length(text) AS n_chars", "doc_id * 2 AS row", "'k' AS key",
+        "'d' AS document", "'r' AS _row", "'l' AS lang_pred", "0.5 AS score", "'o' AS others")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, str(tmp_path))
+        assert found.columns == docs.columns
+        kept = {r["doc_id"]: r for r in found.collect()}
+        assert {0, 1, 2} <= kept.keys()
+        assert all((r["row"], r["key"], r["document"], r["lang_pred"], r["others"])
+                   == (2 * i, "k", "d", "l", "o") for i, r in kept.items())
