@@ -29,6 +29,8 @@ UNDETERMINED = "und"
 # Labelled rows per language that a model is fitted on, about; see train().
 ROWS_PER_LANGUAGE = 1000
 STEPS = 3
+# Words whose segmentations are in memory at the same time: a few kilobytes each.
+LATTICE_WORDS = 5000
 # Longer words are scored in parts of this many characters.
 WORD_LENGTH = 40
 _LONGEST = 64  # a found piece is reported as its number times this, plus its length
@@ -148,8 +150,8 @@ def _expected_uses(counts: DataFrame, model: LanguageModel):
         finder = _finder(model.pieces)
         total = np.zeros((unknown + 1) * n_languages)
         for batch in batches:
-            for at in range(0, batch.num_rows, 5000):
-                part = batch.slice(at, 5000)
+            for at in range(0, batch.num_rows, LATTICE_WORDS):
+                part = batch.slice(at, LATTICE_WORDS)
                 lattice = Lattice(part.column("word").to_pylist(), finder, unknown)
                 language = part.column("language").to_numpy()
                 sizes = lattice.lasts - lattice.firsts + 1
@@ -266,8 +268,8 @@ class _Scorer:
         distinct = sorted({w for ws in words for w in ws})
         if distinct:
             at = {w: i for i, w in enumerate(distinct)}
-            lattice = Lattice(distinct, self._finder, len(self.model.pieces))
-            logs = np.log(lattice.forward(self.model.probabilities[lattice.pieces])[lattice.lasts])
+            logs = np.concatenate([self._log_chances(distinct[i:i + LATTICE_WORDS])
+                                   for i in range(0, len(distinct), LATTICE_WORDS)])
             part = np.repeat(np.arange(len(parts)), [len(ws) for ws in words])
             uses = np.array([at[w] for ws in words for w in ws], np.int64)
             for column in range(logs.shape[1]):
@@ -275,6 +277,13 @@ class _Scorer:
             out[:, -1] = [len(ws) for ws in words]
         return out
 
+    def _log_chances(self, words: list[str]):
+        """The log-probability of each word by language."""
+        import numpy as np
+
+        lattice = Lattice(words, self._finder, len(self.model.pieces))
+        return np.log(lattice.forward(self.model.probabilities[lattice.pieces])[lattice.lasts])
+
     def score_all(self, texts: list[str]) -> list[tuple[str, float]]:
         """Language and probability of each text; new parts are learned together."""
         # Commas and stops belong to no word, so "word," and "word." are one part.
