@@ -7,6 +7,7 @@ the last returns token pieces with their place in a training sequence.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,19 +23,36 @@ from featureprep.session import work_dir
 from featureprep.sources.tables import read_table
 
 
+# Tables of up to this many files number their rows by file and place.
+NUMBERED_FILES = 100_000
+
+
 def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Give each row a number of its own: ``row``, ``key`` (sorts by document id), ``text``
     and ``document``, which holds all columns, so that none can clash with the others.
 
-    Document ids may be null or repeated.  The rows are written once, because the
-    numbers could differ each time they are computed.
+    Document ids may be null or repeated.  Where the rows stand in their files gives
+    them lasting numbers.  Rows from elsewhere are written once, because their numbers
+    could differ each time they are computed.
     """
-    path = work_dir(spark, "keyed-documents")
-    docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")
-                ).write.parquet(path + "/rows")
-    return spark.read.parquet(path + "/rows").select(
-        "row", F.struct("document.doc_id", "row").alias("key"),
-        F.col("document.text").alias("text"), "document")
+    whole = F.struct("*").alias("document")
+    try:
+        placed = docs.select(whole, F.col("_metadata.file_path").alias("file"),
+                             F.col("_metadata.row_index").alias("place"))
+        names = placed.select("file").distinct().limit(NUMBERED_FILES + 1).collect()
+    except AnalysisException:
+        names = []
+    if 0 < len(names) <= NUMBERED_FILES:
+        numbers = spark.createDataFrame(list(enumerate(sorted(r["file"] for r in names))),
+                                        "number bigint, file string")
+        keyed = placed.join(F.broadcast(numbers), "file").select(
+            "document", (F.shiftleft("number", 40) + F.col("place")).alias("row"))
+    else:
+        path = work_dir(spark, "keyed-documents")
+        docs.select(whole, F.monotonically_increasing_id().alias("row")).write.parquet(path + "/rows")
+        keyed = spark.read.parquet(path + "/rows")
+    return keyed.select("row", F.struct("document.doc_id", "row").alias("key"),
+                        F.col("document.text").alias("text"), "document")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from featureprep.llm.texts import map_texts
 from featureprep.session import ensure_package, work_dir
+from featureprep.sources import files
 
 GROUP = 32            # bytes per hashed group
 LONGEST_RUN = 1000    # starts per run, at most
@@ -215,6 +216,7 @@ def repeated_passages(docs: DataFrame, length: int) -> DataFrame:
              .where("n > 1 or loops"))
     runs.drop("loops").join(again, "key", "left_semi").write.parquet(path + "/again")
     runs = spark.read.parquet(path + "/again")
+    files.delete_dir(path + "/runs")  # written above, and no longer read
 
     # Of equal runs two are enough to show that their bytes repeat.
     place = F.struct("id", "start")

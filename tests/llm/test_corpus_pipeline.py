@@ -15,14 +15,19 @@ def left(found):
     return sorted(((r["doc_id"], r["text"]) for r in found.collect()), key=str)
 
 
-def test_one_of_repeated_rows_stays(spark):
+def test_one_of_repeated_rows_stays(spark, tmp_path):
     words = [" ".join(random.Random(i).choices("abcdefghijklmnop", k=60)) for i in range(5)]
     rows = [(1, words[0]), (1, words[0]), (1, words[1]), (None, words[2]), (None, words[2]),
             (None, words[3]), (7, words[4]), (6, words[4])]
     expected = sorted([(1, words[0]), (1, words[1]), (None, words[2]), (None, words[3]),
                        (6, words[4])], key=str)
+    docs_of(spark, rows).write.parquet(f"{tmp_path}/docs")
+    stored = spark.read.parquet(f"{tmp_path}/docs")
+    numbers = [r["row"] for r in corpus_pipeline.with_row_keys(spark, stored).collect()]
+    assert len(set(numbers)) == len(rows) and max(numbers) >= 1 << 40
     for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
-        assert left(stage(spark, docs_of(spark, rows), "")) == expected
+        for docs in (docs_of(spark, rows), stored):
+            assert left(stage(spark, docs, "")) == expected
 
 
 def test_passages_are_cut_from_rows_with_null_and_repeated_ids(spark):
