@@ -101,38 +101,34 @@ def pooled_strings(df: DataFrame, features: Sequence[str]) -> DataFrame:
             .select(F.col("_p.feature").alias("feature"), F.explode("_p.values").alias("value")))
 
 
-def lower_median(values: DataFrame) -> DataFrame:
-    """Exact lower median per feature: smallest v with at least half at or below.
+def numeric_summary(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per numeric feature: counts, NaNs, zeros, mean, population std, min, median, max.
 
-    Distinct values are counted, range-sorted and given running totals, so
-    the median is found without gathering a feature's values in one task.
+    The values are read and counted once.  Everything else comes from the counted
+    values, which are sorted with running totals, so that the exact median (the
+    smallest value with at least half at or below it) needs no task to hold a
+    feature's values.  A feature without values has a row of zero counts and nulls.
     """
-    counts = values.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    counts = pooled_numeric(df, features).groupBy("feature", "value").agg(
+        F.count(F.lit(1)).alias("cnt"))
+    # NaN sorts after all numbers, so it doesn't move their running totals.
     ranked = with_running_total(counts, [F.col("value").asc()], "cnt", group="feature")
-    # Totals come from the ranked rows, which read the checkpointed counts.
-    totals = ranked.groupBy("feature").agg(F.sum("cnt").alias("total"))
-    target = F.ceil(F.col("total") / F.lit(2.0))
-    hit = ranked.join(F.broadcast(totals), "feature").filter(
-        (F.col("before") < target) & (F.col("before") + F.col("cnt") >= target))
-    return hit.select("feature", F.col("value").alias("median"))
-
-
-def numeric_summary(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per numeric feature: counts, NaNs, zeros, mean, population std, min, median, max."""
-    values = pooled_numeric(df, features)
-    is_nan = F.isnan("value")
-    clean = F.when(~is_nan, F.col("value"))
-    stats = values.groupBy("feature").agg(
-        F.count(clean).alias("n_values"),
-        F.count(F.when(is_nan, F.lit(1))).alias("n_nan"),
-        F.count(F.when(F.col("value") == 0, F.lit(1))).alias("n_zeros"),
-        F.avg(clean).alias("mean"),
-        F.stddev_pop(clean).alias("std"),
-        F.min(clean).alias("min"),
-        F.max(clean).alias("max"))
-    medians = lower_median(values.filter(~is_nan))
-    return stats.join(medians, "feature", "left").select(
-        "feature", "n_values", "n_nan", "n_zeros", "mean", "std", "min", "median", "max")
+    value, cnt, is_nan = F.col("value"), F.col("cnt"), F.isnan("value")
+    totals = ranked.groupBy("feature").agg(
+        F.sum(F.when(~is_nan, cnt)).alias("n_values"), F.sum(F.when(is_nan, cnt)).alias("n_nan"),
+        F.sum(F.when(value == 0, cnt)).alias("n_zeros"),
+        (F.sum(F.when(~is_nan, value * cnt)) / F.sum(F.when(~is_nan, cnt))).alias("mean"),
+        F.min(F.when(~is_nan, value)).alias("min"), F.max(F.when(~is_nan, value)).alias("max"))
+    # One row per feature, so broadcasting the totals is safe.
+    spread_and_middle = ranked.filter(~is_nan).join(F.broadcast(totals), "feature").groupBy(
+        "feature").agg(
+        F.sqrt(F.sum(cnt * F.pow(value - F.col("mean"), 2)) / F.first("n_values")).alias("std"),
+        F.min(F.when((F.col("before") + cnt) * 2 >= F.col("n_values"), value)).alias("median"))
+    named = df.sparkSession.createDataFrame([(f,) for f in features], "feature string")
+    return (named.join(totals, "feature", "left").join(spread_and_middle, "feature", "left")
+            .select("feature", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                                 for c in ("n_values", "n_nan", "n_zeros")],
+                    "mean", "std", "min", "median", "max"))
 
 
 def equal_width_histogram(df: DataFrame, features: Sequence[str], buckets: int = 10
@@ -143,22 +139,26 @@ def equal_width_histogram(df: DataFrame, features: Sequence[str], buckets: int =
     maximum falls in the last bucket and a constant feature puts everything
     in bucket 0.  Every bucket is reported, empty ones with count 0.
     """
-    values = pooled_numeric(df, features).filter(~F.isnan("value"))
-    bounds = values.groupBy("feature").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    return histogram_of(pooled_numeric(df, features).filter(~F.isnan("value")), ["feature"], buckets)
+
+
+def histogram_of(values: DataFrame, keys: Sequence[str], buckets: int = 10) -> DataFrame:
+    """:func:`equal_width_histogram` of a table of single values, per combination of ``keys``."""
+    bounds = values.groupBy(*keys).agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
     n = F.lit(buckets)
     width = F.col("hi") - F.col("lo")
     bucket = F.when(width == 0, F.lit(0)).otherwise(
         F.least(F.floor(n * (F.col("value") - F.col("lo")) / width), n - 1)).cast("int")
     # The bounds table has one row per feature, so broadcasting it is safe.
-    counted = (values.join(F.broadcast(bounds), "feature")
-               .groupBy("feature", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("count")))
-    grid = bounds.select("feature", "lo", "hi",
+    counted = (values.join(F.broadcast(bounds), list(keys))
+               .groupBy(*keys, bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("count")))
+    grid = bounds.select(*keys, "lo", "hi",
                          F.explode(F.sequence(F.lit(0), n - 1)).alias("bucket"))
     i = F.col("bucket").cast("double")
     low = F.when(width == 0, F.col("lo")).otherwise(F.col("lo") + i * width / n)
     high = F.when(width == 0, F.col("lo")).otherwise(F.col("lo") + (i + 1) * width / n)
-    return (grid.join(counted, ["feature", "bucket"], "left")
-            .select("feature", "bucket", low.alias("low"), high.alias("high"),
+    return (grid.join(counted, [*keys, "bucket"], "left")
+            .select(*keys, "bucket", low.alias("low"), high.alias("high"),
                     F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")))
 
 
@@ -221,6 +221,56 @@ def infer_schema(df: DataFrame, features: Sequence[str], domain_limit: int = 100
                     "domain"))
 
 
+def micros_for_times(df: DataFrame) -> DataFrame:
+    """``df`` with timestamps as integers, the way records hold them."""
+    times = {f.name: epoch_micros(F.col(f.name), f.dataType) for f in df.schema.fields
+             if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType))}
+    return df.withColumns(times) if times else df
+
+
+def values_outside(df: DataFrame, domains: Mapping[str, Sequence[str]]) -> DataFrame:
+    """``(feature, values)``: what each feature holds beyond its domain, ascending by bytes."""
+    known = df.sparkSession.createDataFrame(
+        [(f, v) for f, values in domains.items() for v in values], "feature string, value string")
+    found = pooled_strings(df, list(domains)).filter(F.col("value").isNotNull()).distinct()
+    return found.join(known, ["feature", "value"], "left_anti").groupBy("feature").agg(
+        F.array_sort(F.collect_list("value")).alias("values"))
+
+
+def loosen_schema(df: DataFrame, schema_rows: Sequence[Mapping]) -> list[dict]:
+    """The declared schema, loosened just enough for every row of ``df`` to pass.
+
+    Adds ``changed`` to each row: the names of the settings that had to give way.
+    A feature that no row has can only lower ``min_fraction``.  Missing bounds and
+    domains stay missing.  Domains list categories, so the values they lack are
+    few; only those are gathered.
+    """
+    df = micros_for_times(df)
+    here = [r["feature"] for r in schema_rows if r["feature"] in df.columns]
+    counts = {r["feature"]: r for r in presence(df, here).collect()} if here else {}
+    n_rows = df.count()
+    domains = {r["feature"]: r["domain"] for r in schema_rows
+               if r["domain"] is not None and r["feature"] in here}
+    new = {r["feature"]: r["values"] for r in values_outside(df, domains).collect()} if domains else {}
+    out = []
+    for old in schema_rows:
+        row, found = dict(old), counts.get(old["feature"])
+        n_present = found["n_present"] if found else 0
+        if n_rows and old["min_fraction"] is not None:
+            row["min_fraction"] = min(old["min_fraction"], n_present / n_rows)
+        if n_present:
+            if old["min_count"] is not None:
+                row["min_count"] = min(old["min_count"], found["min_count"])
+            if old["max_count"] is not None:
+                row["max_count"] = max(old["max_count"], found["max_count"])
+            if old["domain"] is not None:
+                row["domain"] = list(old["domain"]) + list(new.get(old["feature"], []))
+        row["changed"] = sorted(k for k in ("min_fraction", "min_count", "max_count", "domain")
+                                if row[k] != old[k])
+        out.append(row)
+    return out
+
+
 def validation_counts(df: DataFrame, schema_rows: Sequence[Mapping]) -> DataFrame:
     """Rows per declared feature and anomaly, against a declared schema.
 

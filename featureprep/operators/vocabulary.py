@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 import pandas as pd
@@ -225,13 +225,23 @@ def encode_lists(df: DataFrame, vocabulary: DataFrame, columns: Mapping[str, str
     ``vocabulary`` is ``(feature, token, id)``; ``sizes`` the token count of
     each feature's vocabulary.  Other columns pass through in place.
     """
-    wanted = set(columns.values())
-    if (sum(sizes.get(f, 0) for f in wanted) <= BROADCAST_VOCAB_LIMIT
-            and _token_bytes(vocabulary, wanted, rows) <= BROADCAST_VOCAB_BYTES):
+    if _fits_broadcast(vocabulary, set(columns.values()), sizes, rows):
         return _encode_by_broadcast(df, vocabulary, columns, sizes, num_oov_buckets, rows)
     return _encode_by_join(df, vocabulary, columns, sizes, num_oov_buckets)
 
 
+def _fits_broadcast(vocabulary: DataFrame, wanted: set[str], sizes: Mapping[str, int],
+                    rows: list | None) -> bool:
+    return (sum(sizes.get(f, 0) for f in wanted) <= BROADCAST_VOCAB_LIMIT
+            and _token_bytes(vocabulary, wanted, rows) <= BROADCAST_VOCAB_BYTES)
+
+
+def _fetch(vocabulary: DataFrame, wanted: set[str]) -> list:
+    """The rows of some features, for vocabularies that fit a broadcast."""
+    return (vocabulary.filter(F.col("feature").isin(sorted(wanted)))
+            .select("feature", F.col("token").cast("binary").alias("token"), "id").collect())
+
+
 def _token_bytes(vocabulary: DataFrame, wanted: set[str], rows: list | None) -> int:
     if rows is not None:
         return sum(len(r["token"]) for r in rows if r["feature"] in wanted)
@@ -245,8 +255,7 @@ def _encode_by_broadcast(df, vocabulary, columns, sizes, num_oov_buckets, rows=N
     ensure_package(spark)
     wanted = sorted(set(columns.values()))
     if rows is None:
-        rows = (vocabulary.filter(F.col("feature").isin(wanted))
-                .select("feature", F.col("token").cast("binary").alias("token"), "id").collect())
+        rows = _fetch(vocabulary, set(wanted))
     lookup: dict[str, tuple[list, list, int]] = {f: ([], [], int(sizes.get(f, 0)))
                                                   for f in wanted}
     for r in rows:
@@ -293,37 +302,35 @@ def _encode_by_join(df, vocabulary, columns, sizes, num_oov_buckets):
     """Exact encoding for vocabularies too big to broadcast.
 
     Rows get a key that is materialized once, so the regrouped lists land on
-    the row they came from.  Hot tokens on the join are split by adaptive
-    execution's skew-join handling.
+    the row they came from.  Only keys, positions and tokens are shuffled, all
+    columns together; the rest of a row joins once at the end.  Hot tokens on the
+    join are split by adaptive execution's skew-join handling.
     """
     checkpoint_dir(df.sparkSession)
     keyed = df.withColumn("_fp_row", F.monotonically_increasing_id()).checkpoint(eager=True)
-    result = keyed
-    for name, feature in columns.items():
-        tokens, _ = _token_list(keyed, name)
-        size = int(sizes.get(feature, 0))
-        exploded = keyed.select("_fp_row", F.posexplode(tokens).alias("_fp_pos", "token"))
-        vocab = vocabulary.filter(F.col("feature") == F.lit(feature)).select("token", "id")
-        joined = exploded.join(vocab, on="token", how="left")
-        if num_oov_buckets <= 0:
-            oov = F.lit(-1).cast("bigint")
-        elif num_oov_buckets == 1:
-            oov = F.lit(size).cast("bigint")
-        else:
-            oov = F.lit(size).cast("bigint") + _oov_bucket_udf(num_oov_buckets)(
-                F.col("token").cast("binary"))
-        ids = joined.select("_fp_row", "_fp_pos", F.coalesce(F.col("id"), oov).alias("_fp_id"))
-        lists = ids.groupBy("_fp_row").agg(
-            F.array_sort(F.collect_list(F.struct("_fp_pos", "_fp_id"))).alias("_fp_pairs"))
-        lists = lists.select("_fp_row", F.transform("_fp_pairs", lambda p: p["_fp_id"])
-                             .alias("_fp_ids"))
-        result = result.join(lists, on="_fp_row", how="left")
-        result = result.withColumn(
-            name,
-            F.when(tokens.isNull(), F.lit(None).cast("array<bigint>"))
-            .when(F.size(tokens) == 0, F.array().cast("array<bigint>"))
-            .otherwise(F.col("_fp_ids"))).drop("_fp_ids")
-    return result.select(*df.columns)
+    lists = {name: _token_list(keyed, name)[0] for name in columns}
+    parts = [F.struct(F.lit(name).alias("column"), F.lit(feature).alias("feature"),
+                      F.lit(int(sizes.get(feature, 0))).cast("bigint").alias("size"),
+                      lists[name].alias("tokens")) for name, feature in columns.items()]
+    tokens = keyed.select("_fp_row", F.explode(F.array(*parts)).alias("p")).select(
+        "_fp_row", "p.column", "p.feature", "p.size", F.posexplode("p.tokens").alias("pos", "token"))
+    known = tokens.join(vocabulary.select("feature", "token", "id"), ["feature", "token"], "left")
+    if num_oov_buckets <= 0:
+        oov = F.lit(-1).cast("bigint")
+    elif num_oov_buckets == 1:
+        oov = F.col("size")
+    else:
+        oov = F.col("size") + _oov_bucket_udf(num_oov_buckets)(F.col("token").cast("binary"))
+    ids = known.select("_fp_row", "column", F.struct("pos", F.coalesce("id", oov).alias("id")).alias("at"))
+    found = {name: f"_fp_ids_{i}" for i, name in enumerate(columns)}
+    encoded = ids.groupBy("_fp_row").agg(*[
+        F.transform(F.array_sort(F.collect_list(F.when(F.col("column") == name, F.col("at")))),
+                    lambda at: at["id"]).alias(out) for name, out in found.items()])
+    # A row without any token has no encoded lists; its own say whether they are null.
+    empty = F.array().cast("array<bigint>")
+    return keyed.join(encoded, "_fp_row", "left").select(*[
+        F.when(lists[c].isNotNull(), F.coalesce(F.col(found[c]), empty)).alias(c)
+        if c in columns else F.col(c) for c in df.columns])
 
 
 # --------------------------------------------------------------------------
@@ -350,6 +357,16 @@ class VocabularyModel:
         return encode_lists(df, self.vocabulary, cols, self.sizes, self.params.num_oov_buckets,
                             self.rows)
 
+    def is_small(self) -> bool:
+        """Whether tasks can hold the vocabularies, so that rows are encoded in place."""
+        return _fits_broadcast(self.vocabulary, set(self.features), self.sizes, self.rows)
+
+    def held(self) -> "VocabularyModel":
+        """This model with small vocabularies fetched, for jobs that apply it many times."""
+        if self.rows is not None or not self.is_small():
+            return self
+        return replace(self, rows=_fetch(self.vocabulary, set(self.features)))
+
     def vocabulary_of(self, feature: str) -> DataFrame:
         return (self.vocabulary.filter(F.col("feature") == F.lit(feature))
                 .select("token", "frequency", "id"))
@@ -359,8 +376,8 @@ class VocabularyModel:
     def save(self, path: str, output_schema: T.StructType | None = None) -> str:
         """Save under ``path`` as a new version and point ``path/LATEST`` at it.
 
-        Each feature gets a text file of its tokens in id order
-        (``vocab_files/feature=<name>/``); the full table is stored as Parquet
+        Each feature gets its tokens as text in id order
+        (``vocab_files/feature=<name>/``, several files if there are very many); the full table is stored as Parquet
         partitioned by feature.  Nothing already under
         ``path`` is touched except the ``LATEST`` pointer, so an input schema
         saved in ``path/metadata`` stays as it is.
@@ -371,10 +388,10 @@ class VocabularyModel:
         vdir = files.join(path, "versions", version)
         (self.vocabulary.select("feature", "token", "frequency", "id")
          .write.partitionBy("feature").parquet(files.join(vdir, "vocabulary")))
-        # One job writes every feature's token file: each feature's rows meet
-        # in one task, sorted by id, so the file lists tokens in id order.
+        # Ranges of ids become files whose names are in the order of the ids.  Spark
+        # joins small ranges, so small vocabularies have one file each.
         (self.vocabulary.select("feature", "token", "id")
-         .repartition("feature").sortWithinPartitions("feature", "id")
+         .repartitionByRange("feature", "id").sortWithinPartitions("feature", "id")
          .select("feature", "token")
          .write.partitionBy("feature").text(files.join(vdir, "vocab_files")))
         meta = {"features": self.features, "params": self.params.to_json(),

@@ -134,9 +134,21 @@ def resolve_schema(output_dir: str, explicit: Sequence[dict] | None = None,
     return rows
 
 
-def schema_frame(spark: SparkSession, rows: Sequence[dict]) -> DataFrame:
-    data = [tuple(r.get(k) for k in SCHEMA_FIELDS) for r in rows]
-    return spark.createDataFrame(data, SCHEMA_TYPE)
+def refresh_schema(output_dir: str, train: DataFrame) -> list[dict]:
+    """Replace the saved schema by one that ``train`` passes; see
+    :func:`featureprep.operators.profile.loosen_schema`."""
+    saved = load_schema(output_dir)
+    if saved is None:
+        raise ValueError(f"no schema is saved in {output_dir}")
+    rows = profile.loosen_schema(train, saved)
+    save_schema(rows, output_dir)
+    return rows
+
+
+def schema_frame(spark: SparkSession, rows: Sequence[dict], **more: str) -> DataFrame:
+    """Schema rows as a table; ``more`` names further columns with their types."""
+    data = [tuple(r.get(k) for k in [*SCHEMA_FIELDS, *more]) for r in rows]
+    return spark.createDataFrame(data, ", ".join([SCHEMA_TYPE, *map(" ".join, more.items())]))
 
 
 def encoding_counts(encoded: DataFrame, model: VocabularyModel, split: str) -> DataFrame:
@@ -225,22 +237,8 @@ def parse_record_files(files_df: DataFrame, schema_rows: Sequence[dict]) -> tupl
     feature (bytes as ``array<string>``, bytes kept).
     """
     spec = [(r["feature"], r["kind"]) for r in schema_rows]
-    framed = rec.frame_record_files(rec.distinct_files(files_df))
-    # One pass frames and decodes; file status rows ride along (no payload),
-    # and only the typed result is cached for the quarantine, fit and encode.
-    decoded = rec.decode_examples(
-        framed, spec, keep=("split", "file_id", "path", "record_index", "is_record", "status",
-                            "n_records", "bad_offset")).persist()
-    failed = decoded.filter(~F.col("is_record") & (F.col("status") != rec.OK)).select(
-        "file_id", "path", "split", "status", "n_records", "bad_offset")
-    records = decoded.filter(F.col("is_record"))
-    rejected = records.filter(F.col("reject_reason").isNotNull()).select(
-        "split", "file_id", "record_index", "reject_reason")
-    accepted = records.filter(F.col("reject_reason").isNull()).select(
-        "split", "file_id", "record_index",
-        *[(F.col(n).cast("array<string>") if k == example_proto.BYTES else F.col(n)).alias(n)
-          for n, k in spec])
-    return accepted, failed, rejected
+    # Only the typed result is cached for the quarantine, fit and encode.
+    return rec.sort_out(rec.decode_files(rec.distinct_files(files_df), spec).persist(), spec)
 
 
 def vocab_transform_job(files_df: DataFrame, output_dir: str, *,

@@ -71,6 +71,15 @@ def read_schema_rows(spark: SparkSession, data_dir: str) -> list[dict]:
     return [r.asDict() for r in rows]
 
 
+def refresh_saved_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loosen a saved schema where the training data has outgrown it, save it in
+    place of the old one and report what changed."""
+    out = work_dir(spark, "refresh_saved_schema")
+    pipeline.save_schema(read_schema_rows(spark, data_dir), out)
+    rows = pipeline.refresh_schema(out, _train(spark, data_dir))
+    return pipeline.schema_frame(spark, rows, changed="array<string>")
+
+
 def validate_examples_against_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluation rows per feature and anomaly against the declared schema."""
     schema_rows = read_schema_rows(spark, data_dir)

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from featureprep.functions import example_proto
 from featureprep.operators.batching import with_batches
 from featureprep.operators.comparison import compare_rows
+from featureprep.operators.distributions import feature_histograms
 from featureprep.operators.reshuffle import reshuffle_records
 from featureprep.session import work_dir
 from featureprep.sources import records as rec
@@ -173,6 +174,15 @@ def train_split_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("presence_fraction", F.col("n_records") / F.lit(float(max(total, 1)))))
 
 
+def record_file_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distributions of every feature in the training record files, and of how
+    many values records hold."""
+    out = work_dir(spark, "record_file_histograms") + "/features"
+    # The files are decoded once; each histogram then reads only its own column.
+    rec.example_features(rec.records_of(framed_files(spark, data_dir, "train"))).write.parquet(out)
+    return feature_histograms(spark.read.parquet(out))
+
+
 def read_labeled_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training records under a label spec, numbered by path and position, in
     batches of 32."""

@@ -367,6 +367,34 @@ LONG_FORM_FIELDS = [
 ]
 
 
+def decode_files(files: DataFrame, spec: Sequence[tuple[str, str]]) -> DataFrame:
+    """Frame and decode listed files in one pass, with a row for each file's status.
+
+    Persist the result before splitting it with :func:`sort_out`.
+    """
+    return decode_examples(frame_record_files(files), spec, keep=(
+        "split", "file_id", "path", "record_index", "is_record", "status", "n_records", "bad_offset"))
+
+
+def sort_out(decoded: DataFrame, spec: Sequence[tuple[str, str]]
+             ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Accepted records, failed files and rejected records of :func:`decode_files`.
+
+    Accepted rows have ``split, file_id, record_index`` and the features, byte
+    strings as ``array<string>`` with their bytes kept.
+    """
+    failed = decoded.filter(~F.col("is_record") & (F.col("status") != OK)).select(
+        "file_id", "path", "split", "status", "n_records", "bad_offset")
+    records = decoded.filter(F.col("is_record"))
+    rejected = records.filter(F.col("reject_reason").isNotNull()).select(
+        "split", "file_id", "record_index", "reject_reason")
+    accepted = records.filter(F.col("reject_reason").isNull()).select(
+        "split", "file_id", "record_index",
+        *[(F.col(n).cast("array<string>") if k == example_proto.BYTES else F.col(n)).alias(n)
+          for n, k in spec])
+    return accepted, failed, rejected
+
+
 def _decode_long(keep: Sequence[str]):
     def run(batches):
         import pyarrow as pa

@@ -2,7 +2,12 @@ import datetime
 import os
 import tempfile
 
+import pytest
+
+from featureprep.operators import vocabulary
+from featureprep.operators.vocabulary import VocabularyParams, model_from_table
 from featureprep.sources import files
+from featureprep.sources import records as rec
 from featureprep.streaming import jobs, sinks
 
 # Made-up arrivals: example 1 arrives twice (its re-delivery an hour later
@@ -53,3 +58,52 @@ def test_replay_of_a_half_written_batch_adds_nothing(spark, tmp_path):
     assert sinks.write_batch_once(rows, table, 3)
     assert not sinks.write_batch_once(rows, table, 3)
     assert sinks.read_committed(spark, table, rows.schema).count() == 10
+
+
+@pytest.mark.parametrize("limit", [1000, -1])
+def test_encoding_is_the_same_for_vocabularies_of_any_size(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(vocabulary, "BROADCAST_VOCAB_LIMIT", limit)
+    words = spark.createDataFrame([("title_tokens", "b", 0), ("title_tokens", "a", 1)],
+                                  "feature string, token string, id bigint")
+    model = model_from_table(words, ["title_tokens"], VocabularyParams(num_oov_buckets=1))
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    files.makedirs(source)
+    for k, rows in enumerate([FIRST, SECOND]):
+        _arrive(spark, source, k, rows)
+        jobs.start_encode(_stream(spark, source), model, ["example_id", "title_tokens"], out,
+                          str(tmp_path / "checkpoint")).awaitTermination()
+    schema = spark.createDataFrame([], "example_id long, title_tokens array<string>").schema
+    got = jobs.read_encoded(spark, out, schema, ["title_tokens"]).collect()
+    assert sorted(map(tuple, got), key=repr) == [
+        (1, [1, 0]), (1, [1]), (2, [0]), (2, [2, 2]), (3, None)]
+
+
+def test_files_that_arrive_again_are_encoded_once(spark, tmp_path):
+    words = spark.createDataFrame([("w", "b", 0)], "feature string, token string, id bigint")
+    model = model_from_table(words, ["w", "n"], VocabularyParams(num_oov_buckets=1))
+    examples = spark.createDataFrame(
+        [(["b", "x"], [5]), ([], None)], "w array<string>, n array<long>").coalesce(1)
+    wrong_kind = spark.createDataFrame([([1],)], "w array<long>")
+    payloads = [[bytes(r["payload"]) for r in rec.encode_examples(df).collect()]
+                for df in (examples, wrong_kind)]
+    good = rec.frame_payloads(sorted(payloads[0], key=len, reverse=True))
+    listed = {1: good, 2: rec.frame_payloads(payloads[1]), 3: good[:-1]}  # the last is cut off
+    schema = "file_id long, path string, split string, compression string, content binary"
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    files.makedirs(source)
+    for k, ids in enumerate([[1, 2], [1, 3, 3]]):
+        spark.createDataFrame([(i, f"f{i}", "train", "none", listed[i]) for i in ids],
+                              schema).coalesce(1).write.parquet(f"{source}/part-{k}")
+        stream = (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+                  .parquet(source))
+        jobs.start_record_transform(stream, [("w", "bytes"), ("n", "int")], model, out,
+                                    str(tmp_path / "checkpoint")).awaitTermination()
+    got = jobs.read_transformed_records(spark, out, ["w", "n"]).collect()
+    assert sorted(map(tuple, got)) == [(1, 0, "train", [0, 1], [0]), (1, 1, "train", [], None),
+                                       (3, 0, "train", [0, 1], [0])]
+    failed = sinks.read_committed(spark, f"{out}/failed_files", spark.createDataFrame(
+        [], "file_id long, status string").schema).collect()
+    assert [(r["file_id"], r["status"]) for r in failed] == [(3, "truncated")]
+    rejected = sinks.read_committed(spark, f"{out}/rejected_records", spark.createDataFrame(
+        [], "file_id long, reject_reason string").schema).collect()
+    assert [r["file_id"] for r in rejected] == [2]
