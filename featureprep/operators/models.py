@@ -88,6 +88,28 @@ def _matrix(arr, rows: np.ndarray, width: int) -> np.ndarray:
     return values[starts[:, None] + np.arange(width)[None, :]]
 
 
+def with_categories(x: np.ndarray, places: list, n_categories: int) -> np.ndarray:
+    """``x`` with a further column per category: 1 where ``places`` of the row names it."""
+    if not n_categories:
+        return x
+    out = np.zeros((len(x), x.shape[1] + n_categories))
+    out[:, :x.shape[1]] = x
+    rows = np.repeat(np.arange(len(x)), [len(p) for p in places])
+    if len(rows):
+        out[rows, x.shape[1] + np.concatenate(places).astype(np.int64)] = 1.0
+    return out
+
+
+# Numbers in the input matrix that is scored at a time, at most.
+MATRIX_CELLS = 4_000_000
+
+
+def _slices(batches, rows: int):
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def _lists(table: np.ndarray, rows: np.ndarray, n: int):
     """One list per row of ``table``, at the places ``rows`` of ``n``; the others are null."""
     import pyarrow as pa
@@ -100,15 +122,19 @@ def _lists(table: np.ndarray, rows: np.ndarray, n: int):
                                     pa.array(table.ravel(), pa.float64()), mask=pa.array(missing))
 
 
-def _scorer(bc, keep: Sequence[str], width: int, with_block: bool, with_outputs: bool):
+def _scorer(bc, keep: Sequence[str], width: int, with_block: bool, with_outputs: bool,
+            n_categories: int):
     def run(batches):
         import pyarrow as pa
 
         models = bc.value
-        for rb in batches:
+        for rb in _slices(batches, max(1, MATRIX_CELLS // (width + n_categories))):
             valid = rb.column("_valid").to_numpy(zero_copy_only=False).astype(bool)
             rows = np.nonzero(valid)[0]
             x = _matrix(rb.column("_x"), rows, width) if len(rows) else np.zeros((0, width))
+            if n_categories:
+                x = with_categories(x, rb.column("_places").take(pa.array(rows)).to_pylist(),
+                                    n_categories)
             for model_id, (spec, params) in models.items():
                 out, cache = layers.forward(spec, params, x)
                 p, missing = np.zeros(rb.num_rows), np.ones(rb.num_rows, bool)
@@ -131,26 +157,36 @@ def _scorer(bc, keep: Sequence[str], width: int, with_block: bool, with_outputs:
     return run
 
 
+def category_places(column: str | None) -> list[Column]:
+    """The list of category numbers as ``_places``, if there is such a column."""
+    empty = F.array().cast("array<bigint>")
+    return [] if column is None else [F.coalesce(F.col(column), empty).alias("_places")]
+
+
 def score(df: DataFrame, models: Mapping, features: str = "features", width: int = 16,
           keep: Sequence[str] = ("row_id",), with_block: bool = False,
-          with_outputs: bool = False) -> DataFrame:
+          with_outputs: bool = False, categories: str | None = None,
+          n_categories: int = 0) -> DataFrame:
     """One row per input row and model: ``keep`` columns, ``model_id`` and ``p``.
 
     ``p`` is the output of a model with one output unit.  It is null for other models
     and for rows whose feature list is not ``width`` finite values.  ``with_block``
     adds the residual block's output (null for dense models), and ``with_outputs``
-    the outputs of all units in order.
+    the outputs of all units in order.  ``categories`` is as in
+    :func:`featureprep.operators.training.fit_candidates`.
     """
     spark = df.sparkSession
     ensure_package(spark)
     bc = spark.sparkContext.broadcast(dict(models))
     staged = df.select(*keep, F.col(features).cast("array<double>").alias("_x"),
-                       valid_vector(F.col(features), width).alias("_valid"))
+                       valid_vector(F.col(features), width).alias("_valid"),
+                       *category_places(categories))
     fields = [staged.schema[k] for k in keep] + [
         T.StructField("model_id", T.StringType()), T.StructField("p", T.DoubleType())]
     fields += [T.StructField(name, T.ArrayType(T.DoubleType()))
                for name, wanted in (("block", with_block), ("outputs", with_outputs)) if wanted]
-    return staged.mapInArrow(_scorer(bc, keep, width, with_block, with_outputs), T.StructType(fields))
+    return staged.mapInArrow(_scorer(bc, keep, width, with_block, with_outputs, n_categories),
+                             T.StructType(fields))
 
 
 def row_loss(p: Column, y: Column) -> Column:

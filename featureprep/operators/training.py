@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featureprep.functions import layers
-from featureprep.operators.models import _matrix
+from featureprep.operators.models import _matrix, category_places, with_categories
 from featureprep.session import ensure_package
 
 
@@ -75,12 +75,12 @@ def _unflatten(layout, vec: np.ndarray) -> tuple[dict, dict]:
     return params, state
 
 
-def _train_shard(spec, params, state, x, y, weights, config: TrainConfig, rng):
+def _train_shard(spec, params, state, x, places, n_categories, y, weights, config: TrainConfig, rng):
     adam = layers.Adam(config.rate, config.beta1, config.beta2, config.eps)
     order = rng.permutation(len(y))
     for lo in range(0, len(order), config.batch_size):
         idx = order[lo:lo + config.batch_size]
-        xb, yb = x[idx], y[idx]
+        xb, yb = with_categories(x[idx], places[idx], n_categories), y[idx]
         p, cache = layers.forward(spec, params, xb, training=True, rng=rng)
         grads = layers.backward(spec, params, cache, p, yb, weights[idx] / len(yb))
         adam.step(params, grads, state)
@@ -93,7 +93,7 @@ def _train_shard(spec, params, state, x, y, weights, config: TrainConfig, rng):
                                                      + (1 - mom) * entry["bn_var"])
 
 
-def _epoch_fn(bc, config: TrainConfig, epoch: int, width: int):
+def _epoch_fn(bc, config: TrainConfig, epoch: int, width: int, n_categories: int):
     def run(pdf):
         import pandas as pd
 
@@ -101,11 +101,13 @@ def _epoch_fn(bc, config: TrainConfig, epoch: int, width: int):
         shard = int(pdf["_shard"].iloc[0])
         x = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["_x"]]).reshape(-1, width)
         y, weights = (pdf[c].to_numpy(dtype=np.float64) for c in ("_y", "_w"))
+        # Categories stay lists and become columns only inside a mini-batch.
+        places = pdf["_places"].to_numpy() if n_categories else y
         out = []
         for number, (spec, params, state) in enumerate(pickle.loads(bc.value)):
             # Every candidate sees the rows in the same order.
             rng = np.random.default_rng([config.seed, epoch, shard])
-            _train_shard(spec, params, state, x, y, weights, config, rng)
+            _train_shard(spec, params, state, x, places, n_categories, y, weights, config, rng)
             _, vec = _flatten(params, state)
             out.append((number, len(y), (vec * len(y)).tolist()))
         return pd.DataFrame(out, columns=["model", "n", "vec"])
@@ -134,13 +136,16 @@ def _weighted_mean_vectors(parts: DataFrame, n_shards: int, n_rows: int) -> dict
 
 def fit_candidates(data: DataFrame, candidates: Sequence[tuple[dict, dict]], config: TrainConfig, *,
                    key: str = "row_id", features: str = "x", label: str = "y",
-                   weight: str | None = None, width: int = 16,
+                   weight: str | None = None, width: int = 16, categories: str | None = None,
+                   n_categories: int = 0,
                    on_epoch: Callable[[int, list[dict]], None] | None = None) -> list[dict]:
     """Train several ``(spec, params)`` on the same rows; returns their final parameters.
 
     ``data`` holds the key, a feature list of ``width`` numbers and a label: 0 or 1,
     or the number of the right output unit for a softmax.  With ``weight``, each row's
-    loss is multiplied by that column (null counts as 1).  The rows are placed once
+    loss is multiplied by that column (null counts as 1).  With ``categories``, a list
+    of numbers below ``n_categories``, the models have one more input per category,
+    which is 1 for the rows that list it.  The rows are placed once
     and every task trains all candidates on its shard, so more candidates cost no
     more passes over the data.  ``on_epoch(epoch, params of all)`` runs after every
     epoch, e.g. to evaluate.
@@ -157,7 +162,7 @@ def fit_candidates(data: DataFrame, candidates: Sequence[tuple[dict, dict]], con
         F.col(key).alias("_key"), F.col(features).cast("array<double>").alias("_x"),
         F.col(label).cast("double").alias("_y"), row_weight.alias("_w"),
         F.pmod(F.xxhash64(F.lit(config.seed), F.col(key)), F.lit(n_shards)).alias("_shard"),
-    ).repartition(n_shards, "_shard").persist()
+        *category_places(categories)).repartition(n_shards, "_shard").persist()
     models = []
     for spec, params in candidates:
         params = {k: np.asarray(v, dtype=np.float64).copy() for k, v in params.items()}
@@ -168,7 +173,7 @@ def fit_candidates(data: DataFrame, candidates: Sequence[tuple[dict, dict]], con
         for epoch in range(1, config.epochs + 1):
             bc = spark.sparkContext.broadcast(pickle.dumps(models))
             parts = staged.groupBy("_shard").applyInPandas(
-                _epoch_fn(bc, config, epoch, width), "model int, n long, vec array<double>")
+                _epoch_fn(bc, config, epoch, width, n_categories), "model int, n long, vec array<double>")
             means = _weighted_mean_vectors(parts, n_shards, n)
             models = [(spec, *_unflatten(_flatten(params, state)[0], means[number]))
                       if number in means else (spec, params, state)
