@@ -74,17 +74,24 @@ def _fillings(counts: dict[int, int], room: int) -> list[tuple[int, ...]]:
 
     def fill(at, room, chosen, steps):
         nonlocal exact
-        while at < len(lengths) and (lengths[at] > room or
-                                     chosen.count(lengths[at]) >= counts[lengths[at]]):
-            at += 1
-        if at == len(lengths):
-            found.append((room, chosen))
-            exact += room == 0
-            return
-        # A single piece that fits exactly comes first.
-        if counts.get(room, 0) > chosen.count(room):
-            found.append((0, (*chosen, room)))
-            exact += 1
+        while True:
+            while at < len(lengths) and (lengths[at] > room or
+                                         chosen.count(lengths[at]) >= counts[lengths[at]]):
+                at += 1
+            if at == len(lengths):
+                found.append((room, chosen))
+                exact += room == 0
+                return
+            # A single piece that fits exactly comes first.
+            if counts.get(room, 0) > chosen.count(room):
+                found.append((0, (*chosen, room)))
+                exact += 1
+            if steps > 1:
+                break
+            # One way is left to go on.  Hundreds of short pieces may follow, too many to recurse.
+            if exact >= FILLINGS:
+                return
+            chosen, room = (*chosen, lengths[at]), room - lengths[at]
         for i in range(at, min(len(lengths), at + steps)):
             if exact >= FILLINGS:
                 return

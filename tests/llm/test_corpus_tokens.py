@@ -113,6 +113,16 @@ def test_plans_are_complete_and_as_small_as_possible():
         assert sum(k for _, k in plan) == fewest_sequences(lengths, 20)
 
 
+def test_thousands_of_very_short_pieces_are_planned():
+    counts = {690: 4, 3: 3, 2: 1687}
+    placed = Counter()
+    for filling, times in packing.plan_packing(counts, 2048):
+        assert sum(filling) <= 2048
+        for length in filling:
+            placed[length] += times
+    assert placed == counts
+
+
 def test_packed_documents_can_be_put_together_again(spark):
     texts, docs = odd_docs(spark)
     pieces = packing.token_pieces(docs, tokenizer("word_bpe_49k.json"), 64, 0, keep_ids=True)
