@@ -75,17 +75,22 @@ def bce(p: np.ndarray, y: np.ndarray, clip: bool = True) -> np.ndarray:
         return -(y * np.log(p) + (1.0 - y) * np.log(1.0 - p))
 
 
+def _mean(h: np.ndarray, axis: int) -> np.ndarray:
+    # Several times as fast as the array's own method for the small arrays of a mini-batch.
+    return np.add.reduce(h, axis=axis, keepdims=True) / h.shape[axis]
+
+
 def _norm(h: np.ndarray, axis: int, mean=None, var=None):
-    m = h.mean(axis=axis, keepdims=True) if mean is None else mean
-    v = h.var(axis=axis, keepdims=True) if var is None else var
+    m = _mean(h, axis) if mean is None else mean
+    centred = h - m
+    v = _mean(centred * centred, axis) if var is None else var
     inv = 1.0 / np.sqrt(v + EPS_NORM)
-    return (h - m) * inv, inv, m, v
+    return centred * inv, inv, m, v
 
 
 def _norm_backward(dy, xhat, inv, gamma, axis):
     dxhat = dy * gamma
-    return inv * (dxhat - dxhat.mean(axis=axis, keepdims=True)
-                  - xhat * (dxhat * xhat).mean(axis=axis, keepdims=True))
+    return inv * (dxhat - _mean(dxhat, axis) - xhat * _mean(dxhat * xhat, axis))
 
 
 def hidden_layers(params: dict) -> int:
