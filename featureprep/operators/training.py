@@ -75,15 +75,33 @@ def _unflatten(layout, vec: np.ndarray) -> tuple[dict, dict]:
     return params, state
 
 
+def _in_one(arrays: dict, names: list[str]) -> np.ndarray:
+    return np.concatenate([arrays[n].ravel() for n in names])
+
+
+def _views(vec: np.ndarray, like: dict, names: list[str]) -> dict:
+    """The parts of ``vec`` in the shapes of the arrays that :func:`_in_one` joined."""
+    ends = np.cumsum([like[n].size for n in names])
+    return {n: vec[end - like[n].size:end].reshape(like[n].shape) for n, end in zip(names, ends)}
+
+
 def _train_shard(spec, params, state, x, places, n_categories, y, weights, config: TrainConfig, rng):
     adam = layers.Adam(config.rate, config.beta1, config.beta2, config.eps)
+    # The optimizer treats every number alike, so it updates all parameters as one vector.
+    names = [n for n in params if layers.trainable(n)]
+    vec = _in_one(params, names)
+    params.update(_views(vec, params, names))
+    joined = {f"{moment}.all": _in_one({n: state[f"{moment}.{n}"] for n in names}, names)
+              for moment in "mv"} | {"t": state.get("t", 0)}
     order = rng.permutation(len(y))
     for lo in range(0, len(order), config.batch_size):
         idx = order[lo:lo + config.batch_size]
         xb, yb = with_categories(x[idx], places[idx], n_categories), y[idx]
         p, cache = layers.forward(spec, params, xb, training=True, rng=rng)
         grads = layers.backward(spec, params, cache, p, yb, weights[idx] / len(yb))
-        adam.step(params, grads, state)
+        whole = {"all": vec}
+        adam.step(whole, {"all": _in_one(grads, names)}, joined)
+        vec[:] = whole["all"]
         for i, entry in enumerate(cache.get("layers", [])):
             if "bn_mean" in entry:
                 mom = config.bn_momentum
@@ -91,26 +109,42 @@ def _train_shard(spec, params, state, x, places, n_categories, y, weights, confi
                                                  + (1 - mom) * entry["bn_mean"])
                 params[f"{i}.bn_moving_variance"] = (mom * params[f"{i}.bn_moving_variance"]
                                                      + (1 - mom) * entry["bn_var"])
+    state["t"] = joined["t"]
+    for moment in "mv":
+        state.update({f"{moment}.{n}": part for n, part in
+                      _views(joined[f"{moment}.all"], params, names).items()})
 
 
 def _epoch_fn(bc, config: TrainConfig, epoch: int, width: int, n_categories: int):
-    def run(pdf):
-        import pandas as pd
+    def run(batches):
+        import pyarrow as pa
 
-        pdf = pdf.sort_values("_key", kind="stable")
-        shard = int(pdf["_shard"].iloc[0])
-        x = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["_x"]]).reshape(-1, width)
-        y, weights = (pdf[c].to_numpy(dtype=np.float64) for c in ("_y", "_w"))
+        # A partition is a shard; one may be empty.
+        parts = [b for b in batches if b.num_rows]
+        if not parts:
+            return
+        table = pa.Table.from_batches(parts)
+        del parts
+        shard = table["_shard"][0].as_py()
+        order = table["_key"].to_pandas().sort_values(kind="stable").index.to_numpy()
+        # Features go straight into one matrix; as lists they would take several times its size.
+        x = np.concatenate([c.flatten().to_numpy(zero_copy_only=False)
+                            for c in table["_x"].chunks]).reshape(-1, width)[order]
+        y, weights = (table[c].to_numpy()[order] for c in ("_y", "_w"))
         # Categories stay lists and become columns only inside a mini-batch.
-        places = pdf["_places"].to_numpy() if n_categories else y
+        places = table["_places"].to_pandas().to_numpy()[order] if n_categories else y
+        del table, order
         out = []
         for number, (spec, params, state) in enumerate(pickle.loads(bc.value)):
             # Every candidate sees the rows in the same order.
             rng = np.random.default_rng([config.seed, epoch, shard])
             _train_shard(spec, params, state, x, places, n_categories, y, weights, config, rng)
             _, vec = _flatten(params, state)
-            out.append((number, len(y), (vec * len(y)).tolist()))
-        return pd.DataFrame(out, columns=["model", "n", "vec"])
+            out.append((number, len(y), vec * len(y)))
+        numbers, sizes, vectors = zip(*out)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(numbers, pa.int32()), pa.array(sizes, pa.int64()),
+             pa.array(vectors, pa.list_(pa.float64()))], names=["model", "n", "vec"])
     return run
 
 
@@ -156,13 +190,13 @@ def fit_candidates(data: DataFrame, candidates: Sequence[tuple[dict, dict]], con
     n_shards = max(1, math.ceil(n / config.rows_per_shard))
     row_weight = F.lit(1.0) if weight is None else F.coalesce(
         F.col(weight).cast("double"), F.lit(1.0))
-    # Rows are placed by shard once and cached, so every epoch's grouped map
-    # reads its shard locally instead of shuffling the data again.
+    # Rows are placed once, each shard in a partition of its own, and cached, so
+    # every epoch reads its shards locally and no task has several of them.
     staged = data.select(
         F.col(key).alias("_key"), F.col(features).cast("array<double>").alias("_x"),
         F.col(label).cast("double").alias("_y"), row_weight.alias("_w"),
         F.pmod(F.xxhash64(F.lit(config.seed), F.col(key)), F.lit(n_shards)).alias("_shard"),
-        *category_places(categories)).repartition(n_shards, "_shard").persist()
+        *category_places(categories)).repartitionById(n_shards, F.col("_shard").cast("int")).persist()
     models = []
     for spec, params in candidates:
         params = {k: np.asarray(v, dtype=np.float64).copy() for k, v in params.items()}
@@ -172,7 +206,7 @@ def fit_candidates(data: DataFrame, candidates: Sequence[tuple[dict, dict]], con
     try:
         for epoch in range(1, config.epochs + 1):
             bc = spark.sparkContext.broadcast(pickle.dumps(models))
-            parts = staged.groupBy("_shard").applyInPandas(
+            parts = staged.mapInArrow(
                 _epoch_fn(bc, config, epoch, width, n_categories), "model int, n long, vec array<double>")
             means = _weighted_mean_vectors(parts, n_shards, n)
             models = [(spec, *_unflatten(_flatten(params, state)[0], means[number]))

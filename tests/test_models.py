@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from featureprep.functions import layers
 from featureprep.operators import models as M
+from featureprep.operators import training
 from featureprep.operators.training import (
     TrainConfig,
     fit_candidates,
@@ -235,3 +236,18 @@ def test_trained_jobs_keep_their_promises(spark, sf_dir):
 
     normed = {r["epoch"]: r for r in model_jobs.train_dense_batchnorm(spark, sf_dir).collect()}
     assert normed[10]["val_accuracy"] >= 0.70
+
+
+def test_no_task_trains_several_shards(spark, monkeypatch):
+    def count_shards(*_):
+        def run(batches):
+            shards = {s for batch in batches for s in batch.column("_shard").to_pylist()}
+            assert len(shards) <= 1, shards
+            yield from ()
+        return run
+
+    monkeypatch.setattr(training, "_epoch_fn", count_shards)
+    data = spark.range(4000).selectExpr("id AS row_id", "array(1D, 2D) AS x", "id % 2 AS y")
+    spec, params = layers.init_dense(np.random.default_rng(1), 2, [2])
+    training.fit_minibatch(data, spec, params, training.TrainConfig(epochs=1, rows_per_shard=500),
+                           width=2)
