@@ -161,9 +161,8 @@ def _gzip_body(part: bytes) -> int | None:
 
 
 def _u32_at(buf: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    b = buf.astype(np.uint32)
-    return (b[offsets] | (b[offsets + 1] << np.uint32(8)) | (b[offsets + 2] << np.uint32(16))
-            | (b[offsets + 3] << np.uint32(24)))
+    b = [buf[offsets + i].astype(np.uint32) for i in range(4)]
+    return b[0] | (b[1] << np.uint32(8)) | (b[2] << np.uint32(16)) | (b[3] << np.uint32(24))
 
 
 def frame(content: bytes):
@@ -299,6 +298,16 @@ def file_status_of(framed: DataFrame) -> DataFrame:
 # Decoding Examples
 # --------------------------------------------------------------------------
 
+# Records whose values are Python objects at the same time, at most.
+DECODED_ROWS = 1000
+
+
+def _slices(batches):
+    for batch in batches:
+        for start in range(0, batch.num_rows, DECODED_ROWS):
+            yield batch.slice(start, DECODED_ROWS)
+
+
 def _decode_typed(spec: Sequence[tuple[str, str]], keep: Sequence[str], keep_sound: bool):
     def run(batches):
         import pyarrow as pa
@@ -308,7 +317,7 @@ def _decode_typed(spec: Sequence[tuple[str, str]], keep: Sequence[str], keep_sou
         arrow_types = {example_proto.BYTES: pa.list_(pa.binary()),
                        example_proto.INT: pa.list_(pa.int64()),
                        example_proto.FLOAT: pa.list_(pa.float32())}
-        for rb in batches:
+        for rb in _slices(batches):
             values = {name: [] for name, _ in spec}
             reject = []
             payloads = rb.column("payload").to_pylist()
@@ -400,7 +409,7 @@ def _decode_long(keep: Sequence[str]):
         import pyarrow as pa
         from google.protobuf.message import DecodeError
 
-        for rb in batches:
+        for rb in _slices(batches):
             keep_cols = [rb.column(k).to_pylist() for k in keep]
             out_keep = [[] for _ in keep]
             feature, kind, nvals, bvals, fvals = [], [], [], [], []
@@ -470,7 +479,7 @@ def _encode_rows(kinds, keep):
         # the message-based one is faster.
         encode = (example_proto.encode_with_messages if _prefix_free([n for n, _ in kinds])
                   else example_proto.encode)
-        for rb in batches:
+        for rb in _slices(batches):
             cols = {name: rb.column(name).to_pylist() for name, _ in kinds}
             out = []
             for i in range(rb.num_rows):

@@ -1,5 +1,6 @@
 import gzip
 import struct
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from featureprep.functions import example_proto, layers
 from featureprep.functions.crc32c import crc32c, crc32c_many, mask
 from featureprep.functions.farmhash import fingerprint64
-from featureprep.sources.records import CHECKSUM, OK, TRUNCATED, decompress, frame, frame_payloads
+from featureprep.sources.records import CHECKSUM, OK, TRUNCATED, frame, frame_payloads, unpack
 
 # The one-record file of three features, as serialized by the protobuf package.
 SAMPLE_PAYLOAD = bytes.fromhex(
@@ -75,9 +76,19 @@ def test_framing_stops_at_first_failure():
 def test_gzip_cut_off_yields_prefix():
     data = frame_payloads([b"a" * 1000, b"b" * 1000])
     packed = gzip.compress(data)
-    assert decompress(packed, "gzip") == data
-    partial = decompress(packed[: len(packed) // 2], "gzip")
-    assert data.startswith(partial)
+    assert unpack(packed, "gzip") == (data, OK)
+    partial, status = unpack(packed[: len(packed) // 2], "gzip")
+    assert data.startswith(partial) and status == TRUNCATED
+
+
+def test_checksums_of_a_large_file_need_little_memory():
+    data = frame_payloads([bytes(1000)] * 8000)
+    tracemalloc.start()
+    try:
+        assert frame(data)[2] == OK
+        assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    finally:
+        tracemalloc.stop()
 
 
 def test_layer_norm_and_residual_block_values():
