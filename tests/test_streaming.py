@@ -3,6 +3,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from featureprep.operators import vocabulary
 from featureprep.operators.vocabulary import VocabularyParams, model_from_table
@@ -107,3 +108,20 @@ def test_files_that_arrive_again_are_encoded_once(spark, tmp_path):
     rejected = sinks.read_committed(spark, f"{out}/rejected_records", spark.createDataFrame(
         [], "file_id long, reject_reason string").schema).collect()
     assert [r["file_id"] for r in rejected] == [2]
+
+
+def test_dedupe_keeps_large_numbers_beside_nulls(spark, tmp_path):
+    big = 2**62 + 1
+    rows = [(i, None if i % 2 else big + i, i) for i in range(0, 3000)] + [(None, big, 1), (5, 7, 9000)]
+    columns = "example_id bigint, user_id bigint, at bigint"
+    (spark.createDataFrame(rows, columns).withColumn("ingested_at", F.timestamp_seconds("at"))
+     .write.parquet(f"{tmp_path}/in"))
+    stored = spark.read.parquet(f"{tmp_path}/in")
+    stream = spark.readStream.schema(stored.schema).parquet(f"{tmp_path}/in")
+    query = jobs.start_dedupe(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    found = spark.read.parquet(f"{tmp_path}/out").select("example_id", "user_id", "at").collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, rows[:-1]))
+    # Ids share state rows and Python calls.
+    states = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress]
+    assert 0 < max(states) <= jobs.ID_GROUPS
