@@ -6,8 +6,9 @@ first failure: a length checksum is checked before the length is used, and a
 record cut off by the end of the file is a truncation.  Records before the
 failure count; the file's status says what failed and where.
 
-All per-file and per-record work runs inside ``mapInArrow`` tasks on Arrow
-batches: a file never leaves its task, and checksums are verified for all
+All per-file and per-record work runs in Python tasks on Arrow batches.  Files are
+dealt out over the cluster and reach Python one at a time, so a task's memory
+depends on its largest file, not on their number.  Checksums are verified for all
 records of a file at once (:func:`featureprep.functions.crc32c.crc32c_many`).
 """
 
@@ -16,9 +17,10 @@ from __future__ import annotations
 import io
 import struct
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -210,9 +212,8 @@ def frame(content: bytes):
     return head_arr[:complete] + 12, len_arr, stop, stop_at
 
 
-def _frame_files(batches):
-    import pyarrow as pa
-
+def _frame_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Frame the files of one group; Spark tells from the annotation to stream the result."""
     arrow_schema = pa.schema([
         ("file_id", pa.int64()), ("path", pa.string()), ("split", pa.string()),
         ("compression", pa.string()), ("is_record", pa.bool_()), ("record_index", pa.int64()),
@@ -276,12 +277,13 @@ def frame_record_files(files: DataFrame) -> DataFrame:
 
     ``files`` holds ``file_id, path, content`` and optionally ``split`` and
     ``compression``.  Use :func:`records_of` and :func:`file_status_of` on
-    the result; persist it when both are needed.
+    the result; persist it when both are needed.  A batch of files could hold more
+    than Python has memory for, so each file is a group of its own.
     """
     ensure_package(files.sparkSession)
     cols = ["file_id", "path", "content"] + [c for c in ("split", "compression")
                                               if c in files.columns]
-    return spread(files.select(*cols)).mapInArrow(_frame_files, FRAMED_SCHEMA)
+    return files.select(*cols).groupBy("file_id").applyInArrow(_frame_files, FRAMED_SCHEMA)
 
 
 def records_of(framed: DataFrame) -> DataFrame:
@@ -310,7 +312,6 @@ def _slices(batches):
 
 def _decode_typed(spec: Sequence[tuple[str, str]], keep: Sequence[str], keep_sound: bool):
     def run(batches):
-        import pyarrow as pa
         from google.protobuf.message import DecodeError
 
         kinds = dict(spec)
@@ -406,7 +407,6 @@ def sort_out(decoded: DataFrame, spec: Sequence[tuple[str, str]]
 
 def _decode_long(keep: Sequence[str]):
     def run(batches):
-        import pyarrow as pa
         from google.protobuf.message import DecodeError
 
         for rb in _slices(batches):
@@ -472,8 +472,6 @@ def _prefix_free(names) -> bool:
 
 def _encode_rows(kinds, keep):
     def run(batches):
-        import pyarrow as pa
-
         ordered = sorted(kinds, key=lambda k: k[0].encode("utf-8"))
         # Both encoders give the same bytes unless a name prefixes another;
         # the message-based one is faster.

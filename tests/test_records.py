@@ -47,6 +47,18 @@ def test_table_framing_statuses(spark):
     assert kinds == records.count()
 
 
+def test_files_of_one_table_part_are_framed_by_several_tasks(spark, tmp_path):
+    content = rec.frame_payloads([os.urandom(1000) for _ in range(1500)])
+    listing = spark.createDataFrame([(i, f"{i}.tfrecords", content) for i in range(16)],
+                                    "file_id long, path string, content binary")
+    listing.coalesce(1).write.parquet(str(tmp_path / "files"))
+    stored = spark.read.parquet(str(tmp_path / "files"))
+    framed = rec.records_of(rec.frame_record_files(rec.distinct_files(stored)))
+    found = framed.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert len(found) > 1
+    assert sum(r["count"] for r in found) == 16 * 1500
+
+
 def test_write_read_round_trip(spark):
     # Rows made up for the test: nulls, empty lists, NaN, negative integers,
     # a timestamp and non-ASCII text.
