@@ -304,6 +304,28 @@ def file_status_of(framed: DataFrame) -> DataFrame:
 DECODED_ROWS = 1000
 
 
+def _python_lists(column: pa.ListArray) -> list[list | None]:
+    """``column.to_pylist()``, several times faster unless lists hold nulls."""
+    offsets = column.offsets.to_numpy()
+    values = column.values.slice(offsets[0], offsets[-1] - offsets[0])
+    if values.null_count or not len(values):
+        return column.to_pylist()
+    if values.type == pa.binary():
+        _, ends, data = values.buffers()
+        ends = np.frombuffer(ends, np.int32)[values.offset:values.offset + len(values) + 1]
+        block = bytes(memoryview(data)[ends[0]:ends[-1]]) if data else b""
+        ends = (ends - ends[0]).tolist()
+        flat = [block[a:b] for a, b in zip(ends, ends[1:])]
+    else:
+        flat = values.to_numpy(zero_copy_only=False).tolist()
+    offsets = (offsets - offsets[0]).tolist()
+    out = [flat[a:b] for a, b in zip(offsets, offsets[1:])]
+    if column.null_count:
+        for i in np.flatnonzero(column.is_null().to_numpy(zero_copy_only=False)).tolist():
+            out[i] = None
+    return out
+
+
 def _slices(batches):
     for batch in batches:
         for start in range(0, batch.num_rows, DECODED_ROWS):
@@ -478,7 +500,7 @@ def _encode_rows(kinds, keep):
         encode = (example_proto.encode_with_messages if _prefix_free([n for n, _ in kinds])
                   else example_proto.encode)
         for rb in _slices(batches):
-            cols = {name: rb.column(name).to_pylist() for name, _ in kinds}
+            cols = {name: _python_lists(rb.column(name)) for name, _ in kinds}
             out = []
             for i in range(rb.num_rows):
                 feats = [(name, kind, cols[name][i]) for name, kind in ordered

@@ -3,12 +3,21 @@ import struct
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from featureprep.functions import example_proto, layers
 from featureprep.functions.crc32c import crc32c, crc32c_many, mask
 from featureprep.functions.farmhash import fingerprint64
-from featureprep.sources.records import CHECKSUM, OK, TRUNCATED, frame, frame_payloads, unpack
+from featureprep.sources.records import (
+    CHECKSUM,
+    OK,
+    TRUNCATED,
+    _python_lists,
+    frame,
+    frame_payloads,
+    unpack,
+)
 
 # The one-record file of three features, as serialized by the protobuf package.
 SAMPLE_PAYLOAD = bytes.fromhex(
@@ -175,3 +184,29 @@ def test_gzip_parts_and_damage():
     assert unpack(wrong, "gzip") == (data, "checksum")
     assert unpack(one[:-3], "gzip") == (data, "truncated")
     assert unpack(one + two[:10], "gzip") == (data, "truncated")
+
+
+@pytest.mark.parametrize("kind, rows", [
+    (pa.binary(), [[b"a", b""], None, [], [b"\xff\0", b"long " * 9], [b"z"]]),
+    (pa.binary(), [[b"a", None], None, [b"b"], []]),
+    (pa.int64(), [[2 ** 62 + 1], [], None, [-1, 0], [7]]),
+    (pa.int64(), [[None, 2 ** 62 + 1], None]),
+    (pa.float32(), [None, [0.5, float("inf")], [], [1.25]]),
+    (pa.binary(), [None, [], None]),
+])
+def test_python_lists_equal_those_of_arrow(kind, rows):
+    column = pa.array(rows, pa.list_(kind))
+    for at in range(len(rows) + 1):
+        for part in (column.slice(at), column.slice(0, at)):
+            assert _python_lists(part) == part.to_pylist()
+
+
+def test_checksums_of_a_block_make_no_copy_per_byte():
+    data = bytes(range(256)) * 4000
+    starts, sizes = np.arange(0, len(data), 500), np.full(len(data) // 500, 500)
+    crc32c_many(data, starts, sizes)
+    tracemalloc.start()
+    crc32c_many(data, starts, sizes)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 8 * len(data)
