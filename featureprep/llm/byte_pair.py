@@ -188,8 +188,8 @@ class PieceCache:
     def __init__(self, of_piece, combine):
         self._of_piece, self._combine = of_piece, combine
         self._pattern = regex.compile(PIECE_PATTERN)
-        self._parts = Recent(self._part, 450_000)  # parts that follow a space
-        self._pieces = Recent(lambda piece: of_piece(piece.encode()))
+        self._parts = Recent(self._part, 300_000)  # parts that follow a space
+        self._pieces = Recent(lambda piece: of_piece(piece.encode()), 150_000)
 
     def pieces(self, text: str) -> list[str]:
         return self._pattern.findall(text)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureprep.llm.byte_pair import BytePairs, PieceCache, rank_table, read_rank_file
-from featureprep.llm.texts import held_in_process, map_texts
+from featureprep.llm.texts import SLICE_ROWS, held_in_process, map_texts
 from featureprep.session import ensure_package
 from featureprep.sources import files
 
@@ -87,6 +87,24 @@ def encode_texts(docs: DataFrame, rank_path: str, *, id_col: str = "doc_id",
                      f"`{id_col}` {id_type}, n_tokens bigint, ids binary")
 
 
+def _decoded(values, token_bytes: dict[int, bytes]):
+    """The decoded bytes of an Arrow array of packed ids.
+
+    A batch can hold very many ids, so only a slice's results are Python objects at a time.
+    """
+    import numpy as np
+    import pyarrow as pa
+
+    def one(ids):
+        if not ids.is_valid:
+            return None
+        return b"".join(map(token_bytes.__getitem__, np.frombuffer(ids.as_buffer(), "<u4").tolist()))
+
+    return pa.concat_arrays([pa.array([], pa.binary()), *(
+        pa.array([one(ids) for ids in values.slice(start, SLICE_ROWS)], pa.binary())
+        for start in range(0, len(values), SLICE_ROWS))])
+
+
 def decode_ids(encoded: DataFrame, rank_path: str, *, ids_col: str = "ids",
                bytes_col: str = "decoded") -> DataFrame:
     """Add ``bytes_col``, the bytes that the token ids of ``ids_col`` stand for.
@@ -97,17 +115,8 @@ def decode_ids(encoded: DataFrame, rank_path: str, *, ids_col: str = "ids",
     ensure_package(encoded.sparkSession)
     ranks = files.read_bytes(rank_path)
 
-    @F.pandas_udf("binary")
+    @F.arrow_udf("binary")
     def decode(values):
-        import numpy as np
-
-        token_bytes = held_in_process(rank_table, ranks)
-
-        def one(ids):
-            if ids is None:
-                return None
-            return b"".join(map(token_bytes.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
-        return values.map(one)
+        return _decoded(values, held_in_process(rank_table, ranks))
 
     return encoded.withColumn(bytes_col, decode(F.col(ids_col)))

@@ -3,9 +3,11 @@
 import base64
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from featureprep.llm import (
@@ -74,6 +76,20 @@ def test_round_trip_matches_the_rank_file_library(spark):
         assert bytes(r["decoded"]).decode() == text
 
 
+def test_decoding_a_large_batch_holds_few_rows_as_objects():
+    row = np.arange(1000, dtype="<u4") % 256
+    values = pa.array([row.tobytes(), None] * 5000, pa.binary())
+    token_bytes = {i: bytes([i]) for i in range(256)}
+    tracemalloc.start()
+    try:
+        decoded = byte_tokens._decoded(values, token_bytes)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert decoded.to_pylist() == [row.astype(np.uint8).tobytes(), None] * 5000
+    assert peak < values.nbytes // 10
+
+
 def test_edits_keep_the_encoding_exact():
     with open(tokenizer("byte_bpe_multi_50k.tiktoken"), "rb") as f:
         pairs = read_rank_file(f.read())
