@@ -25,6 +25,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -115,10 +116,23 @@ def _train_shard(spec, params, state, x, places, n_categories, y, weights, confi
                       _views(joined[f"{moment}.all"], params, names).items()})
 
 
+class _ShortLists:
+    """The rows of an Arrow list column in a given order, without an object for each."""
+
+    def __init__(self, column: pa.ChunkedArray, order: np.ndarray):
+        chunks = [c.flatten() for c in column.chunks]
+        self._values = np.concatenate([c.to_numpy(zero_copy_only=False) for c in chunks])
+        sizes = np.concatenate([np.diff(c.offsets.to_numpy()) for c in column.chunks])
+        ends = np.cumsum(sizes, dtype=np.int64)
+        self._starts, self._ends = (ends - sizes)[order], ends[order]
+
+    def __getitem__(self, rows: np.ndarray) -> list[np.ndarray]:
+        return [self._values[a:b] for a, b in zip(self._starts[rows].tolist(),
+                                                  self._ends[rows].tolist())]
+
+
 def _epoch_fn(bc, config: TrainConfig, epoch: int, width: int, n_categories: int):
     def run(batches):
-        import pyarrow as pa
-
         # A partition is a shard; one may be empty.
         parts = [b for b in batches if b.num_rows]
         if not parts:
@@ -132,7 +146,7 @@ def _epoch_fn(bc, config: TrainConfig, epoch: int, width: int, n_categories: int
                             for c in table["_x"].chunks]).reshape(-1, width)[order]
         y, weights = (table[c].to_numpy()[order] for c in ("_y", "_w"))
         # Categories stay lists and become columns only inside a mini-batch.
-        places = table["_places"].to_pandas().to_numpy()[order] if n_categories else y
+        places = _ShortLists(table["_places"], order) if n_categories else y
         del table, order
         out = []
         for number, (spec, params, state) in enumerate(pickle.loads(bc.value)):
@@ -233,8 +247,6 @@ def fit_minibatch(data: DataFrame, spec: dict, params: dict, config: TrainConfig
 
 def _gradient_fn(bc, width: int):
     def run(batches):
-        import pyarrow as pa
-
         spec, params, names = pickle.loads(bc.value)
         total = None
         stats = np.zeros(3)

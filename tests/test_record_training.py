@@ -1,13 +1,15 @@
 """Training on decoded records with category inputs."""
 
 import math
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from featureprep.functions import layers
 from featureprep.operators import models as M
-from featureprep.operators.training import TrainConfig
+from featureprep.operators.training import TrainConfig, _ShortLists
 from featureprep.operators.vocabulary import VocabularyModel
 from featureprep.plans.record_training import fit_records, score_records, usable_records
 
@@ -62,3 +64,19 @@ def test_wide_inputs_are_scored_in_slices(spark, monkeypatch):
     monkeypatch.setattr(M, "MATRIX_CELLS", 1)
     assert scores() == pytest.approx(whole)
     assert len({round(p, 9) for p in whole.values()}) == 3
+
+
+def test_categories_of_a_shard_take_no_object_per_row():
+    rows = [[9], [1, 2], [], [3]] * 25_000
+    whole = pa.array(rows, pa.list_(pa.int64()))
+    column = pa.chunked_array([whole.slice(1, 50_000), whole.slice(50_001)])
+    order = np.arange(len(column))[::-1]
+    tracemalloc.start()
+    try:
+        lists = _ShortLists(column, order)
+        held = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    picked = np.array([0, 7, 50_001, len(column) - 1])
+    assert [found.tolist() for found in lists[picked]] == [rows[::-1][i] for i in picked]
+    assert held < 40 * len(column)
