@@ -146,6 +146,11 @@ def unpack(content: bytes, compression: str | None) -> tuple[bytes, str]:
     return stream.read_all(), stream.status
 
 
+def decompress(content: bytes, compression: str | None) -> bytes:
+    """The unpacked content of a file, up to the first damage if there is any."""
+    return unpack(content, compression)[0]
+
+
 def _gzip_body(part: bytes) -> int | None:
     """Where the packed data of a gzip part starts; None without a whole header."""
     if len(part) < 10 or part[:3] != b"\x1f\x8b\x08":

@@ -14,6 +14,7 @@ from featureprep.sources.records import (
     OK,
     TRUNCATED,
     _python_lists,
+    decompress,
     frame,
     frame_payloads,
     unpack,
@@ -88,6 +89,8 @@ def test_gzip_cut_off_yields_prefix():
     assert unpack(packed, "gzip") == (data, OK)
     partial, status = unpack(packed[: len(packed) // 2], "gzip")
     assert data.startswith(partial) and status == TRUNCATED
+    assert decompress(packed, "gzip") == data
+    assert decompress(packed[: len(packed) // 2], "gzip") == partial
 
 
 def test_checksums_of_a_large_file_need_little_memory():
